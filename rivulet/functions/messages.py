@@ -90,18 +90,28 @@ def json_reader_type(variant_schema: str) -> str:
     return ddl
 
 
-def infer_payload_schema(messages: DataFrame, *, value: str = "value") -> str:
-    """One schema over all JSON-object payloads, as a DDL type string.
+def infer_payload_schema_counted(messages: DataFrame, *, value: str = "value") -> tuple[str, int]:
+    """One schema over all JSON-object payloads (a DDL type string), and the number
+    of payloads that are null or not an object, from a single aggregation pass.
 
     ``schema_of_variant_agg`` merges per-row schemas with partial aggregation, so
     inference costs one pass and a schema-sized result, never the data itself.
     """
     text = payload_text(value)
-    agg = messages.where(is_json_object(text)).select(F.schema_of_variant_agg(F.try_parse_json(text)).alias("s"))
-    row = agg.first()
-    if row is None or row["s"] is None:
-        return "STRUCT<>"
-    return json_reader_type(row["s"])
+    obj = F.coalesce(is_json_object(text), F.lit(False))
+    row = messages.agg(
+        F.schema_of_variant_agg(F.when(obj, F.try_parse_json(text))).alias("s"),
+        F.count_if(~obj).alias("skipped"),
+    ).first()
+    skipped = int(row["skipped"] or 0)
+    if row["s"] is None or not row["s"].startswith("OBJECT"):
+        return "STRUCT<>", skipped
+    return json_reader_type(row["s"]), skipped
+
+
+def infer_payload_schema(messages: DataFrame, *, value: str = "value") -> str:
+    """One schema over all JSON-object payloads, as a DDL type string."""
+    return infer_payload_schema_counted(messages, value=value)[0]
 
 
 def decode_json_inferred(

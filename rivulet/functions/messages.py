@@ -170,37 +170,70 @@ def _get(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
-def _without(m: Column, key: str) -> Column:
-    return F.map_filter(m, lambda k, v: k != F.lit(key))
-
-
 def _as_map(v: Column) -> Column:
     """A variant as ``map<string,variant>`` when it is an object, else null."""
     return F.try_variant_get(v, "$", _MAP)
 
 
-def _merged(original: Column, processed: Column, st: T.StructType) -> Column:
-    """Recursive merge of one object level, along the processed row's static type.
-
-    Processed non-null values win; nested objects merge field by field; arrays and
-    scalars are replaced whole; fields the row lacks or holds as null keep the
-    original value.
-    """
-    over = F.from_json(F.to_json(processed), _MAP)
+def _struct_paths(st: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], T.StructType]]:
+    """Every nested record of the row's type, parents before children."""
+    out = [(prefix, st)]
     for f in st.fields:
         if isinstance(f.dataType, T.StructType):
-            child = processed[f.name]
-            orig_child = _as_map(_get(original, f.name))
-            inner = F.when(
-                orig_child.isNotNull(), F.to_variant_object(_merged(orig_child, child, f.dataType))
-            ).otherwise(_get(over, f.name))
-            replaced = F.map_concat(
-                _without(over, f.name), F.create_map(F.lit(f.name), inner)
-            )
-            over = F.when(child.isNotNull() & _get(over, f.name).isNotNull(), replaced).otherwise(over)
-    keys = F.map_keys(over)
-    kept = F.map_filter(original, lambda k, v: ~F.array_contains(keys, k))
-    return F.map_concat(kept, over)
+            out.extend(_struct_paths(f.dataType, prefix + (f.name,)))
+    return out
+
+
+def _name(kind: str, path: tuple[str, ...]) -> str:
+    return "__".join([f"_{kind}", *[str(i) for i in range(len(path))]]) + "_" + str(abs(hash(path)))
+
+
+def _replacer(path: tuple[str, ...], children: list[str], merged: dict):
+    """Lambda for ``transform_values``: a set key holding a nested record takes the
+    recursively merged object when the original also holds an object there."""
+
+    def replace(k: Column, val: Column) -> Column:
+        out = val
+        for c in children:
+            child_o = F.col(_name("o", path + (c,)))
+            out = F.when((k == F.lit(c)) & child_o.isNotNull(), F.to_variant_object(merged[path + (c,)])).otherwise(out)
+        return out
+
+    return replace
+
+
+def _merge_columns(raw: Column, row: Column, st: T.StructType) -> tuple[list[Column], list[Column], Column]:
+    """Columns for a recursive merge of the processed row over the raw payload.
+
+    Per nested record path P: ``o_P``, the original object at P as a map (null when
+    not an object); ``v_P``, the row's non-null fields at P as a map.  The merged map
+    at P keeps original keys the row does not set, and replaces each set key by the
+    row's value, merged recursively where both sides hold an object.  Every map is
+    one column computed once, so the plan stays linear in the record's size.
+    """
+    paths = _struct_paths(st)
+    first, second = [], []
+    for path, _ in paths:
+        proc = row
+        for p in path:
+            proc = proc[p]
+        if path:
+            parent_o = F.col(_name("o", path[:-1]))
+            orig = _as_map(_get(parent_o, path[-1]))
+        else:
+            orig = F.from_json(raw, _MAP)
+        first.append(orig.alias(_name("o", path)))
+        second.append(F.from_json(F.to_json(proc), _MAP).alias(_name("v", path)))
+    merged: dict[tuple[str, ...], Column] = {}
+    for path, sub in reversed(paths):
+        o, v = F.col(_name("o", path)), F.col(_name("v", path))
+        children = [f.name for f in sub.fields if isinstance(f.dataType, T.StructType)]
+
+        over = F.transform_values(v, _replacer(path, children, merged)) if children else v
+        keys = F.map_keys(v)
+        kept = F.map_filter(o, lambda k, _: ~F.array_contains(keys, k))
+        merged[path] = F.when(o.isNull(), over).otherwise(F.map_concat(kept, over))
+    return first, second, merged[()]
 
 
 def merge_original_document(df: DataFrame, *, keep_original: bool = True, value: str = "value") -> DataFrame:
@@ -218,5 +251,7 @@ def merge_original_document(df: DataFrame, *, keep_original: bool = True, value:
     kept = df.where(is_json_object(raw))
     if not keep_original:
         return kept.select(F.coalesce(F.to_json(row), F.lit("{}")).alias("document"))
-    doc = _merged(F.from_json(raw, _MAP), row, st)
-    return kept.select(F.to_json(doc).alias("document"))
+    staged = kept.select(row.alias("_row"), raw.alias("_raw"))
+    originals, overrides, merged = _merge_columns(F.col("_raw"), F.col("_row"), st)
+    staged = staged.select("*", *originals).select("*", *overrides)
+    return staged.select(F.to_json(merged).alias("document"))

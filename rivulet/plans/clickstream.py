@@ -58,13 +58,26 @@ def duck_has_offset(text: str) -> str:
 
 # --- approximate distinct counts and quantiles --------------------------------
 
-def approx_daily_visitors(page_views: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct visitors per local day (HyperLogLog++, mergeable sketches)."""
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch (Apache DataSketches).
+
+    Small groups stay in the sketch's exact coupon list; large ones use 2^lg_k
+    registers (about 0.8% standard error at lg_k 14).  Partial sketches are
+    merged after the shuffle, so the shuffle carries sketches, not values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double")
+
+
+def approx_daily_visitors(page_views: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct visitors per local day."""
     return (
         page_views.select(view_day("page.date").alias("day"), F.col("visit.visitor_id").alias("visitor_id"))
         .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_estimate"))
+        .agg(F.coalesce(distinct_estimate("visitor_id", lg_k), F.lit(0.0)).alias("visitors_estimate"))
     )
 
 
@@ -78,13 +91,13 @@ FROM page_views WHERE {duck_view_day('page.date')} IS NOT NULL GROUP BY 1
 """
 
 
-def approx_product_reach(page_views: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_product_reach(page_views: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct sessions per software product."""
     return (
         page_views.select(F.col("page.product").alias("product"), F.col("session.session_id").alias("sid"))
         .where(F.col("product").isNotNull() & F.col("sid").isNotNull())
         .groupBy("product")
-        .agg(F.approx_count_distinct("sid", rsd).cast("double").alias("sessions_estimate"))
+        .agg(distinct_estimate("sid", lg_k).alias("sessions_estimate"))
     )
 
 

@@ -59,6 +59,29 @@ def frequency_index(values: DataFrame, column: str, index_col: str | None = None
     return indexed.select(column, F.col(index_col).cast("double").alias(index_col))
 
 
+def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Dictionaries of several columns at once: ``(column, value, index)``.
+
+    Each column's text values are numbered from 0, most frequent first, ties by
+    ascending text.  All columns share one sort (ordered by column name first) and
+    one checkpoint; each column's numbering is rebased at its first index.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for c in columns]))
+    counts = (
+        df.select(cells.alias("c")).select("c.column", "c.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ranked = dense_index(counts, [F.col("column").asc(), F.col("_n").desc(), F.col("value").asc()], "_g")
+    starts = ranked.groupBy("column").agg(F.min("_g").alias("_start"))
+    # one row per column: a size bound known before the join
+    return ranked.join(F.broadcast(starts), "column").select(
+        "column", "value", (F.col("_g") - F.col("_start")).cast("double").alias("index")
+    )
+
+
 def hash_split(df: DataFrame, keys: list[str], fraction: float = 0.2, side_col: str = "side",
                chosen: str = "test", other: str = "train") -> DataFrame:
     """Put exactly ``round(fraction * n)`` rows, those with the smallest key hash, on one side.

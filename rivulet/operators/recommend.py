@@ -23,7 +23,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.ranking import frequency_index, hash_split
+from pyspark.storagelevel import StorageLevel
+
+from rivulet.operators.ranking import frequency_indexes, hash_split
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +72,15 @@ FROM page_views WHERE session.session_id IS NOT NULL GROUP BY 1, 2
 
 
 def label_dictionaries(ratings: DataFrame, columns=(ITEM, USER, RATING)) -> dict[str, DataFrame]:
-    """One (label, index) dictionary per column; labels are the column's text."""
-    out = {}
-    for c in columns:
-        values = ratings.select(F.col(c).cast("string").alias(c))
-        out[c] = frequency_index(values, c)
-    return out
+    """One ``(label, <col>_indexed)`` dictionary per column; labels are the column's text.
+
+    All dictionaries come from one shared sort (see ``frequency_indexes``).
+    """
+    both = frequency_indexes(ratings, list(columns))
+    return {
+        c: both.where(F.col("column") == c).select(F.col("value").alias(c), F.col("index").alias(f"{c}_indexed"))
+        for c in columns
+    }
 
 
 def index_labels(ratings: DataFrame, dictionaries: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -92,6 +97,13 @@ def index_labels(ratings: DataFrame, dictionaries: dict[str, DataFrame] | None =
     return out.select(*ratings.columns, *[f"{c}_indexed" for c in dictionaries])
 
 
+def _dense_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    d = frequency_indexes(ratings, [USER, ITEM])
+    users = d.where(F.col("column") == USER).select(F.col("value").alias(USER), F.col("index").alias("uid"))
+    items = d.where(F.col("column") == ITEM).select(F.col("value").alias(ITEM), F.col("index").alias("iid"))
+    return users, items
+
+
 INDEX_LABELS_SQL = """
 WITH r AS (SELECT session.session_id AS session_id, page.site || page.url AS url, count(*) AS rating
            FROM page_views WHERE session.session_id IS NOT NULL GROUP BY 1, 2),
@@ -212,9 +224,10 @@ def collaborative_filtering(
     not rated.  Returns held-out rows with indexes, prediction (NaN for unseen
     sessions or pages) and restored labels.
     """
-    ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
+    # reused by the dictionaries, the split and training: computed once
+    ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     dictionaries = label_dictionaries(ratings)
-    indexed = train_test_split(index_labels(ratings, dictionaries), test_fraction)
+    indexed = index_labels(train_test_split(ratings, test_fraction), dictionaries)
     train = indexed.where(F.col("side") == "train").drop("side")
     test = indexed.where(F.col("side") == "test").drop("side")
     model = _als(params, "session_id_indexed", "url_indexed").fit(train)
@@ -236,31 +249,32 @@ def collaborative_filtering(
     return Recommendation(out, model)
 
 
-def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams()) -> DataFrame:
+def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams(),
+                       tier_base: int = 8) -> DataFrame:
     """Top ``k`` unvisited pages per session by the model's predicted rating.
 
     Exact exclusion of visited pages needs ``k + visited`` candidates per session.
-    Sessions are grouped in tiers of visited count (powers of two), and each tier
-    asks ALS's blocked top-N scoring for ``k + tier bound`` candidates, so the
-    per-session candidate buffer grows with that session's own history instead of
-    with the heaviest session.
+    Sessions are grouped in tiers of visited count (powers of ``tier_base``), and
+    each tier asks ALS's blocked top-N scoring for ``k + tier bound`` candidates, so
+    the per-session candidate buffer grows with that session's own history (at most
+    ``tier_base`` times it) instead of with the heaviest session, in few passes.
     """
     ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
-    users = frequency_index(ratings.select(USER), USER, "uid")
-    items = frequency_index(ratings.select(ITEM), ITEM, "iid")
+    users, items = _dense_ids(ratings)
     r = (
         ratings.join(users, USER)
         .join(items, ITEM)
         .select(F.col("uid").cast("int").alias("uid"), F.col("iid").cast("int").alias("iid"), RATING)
     )
+    r = r.persist(StorageLevel.MEMORY_AND_DISK)
     model = _als(params, "uid", "iid").fit(r)
     visited = r.groupBy("uid").agg(F.count(F.lit(1)).alias("_v"))
-    tiered = visited.withColumn("_tier", F.ceil(F.log2(F.col("_v"))).cast("int"))
+    tiered = visited.withColumn("_tier", F.ceil(F.log(float(tier_base), F.col("_v")) - F.lit(1e-9)).cast("int"))
     tiers = [row["_tier"] for row in tiered.select("_tier").distinct().collect()]
     n_items = items.count()
     parts = []
     for t in sorted(tiers):
-        want = min(n_items, k + (1 << t))
+        want = min(n_items, k + tier_base ** max(t, 0))
         subset = tiered.where(F.col("_tier") == t).select("uid")
         parts.append(model.recommendForUserSubset(subset, want))
     if not parts:

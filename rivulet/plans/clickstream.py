@@ -523,3 +523,34 @@ STALE_GUIDE_ENTRIES_SQL = """
 SELECT doc_id, site, path, updated_ms FROM guide_entries g
 WHERE NOT EXISTS (SELECT 1 FROM page_views p WHERE p.page.site = g.site AND p.page.url = g.path)
 """
+
+
+# --- visitor sessions ------------------------------------------------------------
+
+def visitor_sessions(page_views: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visitor activity sessions: maximal runs of views less than ``gap_seconds`` apart.
+
+    Uses rows with a visitor id and a usable view time; repeated rows count.  The
+    two-level sessionizer spreads a heavy visitor over day blocks.
+    """
+    from rivulet.operators.sessions import sessionize
+
+    views = page_views.select(F.col("visit.visitor_id").alias("visitor_id"), view_instant("page.date").alias("t")).where(
+        F.col("visitor_id").isNotNull()
+    )
+    return sessionize(views, "visitor_id", "t", gap_seconds)
+
+
+def run_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitor_sessions(_page_views(spark, tables_dir))
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH e AS (SELECT visit.visitor_id AS vid, {duck_view_instant('page.date')} AS t FROM page_views),
+f AS (SELECT vid, t, CASE WHEN lag(t) OVER (PARTITION BY vid ORDER BY t) IS NULL
+                            OR t - lag(t) OVER (PARTITION BY vid ORDER BY t) >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
+      FROM e WHERE vid IS NOT NULL AND t IS NOT NULL),
+r AS (SELECT vid, t, sum(s) OVER (PARTITION BY vid ORDER BY t ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT vid AS visitor_id, min(t) AS window_start, max(t) + INTERVAL 30 MINUTE AS window_end, count(*) AS views
+FROM r GROUP BY vid, run
+"""

@@ -17,6 +17,7 @@ EXACT = [
     (C.run_new_vs_returning_visitors, C.NEW_VS_RETURNING_VISITORS_SQL),
     (C.run_guide_catalog_views, C.GUIDE_CATALOG_VIEWS_SQL),
     (C.run_stale_guide_entries, C.STALE_GUIDE_ENTRIES_SQL),
+    (C.run_visitor_sessions, C.VISITOR_SESSIONS_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from rivulet.plans.job import load_job, run_job
+from rivulet.session import apply_unset, cluster_settings
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     with open(args.job, encoding="utf-8") as fh:
         spec = load_job(fh.read())
     spark = SparkSession.builder.appName(f"rivulet {args.job}").getOrCreate()
+    apply_unset(spark, cluster_settings(spark.sparkContext.defaultParallelism))
     result = run_job(spark, spec, args.input_prefix, args.output_prefix, overrides=overrides)
     for w in result.written:
         logging.info("wrote %s", w)

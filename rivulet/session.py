@@ -51,3 +51,25 @@ def local_session(app: str = "rivulet", cores: str = "*", shuffle_partitions: in
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for large inputs: many initial shuffle partitions that adaptive
+    execution coalesces to ~256 MB each, skewed partitions split at run time, and
+    scan splits of 256 MB.  Broadcasts stay size-checked by the planner."""
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 4)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
+def apply_unset(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply settings the session does not already have (explicit choices win)."""
+    for k, v in settings.items():
+        if spark.conf.get(k, None) is None:
+            spark.conf.set(k, v)

@@ -147,23 +147,36 @@ def _any(conds: list[Column]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def validate_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
-    """Each distinct message with ``reason``: null when accepted, else the first failed check.
+def reject_reason(reg: SchemaRegistry) -> Column:
+    """Null when a message is accepted, else the first check it fails.
 
     Tombstones (null values) pass; topics with no declared record are not checked.
-    One pass over the messages serves every topic: the check is a CASE on topic.
+    One expression serves every topic: the check is a CASE on topic.
     """
-    d = dedupe_redelivered_messages(messages)
     text = payload_text("value")
     reason = F.lit(None).cast("string")
     for topic, name in sorted(reg.topics.items()):
         reason = F.when(F.col("topic") == topic, _reject_reason(text, reg.record(name))).otherwise(reason)
-    return d.withColumn("reason", F.when(F.col("value").isNotNull(), reason))
+    return F.when(F.col("value").isNotNull(), reason)
+
+
+def validate_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
+    """Each distinct message with ``reason`` (null when accepted)."""
+    return dedupe_redelivered_messages(messages).withColumn("reason", reject_reason(reg))
 
 
 def quarantine_bad_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
-    """Rejected messages with one reason each."""
-    return validate_messages(messages, reg).where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
+    """Rejected messages with one reason each.
+
+    Copies of a message are identical, so each copy gets the same reason: checks
+    run before the shuffle, and only the keys of rejected messages are deduplicated,
+    never the payloads.
+    """
+    return (
+        messages.select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .dropDuplicates(MESSAGE_KEY)
+    )
 
 
 def split_accepted(messages: DataFrame, reg: SchemaRegistry) -> tuple[DataFrame, DataFrame]:
@@ -184,19 +197,25 @@ def file_events(messages: DataFrame, schema: T.StructType, topic: str = FILES_TO
 
 
 def file_activity_by_folder(messages: DataFrame, schema: T.StructType, topic: str = FILES_TOPIC) -> DataFrame:
-    """Events, distinct files and bytes per shared folder and UTC day of ``synced``."""
-    d = dedupe_redelivered_messages(messages.where(F.col("topic") == topic))
-    d = d.where(is_json_object(payload_text("value")))
-    ev = decode_json_schema(d, schema, keep_envelope=False)
+    """Events, distinct files and bytes per shared folder and UTC day of ``synced``.
+
+    Payloads are decoded before deduplication (copies are identical), so the
+    shuffle that removes redeliveries carries five small columns, not payloads.
+    """
+    m = messages.where((F.col("topic") == topic) & is_json_object(payload_text("value")))
+    ev = decode_json_schema(m, schema, keep_envelope=True)
     day = F.date_from_unix_date(F.floor(F.col("synced") / F.lit(86_400_000)).cast("int"))
     return (
         ev.select(
+            F.col("kafka.partition").alias("partition"),
+            F.col("kafka.offset").alias("offset"),
             F.try_element_at(F.split(F.col("path"), "/", -1), F.lit(3)).alias("folder"),
             day.alias("day"),
             "id",
             F.col("content.length").alias("length"),
         )
         .where(F.col("folder").isNotNull() & F.col("day").isNotNull())
+        .dropDuplicates(["partition", "offset"])
         .groupBy("folder", "day")
         .agg(
             F.count(F.lit(1)).alias("events"),

@@ -104,14 +104,18 @@ def run_dual_topic_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- event-time aggregations -------------------------------------------------------
 
 def page_view_events(stream: DataFrame, schema: T.StructType) -> DataFrame:
-    """Decoded page views with their event time (the instant written in page.date)."""
+    """Decoded page views with their event time (the instant written in page.date),
+    keeping the message key and broker time so redeliveries can be removed after
+    decoding, on small rows instead of payloads."""
     v = decode_json_schema(stream, schema, keep_envelope=True)
     return v.select(
         F.col("page.site").alias("site"),
         F.col("visit.visitor_id").alias("visitor_id"),
         view_instant(F.col("page.date")).alias("event_time"),
+        F.col("kafka.topic").alias("topic"),
         F.col("kafka.partition").alias("partition"),
         F.col("kafka.offset").alias("offset"),
+        F.col("kafka.timestamp").alias("timestamp"),
     )
 
 
@@ -131,7 +135,7 @@ def hourly_views(events: DataFrame) -> DataFrame:
 
 def start_hourly_views(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str, trigger=None,
                        dedupe_horizon: str | None = DEDUPE_HORIZON):
-    agg = hourly_views(page_view_events(dedupe_messages(stream, dedupe_horizon), schema))
+    agg = hourly_views(dedupe_messages(page_view_events(stream, schema), dedupe_horizon))
     return (
         agg.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("hourly-views").start()
@@ -159,7 +163,7 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
     """
     spark = stream.sparkSession
     views_path, sessions_path = f"{output}/views", f"{output}/sessions"
-    events = page_view_events(dedupe_messages(stream, dedupe_horizon), schema).where(
+    events = dedupe_messages(page_view_events(stream, schema), dedupe_horizon).where(
         F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
     ).select("visitor_id", "event_time")
 

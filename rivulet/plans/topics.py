@@ -52,21 +52,16 @@ def topic_offset_summary(messages: DataFrame, block: int = 1 << 20) -> DataFrame
 
     A message is late when its timestamp is earlier than the largest timestamp
     among lower offsets of its partition.  That running maximum is computed in two
-    levels so that a hot partition never lands in one task: maxima per block of
-    ``block`` offsets are prefix-maxed per partition (one row per block), and the
-    running maximum inside a block uses a window keyed by (partition, block).
+    levels so that a hot partition never lands in one task: a window keyed by
+    (partition, block of ``block`` offsets) gives the maximum inside the block, and a
+    prefix over one summary row per block carries it across blocks; all totals
+    come from one aggregation after joining the two.
     """
     d = messages.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("ts"))
-    per = d.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
     d = d.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
-    earlier_blocks = (
+    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
+    w = d.withColumn("within_block", F.max("ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+    before = (
         d.groupBy("topic", "partition", "block")
         .agg(F.max("ts").alias("block_max"))
         .withColumn(
@@ -75,19 +70,21 @@ def topic_offset_summary(messages: DataFrame, block: int = 1 << 20) -> DataFrame
                 Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
             ),
         )
-        .drop("block_max")
-    )
-    within = F.max("ts").over(
-        Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+        .select("topic", "partition", "block", "before_block")
     )
-    late = (
-        d.withColumn("within_block", within)
-        .join(earlier_blocks, ["topic", "partition", "block"], "inner")
-        .withColumn("prior_max", F.greatest("within_block", "before_block"))
+    out = (
+        w.join(before, ["topic", "partition", "block"], "inner")
         .groupBy("topic", "partition")
-        .agg(F.count_if(F.col("ts") < F.col("prior_max")).alias("late"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count_if(F.col("ts") < F.greatest("within_block", "before_block")).alias("late"),
+        )
     )
-    out = per.join(late, ["topic", "partition"], "inner")
     return out.select(
         "topic",
         "partition",

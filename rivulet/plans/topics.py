@@ -19,6 +19,7 @@ from rivulet.functions.messages import (
     payload_text,
 )
 from rivulet.functions.records import SchemaRegistry, long_paths
+from rivulet.session import spread_small_input
 from rivulet.sources.tables import read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -166,13 +167,15 @@ def quarantine_bad_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFra
     """Rejected messages with one reason each.
 
     Copies of a message are identical, so each copy gets the same reason: checks
-    run before the shuffle, and only the keys of rejected messages are deduplicated,
-    never the payloads.
+    run before the shuffle, which carries keys and reasons, never payloads.  The
+    filter comes after deduplication so the checks are evaluated once per row, in
+    the projection, rather than copied into a filter predicate as well.
     """
     return (
-        messages.select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
-        .where(F.col("reason").isNotNull())
+        spread_small_input(messages.select(*MESSAGE_KEY, "value"))
+        .select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
         .dropDuplicates(MESSAGE_KEY)
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -199,8 +202,8 @@ def file_activity_by_folder(messages: DataFrame, schema: T.StructType, topic: st
     Payloads are decoded before deduplication (copies are identical), so the
     shuffle that removes redeliveries carries five small columns, not payloads.
     """
-    m = messages.where((F.col("topic") == topic) & is_json_object(payload_text("value")))
-    ev = decode_json_schema(m, schema, keep_envelope=True)
+    m = spread_small_input(messages.where(F.col("topic") == topic))
+    ev = decode_json_schema(m.where(is_json_object(payload_text("value"))), schema, keep_envelope=True)
     day = F.date_from_unix_date(F.floor(F.col("synced") / F.lit(86_400_000)).cast("int"))
     return (
         ev.select(
@@ -253,7 +256,7 @@ def file_state_changes(messages: DataFrame, schema: T.StructType, topic: str = F
     with a null id or version (a version written as text is rejected by the
     declared type) carry no state.
     """
-    m = messages.where(F.col("topic") == topic)
+    m = spread_small_input(messages.where(F.col("topic") == topic))
     ev = F.from_json(payload_text("value"), schema)
     tomb = F.col("value").isNull()
     return m.select(
@@ -348,7 +351,7 @@ def merged_file_documents(
     messages: DataFrame, schema: T.StructType, *, drop: tuple[str, ...] = ("fulltext",), keep_original: bool = True
 ) -> DataFrame:
     """Decode document-sync events, drop columns, add ``doc_key``, and merge over the raw payload."""
-    ev = file_events(messages, schema)
+    ev = file_events(spread_small_input(messages), schema)
     for c in drop:
         ev = ev.drop(c)
     ev = ev.withColumn("doc_key", F.concat(F.col("id"), F.col("path")))

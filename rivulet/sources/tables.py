@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.session import spread_small_input
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name``; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read table ``name``; column pruning and filters reach the Parquet scan.
+
+    A small table is spread over all cores (see ``spread_small_input``): Catalyst
+    pushes projections and filters below the round-robin exchange, so only the
+    needed columns move, and large tables are read as they are.
+    """
+    return spread_small_input(spark.read.parquet(table_path(tables_dir, name)))

@@ -163,6 +163,16 @@ def encode_messages_keyed(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def encode_messages_with_key(df: DataFrame, topic: str, key_column: str) -> DataFrame:
+    """As :func:`encode_messages`, keyed by the text of one of the row's columns."""
+    body = F.to_json(F.struct(*[F.col(f"`{c}`") for c in payload_columns(df)]))
+    return df.select(
+        F.col(f"`{key_column}`").cast("string").cast("binary").alias("key"),
+        F.coalesce(body, F.lit("{}")).alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
 # --- laying processed rows over their raw payload ------------------------------
 
 _MAP = "map<string,variant>"

@@ -206,6 +206,12 @@ class Recommendation:
 
     predictions: DataFrame
     model: ALSModel
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached ratings once the predictions have been written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     def rmse(self) -> float | None:
         return prediction_rmse(self.predictions).first()["rmse"]
@@ -246,7 +252,7 @@ def collaborative_filtering(
         F.col(USER).alias("session_id_unindexed"),
         F.col(RATING).cast("string").alias("rating_unindexed"),
     )
-    return Recommendation(out, model)
+    return Recommendation(out, model, ratings)
 
 
 def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams(),

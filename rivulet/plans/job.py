@@ -35,6 +35,7 @@ from rivulet.functions.messages import (
     decode_json_schema,
     encode_messages,
     encode_messages_keyed,
+    encode_messages_with_key,
     infer_payload_schema_counted,
     is_json_object,
     merge_original_document,
@@ -145,6 +146,8 @@ class Job:
         self.flows: dict[str, DataFrame] = {}
         self.observations: dict[str, Observation] = {}
         self.metrics: dict[str, int] = {}
+        # flows whose values change when recomputed (ids, processing time)
+        self.volatile: set[str] = set()
 
     # settings
     def _apply_conf(self) -> None:
@@ -313,6 +316,8 @@ class Job:
                             current = res
                     else:
                         current = self._single(current, words, line)
+                        if words[0] in ("addUID", "addTimeStamp"):
+                            self.volatile.add(dst)
                 except Exception as e:
                     raise JobError(f"flow {src}, step '{line}': {e}") from e
                 self.flows[dst] = current
@@ -332,7 +337,13 @@ class Job:
         persisted = []
         for name, n in uses.items():
             df = self.flows.get(name)
-            if df is not None and n > 1 and not df.isStreaming:
+            if df is None or n < 2 or df.isStreaming:
+                continue
+            if name in self.volatile:
+                # ids and timestamps must agree across outputs even if an executor
+                # is lost: write the flow once to the checkpoint folder
+                self.flows[name] = df.checkpoint(eager=True)
+            else:
                 persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         try:
             for out in self.spec.get("out") or []:
@@ -370,7 +381,12 @@ class Job:
         if t in ("KAFKA", "KAFKA_STREAM"):
             topic = out.get("topic") or name
             keyed = ENVELOPE in df.columns and "key" in df.schema[ENVELOPE].dataType.names
-            msgs = encode_messages_keyed(df, topic) if keyed else encode_messages(df, topic)
+            if out.get("key"):
+                if out["key"] not in df.columns:
+                    raise JobError(f"output {name}: no key column {out['key']} in flow {flow}")
+                msgs = encode_messages_with_key(df, topic, out["key"])
+            else:
+                msgs = encode_messages_keyed(df, topic) if keyed else encode_messages(df, topic)
             conf = self._endpoint_conf(out)
             if msgs.isStreaming:
                 result.streams.append(start_topic_stream(msgs, topic, ck, conf=conf, export_dir=out.get("path"),

@@ -86,6 +86,7 @@ def clickstream_recommendation_job(
     ratings = R.interaction_counts(page_views, ordered=False)
     rec = R.collaborative_filtering(ratings, params)
     rec.predictions.write.mode("errorifexists").parquet(output)
+    rec.release()
     scored = spark.read.parquet(output)
     rmse = R.prediction_rmse(scored).first()["rmse"]
     cov = R.rmse_coverage(R.prediction_residuals(scored)).first()

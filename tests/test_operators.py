@@ -198,3 +198,19 @@ def test_plans_push_filters_prune_columns_and_stay_in_the_jvm(spark, tables):
     assert "ReadSchema: struct<page:struct<site:string,url:string>>" in top
     for run in [clickstream.run_session_summary, clickstream.run_daily_site_rollup, profiles.run_profile_conflicts]:
         assert not PYTHON_NODES.search(_plan(run(spark, tables)))
+
+
+def test_shared_flow_with_ids_is_written_once_and_agrees_across_outputs(spark, tables):
+    root = run_dir(spark, "volatile")
+    spec = {
+        "in": [{"nom": "a", "type": "PARQUET", "path": f"{tables}/account_links.parquet"}],
+        "operations": [{"input_source": "a", "processors": ["addUID uid", "addTimeStamp seen"]}],
+        "out": [{"nom": "one", "type": "PARQUET", "from": ["a"]},
+                {"nom": "two", "type": "KAFKA", "topic": "accounts", "key": "account_ref", "from": ["a"],
+                 "path": f"{root}/topics"}],
+    }
+    run_job(spark, spec, output_prefix=f"{root}/files/")
+    files = {(r.account_ref, r.uid) for r in spark.read.parquet(f"{root}/files/one/a").collect()}
+    msgs = spark.read.parquet(f"{root}/topics/accounts").collect()
+    topic = {(bytes(r.key).decode(), json.loads(r.value)["uid"]) for r in msgs}
+    assert files == topic and len(files) == spark.read.parquet(f"{tables}/account_links.parquet").count()

@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from rivulet.functions import columns as C
@@ -121,6 +122,11 @@ def _join(prefix: str, *parts: str) -> str:
     return out
 
 
+def _struct(schema: StructType | str) -> StructType:
+    """A declared record, or a DDL string such as ``a STRING, b BIGINT``."""
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
 def _check_keys(kind: str, item: dict, allowed: set[str]) -> None:
     unknown = set(item) - allowed
     if unknown:
@@ -197,25 +203,18 @@ class Job:
         if t == "KAFKA":
             msgs = read_topic(self.spark, topic, conf=self._endpoint_conf(item), export_path=export)
             if schema is not None:
-                return decode_json_schema(msgs, self._struct(schema, name), keep_envelope=True)
+                return decode_json_schema(msgs, _struct(schema), keep_envelope=True)
             ddl, skipped = infer_payload_schema_counted(msgs)
             self.metrics[f"{name}.skipped_payloads"] = skipped
             log.warning("input %s: %d payloads are null or not JSON objects and give no row", name, skipped)
             return decode_json_inferred(msgs, schema=ddl)
-        schema = schema or self._schema(topic if topic in self.registry.records else None)
-        if schema is None:
-            schema = self.registry.for_topic(topic)
+        # a stream is typed by its declared record: named, else the topic's, else one named like the topic
+        schema = schema or self.registry.for_topic(topic) or self.registry.records.get(topic)
         if schema is None:
             raise JobError(f"input {name}: a streaming topic needs a declared schema")
         msgs = read_topic_stream(self.spark, topic, starting_offsets=item.get("startingOffsets", "earliest"),
                                  conf=self._endpoint_conf(item), export_path=export)
-        return decode_json_schema(msgs, self._struct(schema, name), keep_envelope=True)
-
-    def _struct(self, schema, name):
-        from pyspark.sql.types import StructType
-        if isinstance(schema, StructType):
-            return schema
-        return StructType.fromDDL(schema)
+        return decode_json_schema(msgs, _struct(schema), keep_envelope=True)
 
     def _endpoint_conf(self, item: dict) -> dict:
         conf = dict(self.conf)

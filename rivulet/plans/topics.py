@@ -361,3 +361,64 @@ def merged_file_documents(
 def run_merge_original_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = registry(spark, tables_dir)
     return merged_file_documents(_messages(spark, tables_dir), reg.for_topic(FILES_TOPIC))
+
+
+# --- version history ------------------------------------------------------------
+
+def file_version_history(messages: DataFrame, schema: T.StructType, topic: str = FILES_TOPIC,
+                         block: int = 1024) -> DataFrame:
+    """Every version event of each file, with the event that superseded it.
+
+    Events are ordered per file by (version, offset); ``superseded_by`` and
+    ``superseded_at`` are the next event's version and ``synced`` time (null for the
+    current one).  Redeliveries count once.  The "next event" lookup runs in two
+    levels so a very hot file is spread over blocks of ``block`` versions: a window
+    keyed by (file, block) finds the next event inside a block, and the first
+    event of the following non-empty block covers a block's last event.
+    """
+    ev = (
+        file_state_changes(messages, schema, topic)
+        .where(~F.col("tombstone"))
+        .select("id", "version", "offset", "type", "synced")
+        .dropDuplicates(["id", "version", "offset"])
+        .withColumn("blk", F.floor(F.col("version") / F.lit(block)))
+    )
+    nxt = F.struct("version", "offset", "synced")
+    in_block = Window.partitionBy("id", "blk").orderBy("version", "offset")
+    ev = ev.withColumn("next_in_block", F.lead(nxt).over(in_block))
+    firsts = ev.groupBy("id", "blk").agg(F.min(nxt).alias("first"))
+    firsts = firsts.withColumn("next_block_first", F.lead("first").over(Window.partitionBy("id").orderBy("blk")))
+    nb = firsts.select("id", "blk", "next_block_first")
+    following = F.coalesce(F.col("next_in_block"), F.col("next_block_first"))
+    return ev.join(nb, ["id", "blk"], "inner").select(
+        "id",
+        "version",
+        "offset",
+        "type",
+        "synced",
+        following["version"].alias("superseded_by"),
+        following["synced"].alias("superseded_at"),
+    )
+
+
+def run_file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reg = registry(spark, tables_dir)
+    return file_version_history(_messages(spark, tables_dir), reg.for_topic(FILES_TOPIC))
+
+
+FILE_VERSION_HISTORY_SQL = """
+WITH m AS (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value)::JSON END AS j
+           FROM topic_messages WHERE topic = 'files-sync'),
+e AS (SELECT DISTINCT json_extract_string(j, '$.id') AS id,
+             CASE WHEN json_type(json_extract(j, '$.version')) IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(j, '$.version') AS BIGINT) END AS version,
+             "offset", json_extract_string(j, '$.type') AS type,
+             CASE WHEN json_type(json_extract(j, '$.synced')) IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(j, '$.synced') AS BIGINT) END AS synced
+      FROM m WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
+v AS (SELECT * FROM e WHERE id IS NOT NULL AND version IS NOT NULL)
+SELECT id, version, "offset", type, synced,
+       lead(version) OVER (PARTITION BY id ORDER BY version, "offset") AS superseded_by,
+       lead(synced) OVER (PARTITION BY id ORDER BY version, "offset") AS superseded_at
+FROM v
+"""

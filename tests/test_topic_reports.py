@@ -125,3 +125,11 @@ def test_merge_rules_on_made_up_payload(spark):
     off = json.loads(merge_original_document(ev, keep_original=False).first().document)
     assert on == {"a": "2", "x": [1, "s"], "n": {"p": 9, "q": 2}, "l": [7], "z": "kept"}
     assert off == {"a": "2", "n": {"p": 9}, "l": [7]}
+
+
+def test_file_version_history_matches_sql_for_any_block_size(spark, tables):
+    assert_same(TP.run_file_version_history(spark, tables), tables, TP.FILE_VERSION_HISTORY_SQL)
+    reg = TP.registry(spark, tables)
+    m = spark.read.parquet(f"{tables}/topic_messages.parquet")
+    small = TP.file_version_history(m, reg.for_topic("files-sync"), block=2)
+    assert_same(small, tables, TP.FILE_VERSION_HISTORY_SQL)

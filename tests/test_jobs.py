@@ -147,3 +147,26 @@ def test_errors_name_flow_and_step(spark, tables):
         run_job(spark, {"in": [{"nom": "p", "type": "PARQUET", "nom_source": "x"}]})
     with pytest.raises(JobError, match="unsupported type"):
         run_job(spark, {"in": [{"nom": "p", "type": "OTHER"}]})
+
+
+def test_landing_schema_drift_matches_brute_force(spark, tables):
+    import datetime as dt
+    import re as _re
+    got = {(r.day, r.path, r.change) for r in L.run_landing_schema_drift(spark, tables).collect()}
+    spans, days = {}, set()
+    for fname, value in duck(tables).execute("SELECT file_name, value FROM landing_lines").fetchall():
+        day = dt.date.fromisoformat(_re.search(r"event-(\d{4}-\d{2}-\d{2})", fname).group(1))
+        days.add(day)
+        try:
+            doc = json.loads(value)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        for p in set(_leaves(doc)):
+            lo, hi = spans.get(p, (day, day))
+            spans[p] = (min(lo, day), max(hi, day))
+    want = {(lo, p, "appeared") for p, (lo, hi) in spans.items()}
+    want |= {(hi + dt.timedelta(days=1), p, "disappeared") for p, (lo, hi) in spans.items() if hi < max(days)}
+    assert got == want
+    assert any(p.startswith("consent.") and c == "appeared" for _, p, c in got)

@@ -214,3 +214,25 @@ def test_shared_flow_with_ids_is_written_once_and_agrees_across_outputs(spark, t
     msgs = spark.read.parquet(f"{root}/topics/accounts").collect()
     topic = {(bytes(r.key).decode(), json.loads(r.value)["uid"]) for r in msgs}
     assert files == topic and len(files) == spark.read.parquet(f"{tables}/account_links.parquet").count()
+
+
+def test_streaming_job_writes_file_output_and_resumes(spark):
+    import os
+    root = run_dir(spark, "stream-job")
+    folder = f"{root}/in"
+    os.makedirs(folder)
+    # made-up landed lines for the test
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("one\ntwo\n")
+    spec = {
+        "conf": {"trigger": "availableNow"},
+        "in": [{"nom": "lines", "type": "TEXT_STREAM", "path": folder}],
+        "operations": [{"input_source": "lines", "processors": ["append value value twice"]}],
+        "out": [{"nom": "copy", "type": "FILE", "from": ["lines"]}],
+    }
+    run_job(spark, spec, output_prefix=f"{root}/out/", checkpoint_dir=f"{root}/ck").await_streams()
+    with open(f"{folder}/b.txt", "w") as fh:
+        fh.write("three\n")
+    run_job(spark, spec, output_prefix=f"{root}/out/", checkpoint_dir=f"{root}/ck").await_streams()
+    got = sorted((r.value, r.twice) for r in spark.read.json(f"{root}/out/copy/lines").collect())
+    assert got == [("one", "oneone"), ("three", "threethree"), ("two", "twotwo")]

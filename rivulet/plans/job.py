@@ -106,11 +106,20 @@ class JobResult:
     metrics: dict[str, int] = field(default_factory=dict)
 
     def await_streams(self) -> None:
-        """Wait for every streaming output; a failed query raises here."""
+        """Wait for every streaming output; a failed query raises here.
+
+        Counts observed per micro-batch (such as skipped payloads) are summed
+        into ``metrics`` under ``<output>.<flow>.<name>``.
+        """
         for q in self.streams:
             q.awaitTermination()
             if q.exception() is not None:
                 raise JobError(f"streaming output {q.name} failed: {q.exception()}")
+            for progress in q.recentProgress:
+                for obs, values in (progress.observedMetrics or {}).items():
+                    for k, v in values.asDict().items():
+                        key = f"{obs}.{k}"
+                        self.metrics[key] = self.metrics.get(key, 0) + (v or 0)
 
 
 # --- runner -------------------------------------------------------------------------

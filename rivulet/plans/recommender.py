@@ -94,6 +94,10 @@ def clickstream_recommendation_job(
         "collaborative filtering: rmse=%s within 1 rmse=%s%% within 2 rmse=%s%%",
         rmse, cov["pct_within_1"], cov["pct_within_2"],
     )
+    # the evaluation, one row beside the scored rows
+    spark.createDataFrame(
+        [(rmse, cov["pct_within_1"], cov["pct_within_2"])], "rmse double, pct_within_1 double, pct_within_2 double"
+    ).write.mode("errorifexists").parquet(output.rstrip("/") + "_evaluation")
     return scored
 
 

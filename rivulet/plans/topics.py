@@ -19,7 +19,7 @@ from rivulet.functions.messages import (
     payload_text,
 )
 from rivulet.functions.records import SchemaRegistry, long_paths
-from rivulet.session import spread_small_input
+from rivulet.session import run_dir, spread_small_input
 from rivulet.sources.tables import read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -179,14 +179,28 @@ def quarantine_bad_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFra
     )
 
 
-def split_accepted(messages: DataFrame, reg: SchemaRegistry) -> tuple[DataFrame, DataFrame]:
-    """(accepted messages unchanged, rejected messages with their reason)."""
-    v = validate_messages(messages, reg)
-    return v.where(F.col("reason").isNull()).drop("reason"), v.where(F.col("reason").isNotNull())
+def quarantine_messages(messages: DataFrame, reg: SchemaRegistry, accepted_path: str, quarantine_path: str) -> None:
+    """Write accepted messages on unchanged, and rejected ones (one row per message,
+    with its reason) to a quarantine table.
+
+    Each message is checked once: the checked rows are cached for the two writes.
+    Accepted messages are written by the scan tasks themselves (no shuffle);
+    only rejected ones are deduplicated.
+    """
+    checked = spread_small_input(messages).withColumn("reason", reject_reason(reg)).persist()
+    try:
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(accepted_path)
+        (checked.where(F.col("reason").isNotNull()).dropDuplicates(MESSAGE_KEY)
+         .write.mode("errorifexists").parquet(quarantine_path))
+    finally:
+        checked.unpersist()
 
 
 def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_bad_messages(_messages(spark, tables_dir), registry(spark, tables_dir))
+    """Quarantine the topic's rejected messages; returns the quarantine table's keys and reasons."""
+    out = run_dir(spark, "quarantine")
+    quarantine_messages(_messages(spark, tables_dir), registry(spark, tables_dir), f"{out}/accepted", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_KEY, "reason")
 
 
 # --- document-sync events ---------------------------------------------------------

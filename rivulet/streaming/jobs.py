@@ -8,6 +8,8 @@ points replay a topic export as a stream and return the final result.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,8 @@ from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.topics import read_topic_stream
 from rivulet.streaming import changelog
 
+log = logging.getLogger(__name__)
+
 PAGE_VIEWS_TOPIC = "page-views"
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -270,6 +274,7 @@ def run_stream_files_to_index_job(spark: SparkSession, tables_dir: str) -> DataF
                                index_export=out)
     res = run_job(spark, spec, registry=reg, checkpoint_dir=out + "/_checkpoints")
     res.await_streams()
+    log.warning("streaming file index: %s", {k: v for k, v in res.metrics.items() if "skipped" in k})
     return spark.read.text(index_folder(out, "files/doc")).select(F.col("value").alias("document"))
 
 

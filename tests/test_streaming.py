@@ -174,3 +174,18 @@ def test_landing_stream_emits_each_line_once_across_restarts(spark):
     SJ.wait(start_landing_lines(spark, folder, out, ck))
     got = sorted(r.value for r in spark.read.parquet(out).collect())
     assert got == sorted(['{"x": 1}', "", '{"y": 2}  ', '{"x": 1}'])
+
+
+def test_streaming_index_counts_skipped_payloads(spark, tables):
+    from rivulet.plans.job import run_job
+    from rivulet.streaming.jobs import files_to_index_spec
+    reg = TP.registry(spark, tables)
+    out = run_dir(spark, "skipped")
+    spec = files_to_index_spec(reg.topics["files-sync"], source_export=f"{tables}/topic_messages.parquet",
+                               index_export=out)
+    res = run_job(spark, spec, registry=reg, checkpoint_dir=out + "/ck")
+    res.await_streams()
+    want = duck(tables).execute(
+        "SELECT count(*) FROM topic_messages WHERE topic = 'files-sync' AND (value IS NULL "
+        "OR NOT json_valid(decode(value)) OR NOT starts_with(ltrim(decode(value)), '{'))").fetchone()[0]
+    assert res.metrics["files-index.files.skipped.skipped"] == want

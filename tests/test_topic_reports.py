@@ -133,3 +133,16 @@ def test_file_version_history_matches_sql_for_any_block_size(spark, tables):
     m = spark.read.parquet(f"{tables}/topic_messages.parquet")
     small = TP.file_version_history(m, reg.for_topic("files-sync"), block=2)
     assert_same(small, tables, TP.FILE_VERSION_HISTORY_SQL)
+
+
+def test_quarantine_passes_accepted_messages_on_unchanged(spark, tables):
+    from rivulet.session import run_dir
+    reg = TP.registry(spark, tables)
+    m = spark.read.parquet(f"{tables}/topic_messages.parquet")
+    out = run_dir(spark, "quarantine-test")
+    TP.quarantine_messages(m, reg, f"{out}/a", f"{out}/q")
+    accepted = spark.read.parquet(f"{out}/a")
+    rejected = spark.read.parquet(f"{out}/q")
+    assert accepted.columns == m.columns
+    keys = rejected.select("topic", "partition", "offset")
+    assert accepted.count() + m.join(keys, ["topic", "partition", "offset"], "left_semi").count() == m.count()

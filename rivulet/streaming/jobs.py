@@ -156,26 +156,39 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_session_windows(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str,
-                          gap_seconds: int = 1800, trigger=None, dedupe_horizon: str | None = DEDUPE_HORIZON):
+                          gap_seconds: int = 1800, trigger=None, dedupe_horizon: str | None = DEDUPE_HORIZON,
+                          buckets: int = 64):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
-    Each micro-batch appends its views to a views table, then re-sessionizes only the
-    visitors it touched, from all their views, and writes their whole session lists
-    as that batch's changelog partition.  A late view can thus merge or split runs
-    that earlier batches already reported, which Spark's append-only session
-    windows cannot do without dropping it.
+    Each micro-batch appends its views to a views table partitioned by a hash
+    bucket of the visitor, then re-sessionizes only the visitors it touched, from
+    all their views, and writes their whole session lists as that batch's changelog
+    partition.  Reading history joins on (bucket, visitor), so Spark prunes the
+    table to the touched buckets at run time; a replayed batch appends views again,
+    and history drops such copies by message key.  A late view can thus merge or
+    split runs that earlier batches already reported, which Spark's append-only
+    session windows cannot do without dropping it.
     """
     spark = stream.sparkSession
     views_path, sessions_path = f"{output}/views", f"{output}/sessions"
+    bucket = F.pmod(F.xxhash64("visitor_id"), F.lit(buckets)).cast("int")
     events = dedupe_messages(page_view_events(stream, schema), dedupe_horizon).where(
         F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
-    ).select("visitor_id", "event_time")
+    ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, views_path)
-        touched = spark.read.parquet(views_path).where(F.col(changelog.BATCH) == batch_id).select("visitor_id").distinct()
-        history = spark.read.parquet(views_path).join(touched, "visitor_id", "left_semi")
-        changelog.write_batch(sessionize(history, "visitor_id", "event_time", gap_seconds), batch_id, sessions_path)
+        views = batch.persist()
+        try:
+            views.write.mode("append").partitionBy("bucket").parquet(views_path)
+            touched = views.select("bucket", "visitor_id").distinct()
+            history = (
+                spark.read.parquet(views_path)
+                .join(touched, ["bucket", "visitor_id"], "left_semi")
+                .dropDuplicates(["partition", "offset"])
+            )
+            changelog.write_batch(sessionize(history, "visitor_id", "event_time", gap_seconds), batch_id, sessions_path)
+        finally:
+            views.unpersist()
 
     return (
         events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

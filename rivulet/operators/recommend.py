@@ -43,6 +43,8 @@ class AlsParams:
     reg_param: float = 0.01
     seed: int = 25
     implicit_prefs: bool = False
+    # factor blocks per side; None sizes them to the cluster (ALS runs one task per block)
+    blocks: int | None = None
 
 
 def page_url() -> Column:
@@ -186,8 +188,11 @@ def rmse_coverage(residuals: DataFrame) -> DataFrame:
 
 # --- model --------------------------------------------------------------------
 
-def _als(params: AlsParams, user_col: str, item_col: str) -> ALS:
+def _als(params: AlsParams, user_col: str, item_col: str, parallelism: int = 10) -> ALS:
+    blocks = params.blocks or max(10, parallelism)
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg_param,
@@ -236,7 +241,8 @@ def collaborative_filtering(
     indexed = index_labels(train_test_split(ratings, test_fraction), dictionaries)
     train = indexed.where(F.col("side") == "train").drop("side")
     test = indexed.where(F.col("side") == "test").drop("side")
-    model = _als(params, "session_id_indexed", "url_indexed").fit(train)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    model = _als(params, "session_id_indexed", "url_indexed", cores).fit(train)
     scored = model.transform(test)
     # each dictionary is a bijection, so the label an index stands for is the
     # value it was built from; no join back to the dictionary is needed
@@ -273,7 +279,7 @@ def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsP
         .select(F.col("uid").cast("int").alias("uid"), F.col("iid").cast("int").alias("iid"), RATING)
     )
     r = r.persist(StorageLevel.MEMORY_AND_DISK)
-    model = _als(params, "uid", "iid").fit(r)
+    model = _als(params, "uid", "iid", r.sparkSession.sparkContext.defaultParallelism).fit(r)
     visited = r.groupBy("uid").agg(F.count(F.lit(1)).alias("_v"))
     tiered = visited.withColumn("_tier", F.ceil(F.log(float(tier_base), F.col("_v")) - F.lit(1e-9)).cast("int"))
     tiers = [row["_tier"] for row in tiered.select("_tier").distinct().collect()]

@@ -33,7 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = "/".join([checkpoint_root(spark), "rivulet-runs", uuid.uuid4().hex, *parts])
-    if path.startswith("/") or path.startswith("file:"):
+    local = spark.sparkContext.master.startswith("local")
+    if local and (path.startswith("/") or path.startswith("file:")):
+        # local runs watch and list this folder before any writer creates it;
+        # on a cluster, writers create folders in the shared file system
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 

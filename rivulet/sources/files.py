@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _schema(schema: str | T.StructType | None):
-    return schema if schema is not None else None
-
-
 def read_json(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
     """JSON Lines; without ``schema`` a nested schema is inferred (one extra pass)."""
     r = spark.read

@@ -236,3 +236,29 @@ def test_streaming_job_writes_file_output_and_resumes(spark):
     run_job(spark, spec, output_prefix=f"{root}/out/", checkpoint_dir=f"{root}/ck").await_streams()
     got = sorted((r.value, r.twice) for r in spark.read.json(f"{root}/out/copy/lines").collect())
     assert got == [("one", "oneone"), ("three", "threethree"), ("two", "twotwo")]
+
+
+def test_input_sql_sees_every_raw_input_and_settings_layer(spark, tables):
+    from rivulet.plans.job import Job
+    spec = {
+        "conf": {"spark.sql.shuffle.partitions": "5", "duration": "1000"},
+        "in": [
+            {"nom": "links", "type": "PARQUET", "path": f"{tables}/account_links.parquet"},
+            {"nom": "profiles", "type": "PARQUET", "path": f"{tables}/visitor_profiles.parquet", "filtreSQL": {
+                "all": "SELECT DISTINCT p.visitor_id FROM profiles p JOIN links l ON p.visitor_id = l.visitor_id"}},
+        ],
+    }
+    job = Job(spark, spec, overrides={"duration": "2000"})
+    res = job.run()
+    want = duck_count(tables, "SELECT count(DISTINCT p.visitor_id) FROM visitor_profiles p "
+                              "JOIN account_links l ON p.visitor_id = l.visitor_id")
+    assert res.flows["profiles"].count() == want
+    assert job.conf["kafka.bootstrap.servers"] == "localhost:9092"
+    assert job.trigger() == {"processingTime": "2000 milliseconds"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def duck_count(tables, sql):
+    from tests.oracle import duck
+    return duck(tables).execute(sql).fetchone()[0]

@@ -157,7 +157,7 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_session_windows(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str,
                           gap_seconds: int = 1800, trigger=None, dedupe_horizon: str | None = DEDUPE_HORIZON,
-                          buckets: int = 64):
+                          buckets: int = 16):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
     Each micro-batch appends its views to a views table partitioned by a hash
@@ -167,7 +167,8 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
     table to the touched buckets at run time; a replayed batch appends views again,
     and history drops such copies by message key.  A late view can thus merge or
     split runs that earlier batches already reported, which Spark's append-only
-    session windows cannot do without dropping it.
+    session windows cannot do without dropping it.  Each bucket adds a file per
+    batch; raise ``buckets`` when the history is large and batches are big.
     """
     spark = stream.sparkSession
     views_path, sessions_path = f"{output}/views", f"{output}/sessions"

@@ -189,3 +189,27 @@ def test_streaming_index_counts_skipped_payloads(spark, tables):
         "SELECT count(*) FROM topic_messages WHERE topic = 'files-sync' AND (value IS NULL "
         "OR NOT json_valid(decode(value)) OR NOT starts_with(ltrim(decode(value)), '{'))").fetchone()[0]
     assert res.metrics["files-index.files.skipped.skipped"] == want
+
+
+def test_stream_safe_steps_match_batch(spark, tables):
+    from rivulet.plans.job import run_job
+    reg = TP.registry(spark, tables)
+    export = f"{tables}/topic_messages.parquet"
+    steps = ["append page.site page.url url", "split page.language languages \\\\|", "stringToDate page.date seen",
+             "drop visit", "SQL v SELECT url, languages, seen, session.session_id AS sid FROM v WHERE url IS NOT NULL"]
+
+    def spec(kind, out_type):
+        return {
+            "conf": {"trigger": "availableNow"},
+            "in": [{"nom": "pv", "type": kind, "topic": "page-views", "schema": "page_view", "path": export}],
+            "operations": [{"input_source": "pv", "processors": steps}],
+            "out": [{"nom": "o", "type": out_type, "from": ["pv"]}],
+        }
+
+    root = run_dir(spark, "parity")
+    run_job(spark, spec("KAFKA", "PARQUET"), output_prefix=f"{root}/batch/", registry=reg)
+    run_job(spark, spec("KAFKA_STREAM", "PARQUET"), output_prefix=f"{root}/stream/", registry=reg,
+            checkpoint_dir=f"{root}/ck").await_streams()
+    batch = sorted(spark.read.parquet(f"{root}/batch/o/pv").collect(), key=repr)
+    stream = sorted(spark.read.parquet(f"{root}/stream/o/pv").collect(), key=repr)
+    assert batch == stream and len(batch) > 0

@@ -155,41 +155,89 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "site", "window_start", "window_end", "views")
 
 
+def utc_day(ts: str) -> "F.Column":
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, views_path: str, sessions_path: str,
+                      gap_seconds: int) -> None:
+    """Re-sessionize only the stretch of each touched visitor's history a batch can change.
+
+    Sessions of a visitor are disjoint and at least a gap apart, so new views at
+    [first, last] can only change sessions that end after first - gap and start
+    before last + gap.  Per visitor that gives one time range; the views in it (the
+    history is stored by visitor bucket and day, pruned at run time) are
+    re-sessionized, and sessions outside it are carried over unchanged.  A replayed
+    batch is harmless: views are deduplicated by message key, and the batch's own
+    earlier rows are ignored when reading prior sessions.
+    """
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    views = batch.withColumn(changelog.BATCH, F.lit(batch_id).cast("bigint")).persist()
+    try:
+        views.write.mode("append").partitionBy("bucket", "day").parquet(views_path)
+        new = views.groupBy("bucket", "visitor_id").agg(F.min("event_time").alias("nmin"),
+                                                        F.max("event_time").alias("nmax"))
+        try:
+            stored = spark.read.parquet(sessions_path).where(F.col(changelog.BATCH) < batch_id)
+        except Exception:  # no sessions written yet
+            stored = None
+        if stored is not None:
+            stored = stored.join(new.select("bucket", "visitor_id"), ["bucket", "visitor_id"], "left_semi")
+            last = stored.groupBy("visitor_id").agg(F.max(changelog.BATCH).alias(changelog.BATCH))
+            prior = stored.join(last, ["visitor_id", changelog.BATCH], "left_semi").drop(changelog.BATCH).distinct()
+            prior = prior.join(new, ["bucket", "visitor_id"]).withColumn(
+                "_hit", (F.col("window_end") > F.col("nmin")) & (F.col("window_start") < F.col("nmax") + gap))
+            span = prior.where("_hit").groupBy("bucket", "visitor_id").agg(
+                F.min("window_start").alias("amin"), F.max("window_end").alias("amax"))
+            kept = prior.where(~F.col("_hit")).select("bucket", "visitor_id", "window_start", "window_end", "views")
+        else:
+            span, kept = None, None
+        rng = new if span is None else new.join(span, ["bucket", "visitor_id"], "left")
+        lo = F.least("nmin", "amin") if span is not None else F.col("nmin")
+        hi = F.greatest("nmax", F.col("amax") - gap) if span is not None else F.col("nmax")
+        rng = rng.select("bucket", "visitor_id", lo.alias("lo"), hi.alias("hi"))
+        days = rng.agg(F.min(utc_day("lo")).alias("a"), F.max(utc_day("hi")).alias("b")).first()
+        region = (
+            spark.read.parquet(views_path)
+            .where(F.col("day").between(days["a"], days["b"]))
+            .join(rng, ["bucket", "visitor_id"])
+            .where(F.col("event_time").between(F.col("lo"), F.col("hi")))
+            .dropDuplicates(["partition", "offset"])
+        )
+        fresh = sessionize(region, "visitor_id", "event_time", gap_seconds).join(
+            rng.select("bucket", "visitor_id"), "visitor_id")
+        out = fresh.select("bucket", "visitor_id", "window_start", "window_end", "views")
+        if kept is not None:
+            out = out.unionByName(kept)
+        out.withColumn(changelog.BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "bucket").parquet(sessions_path)
+    finally:
+        views.unpersist()
+
+
 def start_session_windows(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str,
                           gap_seconds: int = 1800, trigger=None, dedupe_horizon: str | None = DEDUPE_HORIZON,
                           buckets: int = 16):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
-    Each micro-batch appends its views to a views table partitioned by a hash
-    bucket of the visitor, then re-sessionizes only the visitors it touched, from
-    all their views, and writes their whole session lists as that batch's changelog
-    partition.  Reading history joins on (bucket, visitor), so Spark prunes the
-    table to the touched buckets at run time; a replayed batch appends views again,
-    and history drops such copies by message key.  A late view can thus merge or
-    split runs that earlier batches already reported, which Spark's append-only
-    session windows cannot do without dropping it.  Each bucket adds a file per
-    batch; raise ``buckets`` when the history is large and batches are big.
+    Each micro-batch appends its views to a history stored by visitor bucket and
+    day, re-sessionizes only the time range of each touched visitor that its views
+    can change, and appends those visitors' whole session lists under its batch
+    id.  A late view can thus merge or split sessions that earlier batches already
+    reported, which Spark's append-only session windows cannot do without dropping
+    it, and per-batch work follows the touched stretch of history, not its length.
     """
     spark = stream.sparkSession
     views_path, sessions_path = f"{output}/views", f"{output}/sessions"
     bucket = F.pmod(F.xxhash64("visitor_id"), F.lit(buckets)).cast("int")
     events = dedupe_messages(page_view_events(stream, schema), dedupe_horizon).where(
         F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
-    ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"))
+    ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"),
+             utc_day("event_time").alias("day"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        views = batch.persist()
-        try:
-            views.write.mode("append").partitionBy("bucket").parquet(views_path)
-            touched = views.select("bucket", "visitor_id").distinct()
-            history = (
-                spark.read.parquet(views_path)
-                .join(touched, ["bucket", "visitor_id"], "left_semi")
-                .dropDuplicates(["partition", "offset"])
-            )
-            changelog.write_batch(sessionize(history, "visitor_id", "event_time", gap_seconds), batch_id, sessions_path)
-        finally:
-            views.unpersist()
+        _bounded_sessions(spark, batch, batch_id, views_path, sessions_path, gap_seconds)
 
     return (
         events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -197,13 +245,18 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
     )
 
 
+def current_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """Each visitor's sessions as of its latest batch."""
+    return changelog.latest_groups(spark, f"{output}/sessions", "visitor_id").select(
+        "visitor_id", "window_start", "window_end", "views").distinct()
+
+
 def run_session_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = TP.registry(spark, tables_dir)
     out = run_dir(spark, "session-windows")
     src = read_topic_stream(spark, PAGE_VIEWS_TOPIC, export_path=table_path(tables_dir, "topic_messages"))
     wait(start_session_windows(src, reg.for_topic(PAGE_VIEWS_TOPIC), out, out + "/_checkpoint"))
-    return changelog.latest_groups(spark, out + "/sessions", "visitor_id").select(
-        "visitor_id", "window_start", "window_end", "views")
+    return current_sessions(spark, out)
 
 
 # --- enrichment against a fixed table -------------------------------------------------

@@ -99,8 +99,7 @@ def test_restarted_streams_neither_lose_nor_double_state(spark, tables):
     hv = changelog.latest(spark, f"{root}/hv", ["site", "window_start"], ["window_end", "views"])
     assert_same(hv.select("site", "window_start", "window_end", "views"), tables, HOURLY_VIEWS_SQL)
     assert_same(SJ.current_files(spark, f"{root}/fs"), tables, TP.FILE_LATEST_STATE_SQL)
-    sw = changelog.latest_groups(spark, f"{root}/sw/sessions", "visitor_id")
-    assert_same(sw.select("visitor_id", "window_start", "window_end", "views"), tables, SESSIONS_SQL)
+    assert_same(SJ.current_sessions(spark, f"{root}/sw"), tables, SESSIONS_SQL)
 
 
 def _declared_projection(doc, schema):
@@ -213,3 +212,30 @@ def test_stream_safe_steps_match_batch(spark, tables):
     batch = sorted(spark.read.parquet(f"{root}/batch/o/pv").collect(), key=repr)
     stream = sorted(spark.read.parquet(f"{root}/stream/o/pv").collect(), key=repr)
     assert batch == stream and len(batch) > 0
+
+
+def test_late_views_merge_sessions_reported_by_earlier_batches(spark):
+    from rivulet.operators.sessions import sessionize
+    root = run_dir(spark, "bounded")
+    views, sessions = f"{root}/views", f"{root}/sessions"
+
+    def batch(rows):
+        df = spark.createDataFrame(rows, "visitor_id string, t string, partition int, offset bigint")
+        df = df.withColumn("event_time", F.to_timestamp("t")).drop("t")
+        return df.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(4)).cast("int")).withColumn(
+            "day", SJ.utc_day("event_time"))
+
+    drops = [
+        [("a", "2026-03-01 10:00:00", 0, 1), ("a", "2026-03-01 11:00:00", 0, 2), ("b", "2026-03-02 09:00:00", 0, 3)],
+        [("a", "2026-03-01 10:29:00", 0, 4), ("a", "2026-03-01 23:59:00", 0, 5), ("c", "2026-03-01 08:00:00", 0, 6)],
+        [("a", "2026-03-01 10:45:00", 0, 7), ("a", "2026-03-02 00:20:00", 0, 8)],
+    ]
+    for i, rows in enumerate(drops):
+        SJ._bounded_sessions(spark, batch(rows), i, views, sessions, 1800)
+    SJ._bounded_sessions(spark, batch(drops[2]), 2, views, sessions, 1800)  # a replayed batch
+    got = sorted((r.visitor_id, str(r.window_start), r.views) for r in SJ.current_sessions(spark, root).collect())
+    every = batch([r for d in drops for r in d])
+    want = sorted((r.visitor_id, str(r.window_start), r.views)
+                  for r in sessionize(every, "visitor_id", "event_time", 1800).collect())
+    assert got == want
+    assert ("a", "2026-03-01 10:00:00", 4) in got and ("a", "2026-03-01 23:59:00", 2) in got

@@ -166,16 +166,18 @@ def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, view
 
     Sessions of a visitor are disjoint and at least a gap apart, so new views at
     [first, last] can only change sessions that end after first - gap and start
-    before last + gap.  Per visitor that gives one time range; the views in it (the
-    history is stored by visitor bucket and day, pruned at run time) are
-    re-sessionized, and sessions outside it are carried over unchanged.  A replayed
+    before last + gap.  Per visitor that gives one time range; the views in it are
+    re-sessionized, and sessions outside it are carried over unchanged.  The
+    history is stored by visitor bucket (pruned at run time by the join) and
+    sorted by event time within files, so the overall time range skips row groups
+    through Parquet statistics.  A replayed
     batch is harmless: views are deduplicated by message key, and the batch's own
     earlier rows are ignored when reading prior sessions.
     """
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
     views = batch.withColumn(changelog.BATCH, F.lit(batch_id).cast("bigint")).persist()
     try:
-        views.write.mode("append").partitionBy("bucket", "day").parquet(views_path)
+        views.sortWithinPartitions("bucket", "event_time").write.mode("append").partitionBy("bucket").parquet(views_path)
         new = views.groupBy("bucket", "visitor_id").agg(F.min("event_time").alias("nmin"),
                                                         F.max("event_time").alias("nmax"))
         try:
@@ -197,10 +199,10 @@ def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, view
         lo = F.least("nmin", "amin") if span is not None else F.col("nmin")
         hi = F.greatest("nmax", F.col("amax") - gap) if span is not None else F.col("nmax")
         rng = rng.select("bucket", "visitor_id", lo.alias("lo"), hi.alias("hi"))
-        days = rng.agg(F.min(utc_day("lo")).alias("a"), F.max(utc_day("hi")).alias("b")).first()
+        span_all = rng.agg(F.min("lo").alias("a"), F.max("hi").alias("b")).first()
         region = (
             spark.read.parquet(views_path)
-            .where(F.col("day").between(days["a"], days["b"]))
+            .where(F.col("event_time").between(span_all["a"], span_all["b"]))
             .join(rng, ["bucket", "visitor_id"])
             .where(F.col("event_time").between(F.col("lo"), F.col("hi")))
             .dropDuplicates(["partition", "offset"])
@@ -221,8 +223,8 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
                           buckets: int = 16):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
-    Each micro-batch appends its views to a history stored by visitor bucket and
-    day, re-sessionizes only the time range of each touched visitor that its views
+    Each micro-batch appends its views to a history stored by visitor bucket,
+    re-sessionizes only the time range of each touched visitor that its views
     can change, and appends those visitors' whole session lists under its batch
     id.  A late view can thus merge or split sessions that earlier batches already
     reported, which Spark's append-only session windows cannot do without dropping
@@ -234,7 +236,7 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
     events = dedupe_messages(page_view_events(stream, schema), dedupe_horizon).where(
         F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
     ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"),
-             utc_day("event_time").alias("day"))
+             )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _bounded_sessions(spark, batch, batch_id, views_path, sessions_path, gap_seconds)

@@ -222,8 +222,7 @@ def test_late_views_merge_sessions_reported_by_earlier_batches(spark):
     def batch(rows):
         df = spark.createDataFrame(rows, "visitor_id string, t string, partition int, offset bigint")
         df = df.withColumn("event_time", F.to_timestamp("t")).drop("t")
-        return df.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(4)).cast("int")).withColumn(
-            "day", SJ.utc_day("event_time"))
+        return df.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(4)).cast("int"))
 
     drops = [
         [("a", "2026-03-01 10:00:00", 0, 1), ("a", "2026-03-01 11:00:00", 0, 2), ("b", "2026-03-02 09:00:00", 0, 3)],

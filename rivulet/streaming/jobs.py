@@ -155,11 +155,6 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "site", "window_start", "window_end", "views")
 
 
-def utc_day(ts: str) -> "F.Column":
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, views_path: str, sessions_path: str,
                       gap_seconds: int) -> None:
     """Re-sessionize only the stretch of each touched visitor's history a batch can change.

@@ -262,3 +262,20 @@ def test_input_sql_sees_every_raw_input_and_settings_layer(spark, tables):
 def duck_count(tables, sql):
     from tests.oracle import duck
     return duck(tables).execute(sql).fetchone()[0]
+
+
+def test_csv_and_folder_inputs(spark):
+    import os
+    root = run_dir(spark, "inputs")
+    os.makedirs(f"{root}/in/events/sub")
+    # made-up input files for the test
+    with open(f"{root}/in/accounts", "w") as fh:
+        fh.write("account_ref,plan\nAC-1,pro\nAC-2,\n")
+    with open(f"{root}/in/events/a.json", "w") as fh:
+        fh.write('{"k": 1}\n')
+    with open(f"{root}/in/events/sub/b.json", "w") as fh:
+        fh.write('{"k": 2, "extra": "x"}\n')
+    spec = {"in": [{"nom": "accounts", "type": "FILE", "format": "csv"}, {"nom": "events", "type": "FOLDER"}]}
+    flows = run_job(spark, spec, f"{root}/in/").flows
+    assert sorted(tuple(r) for r in flows["accounts"].collect()) == [("AC-1", "pro"), ("AC-2", None)]
+    assert sorted((r.k, r.extra) for r in flows["events"].collect()) == [(1, None), (2, "x")]

@@ -170,3 +170,11 @@ def test_landing_schema_drift_matches_brute_force(spark, tables):
     want |= {(hi + dt.timedelta(days=1), p, "disappeared") for p, (lo, hi) in spans.items() if hi < max(days)}
     assert got == want
     assert any(p.startswith("consent.") and c == "appeared" for _, p, c in got)
+
+
+def test_field_census_handles_odd_keys(spark):
+    # made-up landed lines for the test, with a dotted key and a quote in a key
+    rows = [("f1", """{"a.b": 1, "it's": {"x": null, "y": [1]}, "n": {"m": "v"}}"""), ("f2", "not json"), ("f3", "[1]")]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    got = {r.path: r.lines for r in L.inferred_field_census(lines).collect()}
+    assert got == {"a.b": 1, "it's.y": 1, "n.m": 1}

@@ -83,15 +83,29 @@ def parse_avsc(text: str) -> dict[str, T.StructType]:
     return {k: v for k, v in named.items() if isinstance(v, T.StructType)}
 
 
-def long_paths(st: T.StructType, prefix: str = "$") -> list[str]:
+def variant_path(parts: tuple[str, ...]) -> str | None:
+    """A variant/JSON path for field name parts, e.g. ``$['meta']['date']``; None
+    when a name holds both quote marks, which no path segment can express."""
+    segs = []
+    for p in parts:
+        if "'" not in p:
+            segs.append(f"['{p}']")
+        elif '"' not in p:
+            segs.append(f'["{p}"]')
+        else:
+            return None
+    return "$" + "".join(segs)
+
+
+def long_paths(st: T.StructType, prefix: tuple[str, ...] = ()) -> list[str]:
     """JSON paths of every ``long`` field, at any depth of nested records."""
     out = []
     for f in st.fields:
-        p = f"{prefix}['{f.name}']" if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", f.name) else f"{prefix}.{f.name}"
-        if isinstance(f.dataType, T.LongType):
-            out.append(p)
+        parts = prefix + (f.name,)
+        if isinstance(f.dataType, T.LongType) and variant_path(parts):
+            out.append(variant_path(parts))
         elif isinstance(f.dataType, T.StructType):
-            out.extend(long_paths(f.dataType, p))
+            out.extend(long_paths(f.dataType, parts))
     return out
 
 

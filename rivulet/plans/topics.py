@@ -18,7 +18,7 @@ from rivulet.functions.messages import (
     merge_original_document,
     payload_text,
 )
-from rivulet.functions.records import SchemaRegistry, long_paths
+from rivulet.functions.records import SchemaRegistry, long_paths, variant_path
 from rivulet.session import run_dir, spread_small_input
 from rivulet.sources.tables import read_table
 
@@ -127,8 +127,10 @@ def _reject_reason(text: Column, schema: T.StructType) -> Column:
         for p in long_paths(schema)
     ]
     missing = [
-        F.variant_get(j, f"$.{f.name}", "variant").isNull() | F.is_variant_null(F.variant_get(j, f"$.{f.name}", "variant"))
+        F.variant_get(j, variant_path((f.name,)), "variant").isNull()
+        | F.is_variant_null(F.variant_get(j, variant_path((f.name,)), "variant"))
         for f in schema.fields
+        if variant_path((f.name,))
     ]
     reason = F.when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_json"))
     if mismatches:

@@ -58,7 +58,7 @@ def _reason(value, schema):
         return "not_json"
     for path in long_paths(schema):
         cur = doc
-        for part in path[2:].split("."):
+        for part in path[3:-2].split("']['"):
             cur = cur.get(part) if isinstance(cur, dict) else None
         if cur is not None and (isinstance(cur, bool) or not isinstance(cur, int)):
             return "type_mismatch"

@@ -106,5 +106,10 @@ def run_clickstream_recommendation_job(spark: SparkSession, tables_dir: str) ->
     return clickstream_recommendation_job(spark, read_table(spark, tables_dir, "page_views"), out)
 
 
+def run_collaborative_filtering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommender step alone: scored held-out pairs with indexes and labels."""
+    return R.collaborative_filtering(_ratings(spark, tables_dir)).predictions
+
+
 def run_recommend_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recommend_top_urls(_ratings(spark, tables_dir))

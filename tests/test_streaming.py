@@ -224,6 +224,7 @@ def test_late_views_merge_sessions_reported_by_earlier_batches(spark):
         df = df.withColumn("event_time", F.to_timestamp("t")).drop("t")
         return df.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(4)).cast("int"))
 
+    # made-up views for the test, in three micro-batches
     drops = [
         [("a", "2026-03-01 10:00:00", 0, 1), ("a", "2026-03-01 11:00:00", 0, 2), ("b", "2026-03-02 09:00:00", 0, 3)],
         [("a", "2026-03-01 10:29:00", 0, 4), ("a", "2026-03-01 23:59:00", 0, 5), ("c", "2026-03-01 08:00:00", 0, 6)],

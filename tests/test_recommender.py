@@ -99,3 +99,10 @@ def test_recommend_top_urls_excludes_visited(spark, data_root):
         assert [r.rank for r in got] == list(range(1, min(10, n_cand) + 1))
         assert len({r.url for r in got}) == len(got)
         assert all(a.score >= b.score for a, b in zip(got, got[1:]))
+
+
+def test_restore_labels_maps_indexes_back_to_text(spark, tables):
+    from rivulet.plans.operator_queries import run_restore_labels
+    rows = run_restore_labels(spark, tables).collect()
+    assert rows and all(r.session_id_unindexed == r.session_id for r in rows)
+    assert len({r.session_id_indexed for r in rows}) == len({r.session_id for r in rows})

@@ -279,3 +279,12 @@ def test_csv_and_folder_inputs(spark):
     flows = run_job(spark, spec, f"{root}/in/").flows
     assert sorted(tuple(r) for r in flows["accounts"].collect()) == [("AC-1", "pro"), ("AC-2", None)]
     assert sorted((r.k, r.extra) for r in flows["events"].collect()) == [(1, None), (2, "x")]
+
+
+def test_missing_connector_fails_naming_the_input(spark):
+    import os
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    with open(os.path.join(here, "examples", "topic_to_index_stream.yml")) as fh:
+        spec = load_job(fh.read())
+    with pytest.raises(JobError, match="input probe"):
+        run_job(spark, spec)

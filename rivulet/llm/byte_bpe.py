@@ -1,7 +1,7 @@
 """Byte-level BPE: texts to token ids and back, for a given table of merge ranks.
 
-A text is cut into pieces by a pattern, and each distinct piece is merged once per
-batch.  A segment tree over a piece's byte positions holds, at its root, the lowest
+A text is cut into pieces by a pattern, and a piece that a task
+has met before keeps its ids.  A segment tree over a piece's byte positions holds, at its root, the lowest
 pair rank and the leftmost position that has it; a merge changes two leaves and
 their ancestors only.  Short pieces are merged together, one tree per row of an
 array; a long piece has a tree of its own, so that a text of one endless word takes
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import sys
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SHORT = 64
 #: Bytes of short pieces merged at once.
 BLOCK_BYTES = 1 << 20
+#: Distinct pieces that a task remembers, with their ids, before it starts afresh.
+MAX_KNOWN = 1 << 19
 
 _NONE = np.int64(1) << np.int64(62)  # the rank of a pair that doesn't merge
 
@@ -45,8 +48,14 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.tokens = {i: token for token, i in ranks.items()}
-        self.size = max(self.tokens) + 1
+        self.known: dict[str, bytes] = {}  # pieces met before and their ids
+        self.size = max(ranks.values()) + 1
+        tokens = [b""] * self.size
+        for token, i in ranks.items():
+            tokens[i] = token
+        self.text = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.fromiter(map(len, tokens), np.int64, self.size)
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {ranks[t[:k]] * self.size + ranks[t[k:]]: i for t, i in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
@@ -62,51 +71,59 @@ class ByteBpe:
         at = np.searchsorted(self.keys, key)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.merged[at], _NONE)
 
-    def encode_short(self, pieces: list[bytes]) -> list[list[int]]:
-        """Merge pieces of like length together: row r of every array belongs to piece r."""
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge pieces of like length together: each has a stretch of every array to itself."""
         n, width = len(pieces), 1 << max(1, (max(map(len, pieces)) - 1).bit_length())
         lengths = np.fromiter(map(len, pieces), np.int64, n)
-        ids = np.full((n, width + 1), -1, np.int64)
-        ids[:, :width][np.arange(width) < lengths[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        after = np.tile(np.arange(1, width + 2), (n, 1))
-        before = np.tile(np.arange(-1, width), (n, 1))
+        grid = np.full((n, width + 2), -1, np.int64)  # ids; a merged or missing position has -1
+        grid[:, :width][np.arange(width) < lengths[:, None]] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         # a node holds rank * width + position, so that a lower rank and then a lower position wins
-        tree = np.empty((n, 2 * width), np.int64)
-        tree[:, width:] = np.minimum(self._ranks_of(ids[:, :-1], ids[:, 1:]), _NONE // width - 1) * width + np.arange(width)
+        none = _NONE // width * width
+        nodes = np.empty((n, 2 * width), np.int64)
+        nodes[:, width:] = np.minimum(self._ranks_of(grid[:, :width], grid[:, 1 : width + 1]), none // width) * width + np.arange(width)
         level = width
         while level > 1:
-            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            nodes[:, level // 2 : level] = np.minimum(nodes[:, level : 2 * level : 2], nodes[:, level + 1 : 2 * level : 2])
             level //= 2
-        none = (_NONE // width - 1) * width
-        rows = np.flatnonzero(tree[:, 1] < none)
+        # flat views: position p of piece r is r * (width + 2) + p, its node 2 * width * r + width + p
+        ids, tree = grid.ravel(), nodes.ravel()
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+
+        def put(rows: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
+            base = rows * (2 * width)
+            node = at + width
+            changed = np.flatnonzero(tree[base + node] != values)
+            base, node, values = base[changed], node[changed], values[changed]
+            tree[base + node] = values
+            for _ in range(width.bit_length() - 1):
+                values = np.minimum(values, tree[base + (node ^ 1)])
+                node = node >> 1
+                tree[base + node] = values
+
+        rows = np.flatnonzero(nodes[:, 1] < none)
         while len(rows):
-            root = tree[rows, 1]
-            at = root % width
-            ids[rows, at] = root // width
-            gone = after[rows, at]
-            right = after[rows, gone]
-            ids[rows, gone] = -1
-            after[rows, at] = right
-            before[rows, np.minimum(right, width)] = at
-            left = before[rows, at]
-            ahead = self._ranks_of(ids[rows, at], ids[rows, np.minimum(right, width)])
-            behind = self._ranks_of(np.where(left >= 0, ids[rows, left], -1), ids[rows, at])
-            tree[rows, width + gone] = none + gone
-            tree[rows, width + at] = np.minimum(ahead, _NONE // width - 1) * width + at
-            has = np.flatnonzero(left >= 0)
-            tree[rows[has], width + left[has]] = np.minimum(behind[has], _NONE // width - 1) * width + left[has]
-            for leaf, who in ((gone, rows), (at, rows), (left[has], rows[has])):
-                node = (width + leaf) >> 1
-                for _ in range(width.bit_length() - 1):
-                    tree[who, node] = np.minimum(tree[who, 2 * node], tree[who, 2 * node + 1])
-                    node = node >> 1
-            rows = rows[tree[rows, 1] < none]
-        live = ids[:, :width] >= 0
-        flat, counts = ids[:, :width][live].tolist(), live.sum(1)
-        ends = np.cumsum(counts).tolist()
+            rank, at = np.divmod(tree[rows * (2 * width) + 1], width)
+            first = rows * (width + 2)
+            here = first + at
+            gone = after[here]
+            right = after[gone]
+            ids[here], ids[gone] = rank, -1
+            after[here], before[right] = right, here
+            ahead = np.minimum(self._ranks_of(rank, ids[right]), none // width)
+            put(rows, gone - first, none + gone - first)
+            put(rows, at, ahead * width + at)
+            has = np.flatnonzero(at > 0)
+            left = before[here[has]]
+            behind = np.minimum(self._ranks_of(ids[left], rank[has]), none // width)
+            left = left - first[has]
+            put(rows[has], left, behind * width + left)
+            rows = rows[tree[rows * (2 * width) + 1] < none]
+        live = grid >= 0
+        ends = (4 * np.cumsum(live.sum(1))).tolist()
+        flat = grid[live].astype(np.int32).tobytes()
         return [flat[b:e] for b, e in zip([0, *ends], ends)]
 
-    def encode_long(self, piece: bytes) -> list[int]:
+    def encode_long(self, piece: bytes) -> bytes:
         """Merge one long piece with a tree of its own."""
         n = len(piece)
         width = 1 << (n - 1).bit_length()
@@ -148,12 +165,13 @@ class ByteBpe:
             weigh(at, right)
             if before[at] >= 0:
                 weigh(before[at], at)
-        return [i for i in ids if i >= 0]
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of every piece.  A piece that is a token itself gets that token's id."""
-        out: list[list[int] | None] = [[i] if (i := self.ranks.get(p)) is not None else None for p in pieces]
-        rest = sorted((k for k, ids in enumerate(out) if ids is None), key=lambda k: len(pieces[k]))
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece, as 32-bit numbers.  A piece that is a token itself gets that token's id."""
+        whole = [self.ranks.get(p) for p in pieces]
+        out = [b"" if i is None else i.to_bytes(4, sys.byteorder) for i in whole]
+        rest = sorted((k for k, i in enumerate(whole) if i is None), key=lambda k: len(pieces[k]))
         begin = 0
         while begin < len(rest):
             length = len(pieces[rest[begin]])
@@ -170,15 +188,30 @@ class ByteBpe:
             begin = end
         return out
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Ids of every text; a null text has none."""
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """Lists of ids, one for each text; a null text has none."""
         cut = [self.split(t) if t else [] for t in texts]
-        distinct = list(dict.fromkeys(p for pieces in cut for p in pieces))
-        ids = dict(zip(distinct, self.encode_pieces([p.encode() for p in distinct])))
-        return [[i for p in pieces for i in ids[p]] for pieces in cut]
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        fresh = list({p for pieces in cut for p in pieces if p not in self.known})
+        ids = dict(zip(fresh, self.encode_pieces([p.encode() for p in fresh])))
+        if len(self.known) + len(ids) > MAX_KNOWN:
+            ids |= {p: self.known[p] for pieces in cut for p in pieces if p in self.known}
+            self.known = {}
+        self.known |= ids
+        rows = [b"".join([self.known[p] for p in pieces]) for pieces in cut]
+        if len(self.known) > MAX_KNOWN:
+            self.known = {}
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of every list of ids; a null list has none."""
+        ids = ids.fill_null([]) if ids.null_count else ids
+        flat, counts = ids.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(ids).to_numpy()
+        lengths = self.lengths[flat]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        data = self.text[np.repeat(self.begins[flat] - ends[:-1], lengths) + np.arange(ends[-1])]
+        edges = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=2)
@@ -201,10 +234,7 @@ def encode_column(spark: SparkSession, text: str | Column, ranks_path: str) -> C
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         bpe = load_ranks(SparkFiles.get(name))
-        parts = []
-        for begin, end in slices(texts):
-            ids = bpe.encode(texts.slice(begin, end - begin).to_pylist())
-            parts.append(pa.array(ids, pa.list_(pa.int32())))
+        parts = [bpe.encode(texts.slice(begin, end - begin).to_pylist()) for begin, end in slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
@@ -216,8 +246,7 @@ def decode_column(spark: SparkSession, ids: str | Column, ranks_path: str) -> Co
 
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = load_ranks(SparkFiles.get(name))
-        return pa.array([bpe.decode(row.as_py() or []) for row in ids], pa.binary())
+        return load_ranks(SparkFiles.get(name)).decode(ids)
 
     return decode(ids)
 

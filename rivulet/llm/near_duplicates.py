@@ -202,10 +202,15 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = P
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents with all their columns, of each group only the one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Repeated rows count as copies.  Rows without a doc_id stay.
     """
-    extra = group_near_duplicates(docs, size, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    extra = group_near_duplicates(docs, size, percent).where("component_id != doc_id").select("doc_id", F.col("version").alias("_version")).distinct()
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (
+        docs.withColumns({"_version": F.xxhash64("text"), "_alone": alone})
+        .join(extra, ["doc_id", "_version"], "left_anti")
+        .dropDuplicates(["doc_id", "_version", "_alone"]).select(docs.columns)
+    )
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,11 +97,9 @@ def infer_payload_schema_counted(messages: DataFrame, *, value: str = "value") -
     ``schema_of_variant_agg`` merges per-row schemas with partial aggregation, so
     inference costs one pass and a schema-sized result, never the data itself.
     """
-    from rivulet.session import spread_small_input
-
     text = payload_text(value)
     obj = F.coalesce(is_json_object(text), F.lit(False))
-    row = spread_small_input(messages.select(value)).agg(
+    row = messages.select(value).agg(
         F.schema_of_variant_agg(F.when(obj, F.try_parse_json(text))).alias("s"),
         F.count_if(~obj).alias("skipped"),
     ).first()

@@ -24,6 +24,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,13 +47,14 @@ from rivulet.functions.messages import (
 from rivulet.functions.records import SchemaRegistry, parse_avsc
 from rivulet.operators import joins as J
 from rivulet.operators import transforms as X
-from rivulet.session import checkpoint_root
+from rivulet.session import await_queries, checkpoint_root
 from rivulet.sinks.files import write_files
 from rivulet.sinks.search import write_index
 from rivulet.sinks.topics import start_topic_stream, write_topic
 from rivulet.sources import files as S
 from rivulet.sources.search import read_search_index
 from rivulet.sources.topics import read_topic, read_topic_stream
+from rivulet.streaming.changelog import total, write_count
 
 log = logging.getLogger(__name__)
 
@@ -104,22 +106,22 @@ class JobResult:
     streams: list = field(default_factory=list)
     observations: dict[str, Observation] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
+    counters: dict[str, tuple[SparkSession, str]] = field(default_factory=dict)
 
     def await_streams(self) -> None:
-        """Wait for every streaming output; a failed query raises here.
+        """Wait for every streaming output; the first that fails raises here, even while others run."""
+        try:
+            await_queries(self.streams)
+        except StreamingQueryException as e:
+            raise JobError(f"a streaming output failed: {e}") from e
+        self.metrics |= self.skipped()
+
+    def skipped(self) -> dict[str, int]:
+        """Payloads that streaming index outputs have skipped so far, over all runs with the same checkpoint.
 
-        Counts observed per micro-batch (such as skipped payloads) are summed
-        into ``metrics`` under ``<output>.<flow>.<name>``.
+        May be called while the outputs run.
         """
-        for q in self.streams:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise JobError(f"streaming output {q.name} failed: {q.exception()}")
-            for progress in q.recentProgress:
-                for obs, values in (progress.observedMetrics or {}).items():
-                    for k, v in values.asDict().items():
-                        key = f"{obs}.{k}"
-                        self.metrics[key] = self.metrics.get(key, 0) + (v or 0)
+        return {name: total(spark, folder) for name, (spark, folder) in self.counters.items()}
 
 
 # --- runner -------------------------------------------------------------------------
@@ -409,18 +411,21 @@ class Job:
             result.written.append({"output": name, "flow": flow, "index": index})
             return
         keep = out.get("keepOriginal", True)
-        obs_name = f"{name}.{flow}.skipped"
-        raw = payload_text(F.col(f"{ENVELOPE}.value")) if ENVELOPE in df.columns else None
-        if raw is not None:
-            # per micro-batch count, reported in the query's progress (observedMetrics)
-            df = df.observe(obs_name, F.count_if(~F.coalesce(is_json_object(raw), F.lit(False))).alias("skipped"))
-        docs = self._documents(df, keep)
-        export, conf = out.get("path"), self.conf
+        counts, wrapped = f"{ck}-skipped", ENVELOPE in df.columns
+        export, conf, key = out.get("path"), self.conf, out.get("key")
 
         def bulk(batch: DataFrame, batch_id: int) -> None:
-            write_index(batch, index, conf=conf, export_dir=export, json_documents=True)
-
-        q = (docs.writeStream.foreachBatch(bulk).option("checkpointLocation", ck).trigger(**self.trigger())
+            seen = Observation()
+            if wrapped:
+                raw = payload_text(F.col(f"{ENVELOPE}.value"))
+                batch = batch.observe(seen, F.count_if(~F.coalesce(is_json_object(raw), F.lit(False))).alias("skipped"))
+            write_index(self._documents(batch, keep), index, conf=conf, export_dir=export, id_column=key, json_documents=True)
+            if wrapped:
+                write_count(batch.sparkSession, counts, batch_id, seen.get["skipped"])
+
+        if wrapped:
+            result.counters[f"{name}.{flow}.skipped.skipped"] = (self.spark, counts)
+        q = (df.writeStream.foreachBatch(bulk).option("checkpointLocation", ck).trigger(**self.trigger())
              .queryName(f"{name}.{flow}").start())
         result.streams.append(q)
         result.written.append({"output": name, "flow": flow, "index": index})

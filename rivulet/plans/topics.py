@@ -19,7 +19,7 @@ from rivulet.functions.messages import (
     payload_text,
 )
 from rivulet.functions.records import SchemaRegistry, long_paths, variant_path
-from rivulet.session import run_dir, spread_small_input
+from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -174,8 +174,7 @@ def quarantine_bad_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFra
     the projection, rather than copied into a filter predicate as well.
     """
     return (
-        spread_small_input(messages.select(*MESSAGE_KEY, "value"))
-        .select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
+        messages.select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
         .dropDuplicates(MESSAGE_KEY)
         .where(F.col("reason").isNotNull())
     )
@@ -189,7 +188,7 @@ def quarantine_messages(messages: DataFrame, reg: SchemaRegistry, accepted_path:
     Accepted messages are written by the scan tasks themselves (no shuffle);
     only rejected ones are deduplicated.
     """
-    checked = spread_small_input(messages).withColumn("reason", reject_reason(reg)).persist()
+    checked = messages.withColumn("reason", reject_reason(reg)).persist()
     try:
         checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(accepted_path)
         (checked.where(F.col("reason").isNotNull()).dropDuplicates(MESSAGE_KEY)
@@ -218,7 +217,7 @@ def file_activity_by_folder(messages: DataFrame, schema: T.StructType, topic: st
     Payloads are decoded before deduplication (copies are identical), so the
     shuffle that removes redeliveries carries five small columns, not payloads.
     """
-    m = spread_small_input(messages.where(F.col("topic") == topic))
+    m = messages.where(F.col("topic") == topic)
     ev = decode_json_schema(m.where(is_json_object(payload_text("value"))), schema, keep_envelope=True)
     day = F.date_from_unix_date(F.floor(F.col("synced") / F.lit(86_400_000)).cast("int"))
     return (
@@ -272,7 +271,7 @@ def file_state_changes(messages: DataFrame, schema: T.StructType, topic: str = F
     with a null id or version (a version written as text is rejected by the
     declared type) carry no state.
     """
-    m = spread_small_input(messages.where(F.col("topic") == topic))
+    m = messages.where(F.col("topic") == topic)
     ev = F.from_json(payload_text("value"), schema)
     tomb = F.col("value").isNull()
     return m.select(
@@ -367,7 +366,7 @@ def merged_file_documents(
     messages: DataFrame, schema: T.StructType, *, drop: tuple[str, ...] = ("fulltext",), keep_original: bool = True
 ) -> DataFrame:
     """Decode document-sync events, drop columns, add ``doc_key``, and merge over the raw payload."""
-    ev = file_events(spread_small_input(messages), schema)
+    ev = file_events(messages, schema)
     for c in drop:
         ev = ev.drop(c)
     ev = ev.withColumn("doc_key", F.concat(F.col("id"), F.col("path")))

@@ -78,29 +78,22 @@ def apply_unset(spark: SparkSession, settings: dict[str, str]) -> None:
             spark.conf.set(k, v)
 
 
-SPREAD_MAX_BYTES = 1 << 30
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path in any file system that Spark reads.
 
-
-def estimated_bytes(df) -> int | None:
-    """Catalyst's size estimate of a DataFrame's plan, when available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
+    None means that nothing is there; a failure to find out is raised.
+    """
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(at):
         return None
+    return "folder" if files.getFileStatus(at).isDirectory() else "file"
 
 
-def spread_small_input(df, max_bytes: int = SPREAD_MAX_BYTES):
-    """Spread a small batch input over all cores before CPU-heavy per-row work.
-
-    A small table in one file may hold a single row group, which scans as one task
-    whatever the split size; JSON parsing or validation then runs on one core.  An
-    input whose estimated size is under ``max_bytes`` is spread round-robin first:
-    a shuffle of at most that size is cheap.  Larger inputs already scan in many
-    tasks and pass through unchanged, so no payload shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+def await_queries(queries) -> None:
+    """Block until all streaming queries stop; the first that fails raises, even while others run."""
+    running = list(queries)
+    while running:
+        for q in list(running):
+            if q.awaitTermination(1):
+                running.remove(q)

@@ -8,12 +8,13 @@ a stream picks up new files as they land.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from rivulet.session import path_kind
 
 CONNECTOR_PREFIXES = ("kafka.",)
 
@@ -48,9 +49,12 @@ def _file_stream(spark: SparkSession, path: str, max_files: int | None) -> DataF
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path.removeprefix("file:")):
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(f"no topic export at {path}")
+    if kind == "folder":
         return reader.parquet(path)
-    folder, name = os.path.split(path)
+    folder, name = posixpath.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 

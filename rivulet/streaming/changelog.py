@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import path_kind
+
 BATCH = "batch_id"
 
 
@@ -47,3 +49,15 @@ def latest_groups(spark: SparkSession, path: str, group: str) -> DataFrame:
     log = spark.read.parquet(path)
     last = log.groupBy(group).agg(F.max(BATCH).alias(BATCH))
     return log.join(last, [group, BATCH], "left_semi").drop(BATCH)
+
+
+def write_count(spark: SparkSession, path: str, batch_id: int, n: int) -> None:
+    """Record one number for a micro-batch (replacing a replayed one)."""
+    write_batch(spark.createDataFrame([(n,)], "n bigint").coalesce(1), batch_id, path)
+
+
+def total(spark: SparkSession, path: str) -> int:
+    """Sum of the numbers recorded by :func:`write_count`; 0 before the first."""
+    if not path_kind(spark, path):
+        return 0
+    return spark.read.schema("n bigint").parquet(path).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

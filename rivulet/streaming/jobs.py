@@ -19,7 +19,7 @@ from rivulet.functions.timeparse import view_instant
 from rivulet.operators.sessions import sessionize
 from rivulet.plans import topics as TP
 from rivulet.plans.job import run_job
-from rivulet.session import run_dir
+from rivulet.session import await_queries, path_kind, run_dir
 from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.topics import read_topic_stream
 from rivulet.streaming import changelog
@@ -31,29 +31,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def wait(*queries) -> None:
-    """Block until the queries stop; a failed query raises here, naming itself."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
-
-
-DEDUPE_HORIZON = "7 days"
-
-
-def dedupe_messages(stream: DataFrame, delay: str | None = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered messages (same topic, partition and offset).
-
-    With ``delay``, state keys expire once the broker-timestamp watermark passes
-    them, so state stays bounded: messages whose broker time is more than ``delay``
-    behind the newest one seen are treated as already handled.  Arrival order
-    follows broker time, so this only bites on replays of old data; ``delay=None``
-    keeps every key (exact, with state that grows with the topic).
-    """
-    keys = ["topic", "partition", "offset"]
-    if delay is None:
-        return stream.dropDuplicates(keys)
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(keys)
+    """Block until the queries stop; the first that fails raises here, even while others run."""
+    await_queries(queries)
 
 
 # --- relays -------------------------------------------------------------------------
@@ -124,22 +103,30 @@ def page_view_events(stream: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def hourly_views(events: DataFrame) -> DataFrame:
-    """Views per site and hourly event-time window; no view is dropped for lateness.
+    """Views per site, hourly event-time window and stretch of one partition's offsets.
 
-    There is no watermark on event time: state holds one row per (site, hour),
-    which grows with the calendar, not with traffic.
+    No view is dropped for lateness and no redelivered message counts twice, however
+    late it comes: each row of state keeps a bitmap of the offsets it has counted,
+    4 KB for a stretch of 32,768 offsets.  :func:`current_hourly_views` sums the stretches.
     """
+    offset = F.col("offset") + 1
     return (
         events.where(F.col("event_time").isNotNull() & F.col("site").isNotNull())
-        .groupBy("site", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "views")
+        .groupBy("site", F.window("event_time", "1 hour").alias("w"), "partition", F.bitmap_bucket_number(offset).alias("stretch"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("seen"))
+        .select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "partition", "stretch",
+                F.bitmap_count("seen").alias("views"))
     )
 
 
-def start_hourly_views(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str, trigger=None,
-                       dedupe_horizon: str | None = DEDUPE_HORIZON):
-    agg = hourly_views(dedupe_messages(page_view_events(stream, schema), dedupe_horizon))
+def current_hourly_views(spark: SparkSession, path: str) -> DataFrame:
+    """Views per site and hour, as of the latest batch of :func:`start_hourly_views`."""
+    counts = changelog.latest(spark, path, ["site", "window_start", "partition", "stretch"], ["window_end", "views"])
+    return counts.groupBy("site", "window_start", "window_end").agg(F.sum("views").alias("views"))
+
+
+def start_hourly_views(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str, trigger=None):
+    agg = hourly_views(page_view_events(stream, schema))
     return (
         agg.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("hourly-views").start()
@@ -151,8 +138,7 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "hourly-views")
     src = read_topic_stream(spark, PAGE_VIEWS_TOPIC, export_path=table_path(tables_dir, "topic_messages"))
     wait(start_hourly_views(src, reg.for_topic(PAGE_VIEWS_TOPIC), out + "/changelog", out + "/_checkpoint"))
-    return changelog.latest(spark, out + "/changelog", ["site", "window_start"], ["window_end", "views"]).select(
-        "site", "window_start", "window_end", "views")
+    return current_hourly_views(spark, out + "/changelog")
 
 
 def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, views_path: str, sessions_path: str,
@@ -175,10 +161,9 @@ def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, view
         views.sortWithinPartitions("bucket", "event_time").write.mode("append").partitionBy("bucket").parquet(views_path)
         new = views.groupBy("bucket", "visitor_id").agg(F.min("event_time").alias("nmin"),
                                                         F.max("event_time").alias("nmax"))
-        try:
+        stored = None
+        if path_kind(spark, sessions_path):
             stored = spark.read.parquet(sessions_path).where(F.col(changelog.BATCH) < batch_id)
-        except Exception:  # no sessions written yet
-            stored = None
         if stored is not None:
             stored = stored.join(new.select("bucket", "visitor_id"), ["bucket", "visitor_id"], "left_semi")
             last = stored.groupBy("visitor_id").agg(F.max(changelog.BATCH).alias(changelog.BATCH))
@@ -214,7 +199,7 @@ def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, view
 
 
 def start_session_windows(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str,
-                          gap_seconds: int = 1800, trigger=None, dedupe_horizon: str | None = DEDUPE_HORIZON,
+                          gap_seconds: int = 1800, trigger=None,
                           buckets: int = 16):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
@@ -228,7 +213,7 @@ def start_session_windows(stream: DataFrame, schema: T.StructType, output: str,
     spark = stream.sparkSession
     views_path, sessions_path = f"{output}/views", f"{output}/sessions"
     bucket = F.pmod(F.xxhash64("visitor_id"), F.lit(buckets)).cast("int")
-    events = dedupe_messages(page_view_events(stream, schema), dedupe_horizon).where(
+    events = page_view_events(stream, schema).where(
         F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
     ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"),
              )

@@ -1,5 +1,7 @@
 import json
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import clickstream as C
@@ -69,18 +71,17 @@ def test_file_latest_state_matches_sql(spark, tables):
     assert_same(SJ.run_stream_file_latest_state(spark, tables), tables, TP.FILE_LATEST_STATE_SQL)
 
 
-def _export_in_two_drops(spark, tables, folder):
-    """Two drops in arrival (broker time) order; stragglers hours late land in the second."""
-    m = spark.read.parquet(f"{tables}/topic_messages.parquet")
-    cut = F.lit("2026-03-23 00:00:00").cast("timestamp")
-    return m.where(F.col("timestamp") < cut), m.where(F.col("timestamp") >= cut)
+# what arrives first: everything before a day, or all of the topic but one partition, which comes weeks late
+DROPS = {"by time": "timestamp < timestamp '2026-03-23'", "late partition": "partition != 1"}
 
 
-def test_restarted_streams_neither_lose_nor_double_state(spark, tables):
+@pytest.mark.parametrize("first_drop", DROPS.values(), ids=DROPS)
+def test_restarted_streams_neither_lose_nor_double_state(spark, tables, first_drop):
     reg = TP.registry(spark, tables)
     root = run_dir(spark, "restart")
     export = f"{root}/topic"
-    first, second = _export_in_two_drops(spark, tables, export)
+    messages = spark.read.parquet(f"{tables}/topic_messages.parquet")
+    first, second = messages.where(first_drop), messages.where(f"not ({first_drop})")
     first.write.parquet(export)
     hv_ck, fs_ck, sw_ck = f"{root}/hv_ck", f"{root}/fs_ck", f"{root}/sw_ck"
     pv, fs = reg.for_topic("page-views"), reg.for_topic("files-sync")
@@ -96,7 +97,7 @@ def test_restarted_streams_neither_lose_nor_double_state(spark, tables):
     run_all()
     second.write.mode("append").parquet(export)
     run_all()
-    hv = changelog.latest(spark, f"{root}/hv", ["site", "window_start"], ["window_end", "views"])
+    hv = SJ.current_hourly_views(spark, f"{root}/hv")
     assert_same(hv.select("site", "window_start", "window_end", "views"), tables, HOURLY_VIEWS_SQL)
     assert_same(SJ.current_files(spark, f"{root}/fs"), tables, TP.FILE_LATEST_STATE_SQL)
     assert_same(SJ.current_sessions(spark, f"{root}/sw"), tables, SESSIONS_SQL)
@@ -239,3 +240,37 @@ def test_late_views_merge_sessions_reported_by_earlier_batches(spark):
                   for r in sessionize(every, "visitor_id", "event_time", 1800).collect())
     assert got == want
     assert ("a", "2026-03-01 10:00:00", 4) in got and ("a", "2026-03-01 23:59:00", 2) in got
+
+
+def test_failure_of_one_stream_is_raised_while_another_runs(spark, tables):
+    root = run_dir(spark, "failing")
+    source = read_topic_stream(spark, "page-views", export_path=f"{tables}/topic_messages.parquet")
+
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure")
+
+    def start(write, name):
+        return (source.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/{name}")
+                .trigger(processingTime="1 second").start())
+
+    steady, failing = start(lambda batch, batch_id: None, "steady"), start(fail, "failing")
+    began = time.monotonic()
+    try:
+        with pytest.raises(Exception, match="made-up failure"):
+            SJ.wait(steady, failing)
+        assert steady.isActive and time.monotonic() - began < 60
+    finally:
+        steady.stop()
+
+
+def test_topic_folder_and_file_stream_alike_and_a_missing_one_raises(spark, tables):
+    root = run_dir(spark, "exports")
+    messages = spark.read.parquet(f"{tables}/topic_messages.parquet")
+    messages.write.parquet(f"{root}/folder")
+    want = messages.where("topic = 'probe'").count()
+    for k, path in enumerate([f"file://{root}/folder".replace("file://file:", "file:"), f"{tables}/topic_messages.parquet"]):
+        SJ.wait(read_topic_stream(spark, "probe", export_path=path).writeStream.format("parquet").option("path", f"{root}/out{k}")
+                .option("checkpointLocation", f"{root}/ck{k}").trigger(availableNow=True).start())
+        assert spark.read.parquet(f"{root}/out{k}").count() == want
+    with pytest.raises(FileNotFoundError):
+        read_topic_stream(spark, "probe", export_path=f"{root}/none.parquet")

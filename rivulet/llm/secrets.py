@@ -33,6 +33,8 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}"
 #: Least log-likelihood ratio in all, and per pair of characters.
 MIN_RATIO = 15.0
 MIN_MEAN_RATIO = 0.5
+#: Fewer different characters make a ruler or padding, which is as rare among words as a secret is.
+MIN_DISTINCT = 8
 #: Documents whose strings train the models: those with the smallest hashes of their ids.
 FIT_DOCS = 1000
 ORDINARY = r"[A-Za-z_-]{8,}"
@@ -133,7 +135,8 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     def looks_random(s: Column) -> Column:
         length = s.end - s.start
         least = F.greatest(F.lit(MIN_RATIO), MIN_MEAN_RATIO * (length - 1))
-        return ratio(F.substring("text", s.start + 1, length), ratios) >= least
+        value = F.substring("text", s.start + 1, length)
+        return (F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT) & (ratio(value, ratios) >= least)
 
     new = F.filter("candidates", lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)) & looks_random(s))
     added = _ranked(new, len(KINDS), "random")

@@ -104,5 +104,6 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert found[1] == []  # the first match is too short and hides the second
     assert found[2] == [("assign", 'Password:"hunter22')]
     assert [k for k, _ in found[3]] == ["access", "hex"]
-    assert all(found[i] == [] for i in range(4, len(texts)))
+    # a long run of one hex digit has the shape of a known kind; the models add nothing
+    assert {i: x for i, x in found.items() if i > 3 and x} == {texts.index("a" * 70_000): [("hex", "a" * 70_000)]}
     assert set(secrets.fit_ratios(secrets.labelled_strings(docs.limit(0)))) == {0.0}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.timeparse import ISO_DATETIME, has_offset, view_day, view_instant
 from rivulet.sources.tables import read_table
@@ -410,6 +411,57 @@ FROM page_views WHERE session.referrer.domain = page.site AND session.referrer.p
 """
 
 
+def _leaves(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Paths of all fields that aren't records themselves."""
+    out = []
+    for f in schema.fields:
+        path = f"{prefix}`{f.name}`"
+        out += _leaves(f.dataType, path + ".") if isinstance(f.dataType, T.StructType) else [path]
+    return out
+
+
+def referrer_funnel(page_views: DataFrame) -> DataFrame:
+    """Where visitors from each referring domain go next within their session.
+
+    Every view but a session's last counts once, by its referring domain and page type
+    and by the type of the view after it.  A resent row, equal in every field, is no
+    view of its own.
+    """
+    everything = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(_leaves(page_views.schema))])
+    views = page_views.select(
+        F.col("session.session_id").alias("session_id"),
+        view_instant(F.col("page.date")).alias("at"),
+        F.col("session.referrer.domain").alias("referrer_domain"),
+        F.col("page.type_of_page").alias("page_type"),
+        # a digest, so that the shuffle doesn't carry whole rows
+        F.sha1(F.to_json(everything, {"ignoreNullFields": "false"})).alias("row"),
+    ).where(F.col("session_id").isNotNull() & F.col("at").isNotNull()).distinct()
+    order = Window.partitionBy("session_id").orderBy("at", F.col("page_type").asc_nulls_first(), F.col("referrer_domain").asc_nulls_first())
+    return (
+        views.withColumn("next", F.lead(F.struct("page_type")).over(order)).where(F.col("next").isNotNull())
+        .groupBy("referrer_domain", "page_type", F.col("next.page_type").alias("next_page_type"))
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+
+
+def run_referrer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrer_funnel(_page_views(spark, tables_dir))
+
+
+REFERRER_FUNNEL_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT page.Documentation, page.ECM, page.date AS date, page.language, page.product, page.product_category, page.site,
+         page.title, page.type_of_page AS page_type, page.url, session.location.ip, session.platform.browser,
+         session.platform.browser_version, session.platform.operating_system, session.referrer.domain AS referrer_domain,
+         session.referrer.page AS from_page, session.session_end, session.session_id AS sid, session.session_start, visit.email, visit.visitor_id
+  FROM page_views),
+v AS (SELECT *, {duck_view_instant("date")} AS t FROM d),
+n AS (SELECT *, lead(page_type) OVER w AS next_page_type, lead(1) OVER w AS has_next FROM v WHERE t IS NOT NULL AND sid IS NOT NULL
+      WINDOW w AS (PARTITION BY sid ORDER BY t, page_type NULLS FIRST, referrer_domain NULLS FIRST))
+SELECT referrer_domain, page_type, next_page_type, count(*) AS views FROM n WHERE has_next IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def date_parse_quality(page_views: DataFrame) -> DataFrame:
     """Per site: rows with an offset, without one, unusable, and null view-time text."""
     d = F.col("page.date")

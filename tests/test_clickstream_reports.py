@@ -13,6 +13,7 @@ EXACT = [
     (C.run_product_language_views, C.PRODUCT_LANGUAGE_VIEWS_SQL),
     (C.run_daily_site_rollup, C.DAILY_SITE_ROLLUP_SQL),
     (C.run_page_transition_counts, C.PAGE_TRANSITION_COUNTS_SQL),
+    (C.run_referrer_funnel, C.REFERRER_FUNNEL_SQL),
     (C.run_date_parse_quality, C.DATE_PARSE_QUALITY_SQL),
     (C.run_new_vs_returning_visitors, C.NEW_VS_RETURNING_VISITORS_SQL),
     (C.run_guide_catalog_views, C.GUIDE_CATALOG_VIEWS_SQL),
@@ -84,3 +85,9 @@ def test_approximate_daily_visitors_other_scales(spark, data_root, scale):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
+
+def test_times_without_seconds_are_usable(spark):
+    from rivulet.functions.timeparse import view_instant
+    texts = ["2026-03-10T12:28+01:00", "2026-03-10 12:28", "2026-03-10T12:28:30Z", "2026-03-10T12", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(view_instant("t").cast("string").alias("at"))
+    assert [r.at for r in df.collect()] == ["2026-03-10 11:28:00", "2026-03-10 12:28:00", "2026-03-10 12:28:30", None, None]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import sys
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from rivulet.llm.words import slices
 from rivulet.sources.tables import table_path
@@ -34,7 +35,7 @@ SHORT = 64
 #: Bytes of short pieces merged at once.
 BLOCK_BYTES = 1 << 20
 #: Distinct pieces that a task remembers, with their ids, before it starts afresh.
-MAX_KNOWN = 1 << 19
+MAX_KNOWN = 1 << 18
 
 _NONE = np.int64(1) << np.int64(62)  # the rank of a pair that doesn't merge
 
@@ -227,19 +228,6 @@ def _shipped(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode_column(spark: SparkSession, text: str | Column, ranks_path: str) -> Column:
-    """Token ids of a text column, without special tokens.  Null and empty texts have no ids."""
-    name = _shipped(spark, ranks_path)
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe = load_ranks(SparkFiles.get(name))
-        parts = [bpe.encode(texts.slice(begin, end - begin).to_pylist()) for begin, end in slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return encode(text)
-
-
 def decode_column(spark: SparkSession, ids: str | Column, ranks_path: str) -> Column:
     """The bytes that a column of token ids stands for.  Ids may end within a character, so this isn't a string."""
     name = _shipped(spark, ranks_path)
@@ -251,17 +239,34 @@ def decode_column(spark: SparkSession, ids: str | Column, ranks_path: str) -> Co
     return decode(ids)
 
 
-def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids`` and ``n_tokens`` to the documents, in place of columns of these names."""
-    out = docs.withColumn("ids", encode_column(docs.sparkSession, "text", ranks_path))
-    return out.withColumn("n_tokens", F.size("ids").cast("bigint"))
+def tokenize(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
+    """Add ``ids`` and ``n_tokens`` to the documents, in place of columns of these names.
+
+    Null and empty texts have no ids.  With ``decode``, the column ``decoded`` takes the
+    place of the text and holds the bytes that its ids stand for.
+    """
+    name = _shipped(docs.sparkSession, ranks_path)
+    kept = [f for f in docs.schema.fields if f.name not in ("ids", "n_tokens", *(["text", "decoded"] if decode else []))]
+    new = [StructField("ids", ArrayType(IntegerType())), StructField("n_tokens", LongType()), *([StructField("decoded", BinaryType())] if decode else [])]
+    names = [f.name for f in [*kept, *new]]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load_ranks(SparkFiles.get(name))
+        for batch in batches:
+            # results leave in small batches, so a task never holds all ids of a large one
+            for begin, end in slices(batch.column(len(kept))):
+                part = batch.slice(begin, end - begin)
+                ids = bpe.encode(part.column(len(kept)).to_pylist())
+                out = [*part.columns[:-1], ids, pc.list_value_length(ids).cast(pa.int64())]
+                yield pa.RecordBatch.from_arrays([*out, bpe.decode(ids)] if decode else out, names=names)
+
+    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col("text").alias("_text"))
+    return rows.mapInArrow(encode, StructType([*kept, *new]))
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to, with the number of tokens."""
-    tokens = tokenize(docs.select("doc_id", "text"), ranks_path)
-    decoded = tokens.withColumn("decoded", decode_column(docs.sparkSession, "ids", ranks_path))
-    return decoded.select(
+    return tokenize(docs.select("doc_id", "text"), ranks_path, decode=True).select(
         "doc_id", "n_tokens",
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -32,6 +32,9 @@ def test_round_trip_gives_back_every_text(spark):
         assert got[i].decoded_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
         assert (got[i].n_tokens == 0) == (not t)
     assert byte_bpe.round_trip(docs.limit(0), byte_bpe.default_ranks()).count() == 0
+    tokens = byte_bpe.tokenize(docs, byte_bpe.default_ranks())
+    decoded = tokens.select("text", byte_bpe.decode_column(spark, "ids", byte_bpe.default_ranks()).alias("bytes")).collect()
+    assert all(bytes(r.bytes) == (r.text or "").encode() for r in decoded)
 
 
 def test_shared_lines_stay_in_the_last_document_only(spark):

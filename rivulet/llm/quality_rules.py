@@ -11,6 +11,7 @@ estimate ignores up to half of a group being junk, which a plain mean would not.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -126,15 +127,13 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-@F.arrow_udf(DoubleType())
-def _distance(x: pa.Array, mean: pa.Array, inverse: pa.Array) -> pa.Array:
+def _distance(x: str, fit: str) -> Column:
     """Squared Mahalanobis distance of each ``x``; null where there is no estimate."""
     size = len(FLOORS)
-    known = np.asarray(mean.is_valid())
-    out = np.zeros(len(x))
-    off = (x.flatten().to_numpy().reshape(-1, size)[known] - mean.flatten().to_numpy().reshape(-1, size))
-    out[known] = np.einsum("ni,nij,nj->n", off, inverse.flatten().to_numpy().reshape(-1, size, size), off)
-    return pa.array(out, mask=~known)
+    off = [F.col(x)[i] - F.col(f"{fit}.mean")[i] for i in range(size)]
+    inverse = F.col(f"{fit}.inverse")
+    terms = [off[i] * off[j] * inverse[i * size + j] * (1 if i == j else 2) for i in range(size) for j in range(i, size)]
+    return reduce(Column.__add__, terms)
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -172,7 +171,7 @@ def fit_peers(statistics: DataFrame) -> DataFrame:
         last = staged(fits.select("peer", "n", F.struct("mean", _inverse("covariance").alias("inverse")).alias("fit")), f"peers-{step}")
         if step == STEPS:
             return last.select("peer", "fit")
-        near = F.floor(F.lit(FINENESS) * F.log(_distance("x", "fit.mean", "fit.inverse") + F.lit(1e-3)))
+        near = F.floor(F.lit(FINENESS) * F.log(_distance("x", "fit") + F.lit(1e-3)))
         classes = points.join(last, "peer").groupBy("peer", "n", near.alias("near")).agg(
             F.count(F.lit(1)).alias("rows"), *[F.sum(p).alias(s) for p, s in zip(products, sums)])
         before = F.sum("rows").over(Window.partitionBy("peer").orderBy("near")) - F.col("rows")
@@ -190,12 +189,11 @@ def judge(statistics: DataFrame, fits: DataFrame) -> DataFrame:
         out = out.join(fits.select(F.col("peer").alias(f"peer{level}"), F.col("fit").alias(f"fit{level}")),
                        F.col("peers")[level] == F.col(f"peer{level}"), "left")
     out = out.withColumn("fit", F.coalesce("fit0", "fit1", "fit2"))
-    distance = _distance(F.array(*features()), "fit.mean", "fit.inverse")
     return (
-        out.withColumn("base_failed", base_failed())
-        .withColumn("distance", distance)
+        out.withColumns({"base_failed": base_failed(), "x": F.array(*features())})
+        .withColumn("distance", _distance("x", "fit"))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
-        .drop("peers", "fit", *[f"{c}{i}" for c in ("peer", "fit") for i in range(3)])
+        .drop("peers", "x", "fit", *[f"{c}{i}" for c in ("peer", "fit") for i in range(3)])
     )
 
 

@@ -60,7 +60,6 @@ class ByteBpe:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {ranks[t[:k]] * self.size + ranks[t[k:]]: i for t, i in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        self.pairs = pairs
         keys = np.fromiter(pairs, np.int64, len(pairs))
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.int64(1) << np.int64(62))
@@ -128,7 +127,7 @@ class ByteBpe:
         """Merge one long piece with a tree of its own."""
         n = len(piece)
         width = 1 << (n - 1).bit_length()
-        size, pairs, none = self.size, self.pairs, int(_NONE)
+        none = int(_NONE)
         ids = self.bytes[np.frombuffer(piece, np.uint8)]
         tree = np.full(2 * width, _NONE, np.int64)
         ranks = self._ranks_of(ids[:-1], ids[1:])
@@ -152,7 +151,7 @@ class ByteBpe:
                 tree[node] = low
 
         def weigh(at: int, right: int) -> None:
-            rank = pairs.get(ids[at] * size + ids[right]) if right < n else None
+            rank = self.ranks.get(piece[at : after[right]]) if right < n else None
             put(at, none if rank is None else rank * width + at)
 
         while tree[1] < none:

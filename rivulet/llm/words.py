@@ -40,7 +40,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of at most ``SLICE_BYTES`` in all, or of one longer text."""
+    """Ranges of consecutive texts of at most ``SLICE_BYTES`` in all, or of one longer text.
+
+    Arrow keeps what earlier batches have freed; it goes back to the system here, as
+    Spark reuses a Python process for many tasks.
+    """
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0
     while begin < len(ends):

@@ -178,3 +178,11 @@ def test_field_census_handles_odd_keys(spark):
     lines = spark.createDataFrame(rows, "file_name string, value string")
     got = {r.path: r.lines for r in L.inferred_field_census(lines).collect()}
     assert got == {"a.b": 1, "it's.y": 1, "n.m": 1}
+
+
+def test_field_census_follows_each_lines_own_structure(spark):
+    lines = spark.createDataFrame(
+        [("f1", '{"a": {"x": 1, "y": null}}'), ("f2", '{"a": {"x": 2}}'), ("f3", '{"a": 3, "e": {}}'), ("f4", '{"o\'\\"k": [1]}'),
+         ("f5", '{"d": {"d": {"d": {"d": 1}}}}')], "file_name string, value string")
+    got = {r.path: (r.lines, r.first_file, r.last_file) for r in L.inferred_field_census(lines).collect()}
+    assert got == {"a.x": (2, "f1", "f2"), "a": (1, "f3", "f3"), "o'\"k": (1, "f4", "f4"), "d.d.d.d": (1, "f5", "f5")}

@@ -50,6 +50,30 @@ def attach_envelope(messages: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in MESSAGE_COLUMNS if c in messages.columns]).alias(ENVELOPE)
 
 
+def _open_text(t: T.DataType) -> T.DataType:
+    """The type with every text replaced by a variant, which still knows what the JSON value was."""
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _open_text(f.dataType)) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_open_text(t.elementType))
+    if isinstance(t, T.MapType):
+        return T.MapType(t.keyType, _open_text(t.valueType))
+    return T.VariantType() if isinstance(t, T.StringType) else t
+
+
+def _only_text(c: Column, t: T.DataType) -> Column:
+    """Undo :func:`_open_text`: JSON strings become text, any other value in their place is null."""
+    if _open_text(t) == t:
+        return c
+    if isinstance(t, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_only_text(c[f.name], f.dataType).alias(f.name) for f in t.fields]))
+    if isinstance(t, T.ArrayType):
+        return F.transform(c, lambda x: _only_text(x, t.elementType))
+    if isinstance(t, T.MapType):
+        return F.transform_values(c, lambda _, x: _only_text(x, t.valueType))
+    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+
+
 def decode_json_schema(
     messages: DataFrame, schema: T.StructType, *, value: str = "value", keep_envelope: bool = True
 ) -> DataFrame:
@@ -59,12 +83,11 @@ def decode_json_schema(
     fields of the same message survive).  A payload that is not a JSON object
     gives a row whose payload columns are all null.
     """
-    parsed = F.from_json(payload_text(value), schema).alias("_payload")
-    cols = [parsed]
+    cols = [F.from_json(payload_text(value), _open_text(schema)).alias("_payload")]
     if keep_envelope:
         cols.append(attach_envelope(messages))
     out = messages.select(*cols)
-    expanded = [F.col("_payload")[f.name].alias(f.name) for f in schema.fields]
+    expanded = [_only_text(F.col("_payload")[f.name], f.dataType).alias(f.name) for f in schema.fields]
     return out.select(*expanded, *([F.col(ENVELOPE)] if keep_envelope else []))
 
 

@@ -288,3 +288,12 @@ def test_missing_connector_fails_naming_the_input(spark):
         spec = load_job(fh.read())
     with pytest.raises(JobError, match="input probe"):
         run_job(spark, spec)
+
+
+def test_declared_text_takes_json_strings_only(spark):
+    schema = T.StructType.fromDDL("id string, n bigint, m struct<t: string, u: array<string>>")
+    rows = [(b'{"id": 7, "n": 1, "m": {"t": true, "u": ["a", 2]}}',), (b'{"id": "7", "m": {"t": "x"}}',), (b"[1]",)]
+    got = M.decode_json_schema(spark.createDataFrame(rows, "value binary"), schema, keep_envelope=False).collect()
+    assert [r.asDict(recursive=True) for r in got] == [
+        {"id": None, "n": 1, "m": {"t": None, "u": ["a", None]}}, {"id": "7", "n": None, "m": {"t": "x", "u": None}},
+        {"id": None, "n": None, "m": None}]

@@ -23,7 +23,7 @@ from rivulet.sources.tables import table_path
 MASKS = ["11111111", "1110110111", "11011000111001", "1010011011001011"]
 #: A leak agrees in at least this many words ...
 MIN_WORDS = 12
-#: ... which are at least this share of the stretch from the first to the last of them.
+#: ... which are at least this share of the stretch from the first to the last of them.  Words outside it don't count.
 MIN_SHARE = 0.6
 #: log2 of the size in bits of the filter sent to every task, whatever the benchmark's size.
 FILTER_BITS = 24
@@ -90,6 +90,33 @@ def benchmark_filter(index: DataFrame) -> np.ndarray:
     return out
 
 
+def longest_stretch(agreed: np.ndarray) -> np.ndarray:
+    """The most of the ascending positions ``agreed`` in a row that are ``MIN_SHARE`` of the stretch they span."""
+    rank = np.arange(len(agreed))
+    # positions i to j are enough if surplus[i] <= surplus[j] + 1 - MIN_SHARE, so the first such i is best for j
+    surplus = rank - MIN_SHARE * (agreed - agreed[:1])
+    first = np.searchsorted(-np.minimum.accumulate(surplus), -(surplus + 1 - MIN_SHARE) - 1e-6)
+    last = int(np.argmax(rank - first)) if len(rank) else -1
+    return agreed[first[last] : last + 1] if len(rank) else agreed
+
+
+def _best_stretches(aligned: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, n_words, first_word, last_word)`` of the alignments that are leaks, from their positions ``agreed``."""
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            agreed = batch.column(2)
+            ends, positions = agreed.offsets.to_numpy(), agreed.values.to_numpy()
+            best = [longest_stretch(positions[b:e]) for b, e in zip(ends[:-1], ends[1:])]
+            kept = [i for i, x in enumerate(best) if len(x) >= MIN_WORDS]
+            found = np.array([(len(best[i]), best[i][0], best[i][-1]) for i in kept], np.int64).reshape(-1, 3)
+            keys = batch.select([0, 1]).take(pa.array(kept, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, found.T.copy())],
+                                             names=["doc_id", "item_id", "n_words", "first_word", "last_word"])
+
+    kinds = ", ".join(f"{k} {aligned.schema[k].dataType.simpleString()}" for k in ("doc_id", "item_id"))
+    return aligned.mapInArrow(judged, f"{kinds}, n_words bigint, first_word bigint, last_word bigint")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_words, first_word, last_word)``: the longest agreement of each document and item that share a passage.
 
@@ -107,14 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     offsets = F.array(*[F.array(*map(F.lit, _mask_offsets(m))) for m in MASKS])
     proven = F.array_sort(F.array_distinct(F.flatten(
-        F.transform("hits", lambda h: F.transform(offsets[h.mask], lambda o: h.item_at + o)))))
+        F.transform("hits", lambda h: F.transform(offsets[h.mask], lambda o: F.col("shift") + h.item_at + o)))))
     return (
-        aligned.withColumn("agreed", proven)
-        .select("doc_id", "item_id", F.size("agreed").cast("bigint").alias("n_words"),
-                (F.col("shift") + F.element_at("agreed", 1)).alias("first_word"),
-                (F.col("shift") + F.element_at("agreed", -1)).alias("last_word"))
-        .where((F.col("n_words") >= MIN_WORDS)
-               & (F.col("n_words") >= MIN_SHARE * (F.col("last_word") - F.col("first_word") + 1)))
+        _best_stretches(aligned.select("doc_id", "item_id", proven.alias("agreed")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_words", "first_word", "last_word")).alias("best"))
         .select("doc_id", "item_id", "best.*")

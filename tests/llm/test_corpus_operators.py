@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rivulet.llm import chats, decontaminate, near_duplicates, shards, warc
 from rivulet.llm.components import connected_components
 from rivulet.session import run_dir
-from tests.llm.rows import ODD_TEXTS, documents, prose
+from tests.llm.rows import ODD_TEXTS, documents, prose, words
 
 
 def _components_by_comparing_all(texts, size, percent):
@@ -75,6 +76,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_more_copied_text_hides_no_leak(spark):
+    item = words(59, 900)
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id bigint, text string")
+    texts = [item[:17], item[:17] + words(25, 901) + item[-17:]]
+    leaks = {r.doc_id: r for r in decontaminate.find_leaks(documents(spark, map(" ".join, texts)), benchmark).collect()}
+    assert set(leaks) == {0, 1}
+    assert leaks[1].n_words == 17
+
+
+def test_longest_stretch_equals_that_of_all_stretches():
+    r = random.Random(3)
+    for _ in range(300):
+        agreed = sorted(r.sample(range(40), r.randint(0, 25)))
+        sizes = [j - i + 1 for i in range(len(agreed)) for j in range(i, len(agreed)) if 5 * (j - i + 1) >= 3 * (agreed[j] - agreed[i] + 1)]
+        best = decontaminate.longest_stretch(np.array(agreed, np.int64))
+        assert len(best) == max(sizes, default=0)
+        assert not len(best) or 5 * len(best) >= 3 * (best[-1] - best[0] + 1)
+
+
 def test_archives_give_back_all_pages(spark):
     html = [prose(50, i % 7) if i % 5 else None for i in range(60)] + ["x" * 300_000, ""]
     pages = spark.createDataFrame([(100 - i, None if i == 3 else f"http://a.example/ {i}", h) for i, h in enumerate(html)] + [(None, "u", "v")],

@@ -2,8 +2,8 @@
 
 Words are hashed under spaced seeds: fixed masks that read some positions of a
 short window and skip the others, so a replaced word at a skipped position leaves
-the hash as it was.  Equal hashes of a benchmark item and a document line both up
-word for word; all hits on one such alignment together prove which words agree.
+the hash as it was.  Equal hashes of a benchmark item and a document line both up,
+and on each such alignment all words of the two are compared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.staging import staged
 from rivulet.llm.words import Words, mix, slices
 from rivulet.sources.tables import table_path
 
@@ -36,43 +37,49 @@ def _mask_offsets(mask: str) -> list[int]:
     return [i for i, c in enumerate(mask) if c == "1"]
 
 
-def _seeds(texts: pa.Array) -> Iterator[tuple[Words, int, np.ndarray, np.ndarray]]:
-    """For each mask: the words, the mask's number, and where which hash occurs."""
-    words = Words(pc.utf8_lower(texts.cast(pa.large_string())), blanks=_BREAKS)
-    for k, mask in enumerate(MASKS):
-        at, hashes = words.windows(_mask_offsets(mask))
-        yield words, k, at, mix(hashes + np.uint64(k))
-
-
 def _filter_slots(hashes: np.ndarray) -> list[np.ndarray]:
     """Two independent bits of the filter for each hash."""
     return [(hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1) for shift in (0, 64 - FILTER_BITS)]
 
 
-def seed_hashes(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``(key, mask, at, hash)``: every window of every text, or those that may be in the filter ``wanted``."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(wanted) if wanted is not None else None
+def _seeds(words: Words, wanted: np.ndarray | None) -> pa.ListArray:
+    """Each text's windows ``(mask, at, hash)``, or those of them that may be in the filter ``wanted``."""
+    parts = []
+    for k, mask in enumerate(MASKS):
+        at, hashes = words.windows(_mask_offsets(mask))
+        hashes = mix(hashes + np.uint64(k))
+        if wanted is not None:
+            first, second = _filter_slots(hashes)
+            may = np.flatnonzero(wanted[first])
+            may = may[wanted[second[may]]]
+            at, hashes = at[may], hashes[may]
+        parts.append((np.full(len(at), k, np.int32), at, hashes))
+    masks, at, hashes = map(np.concatenate, zip(*parts))
+    order = np.argsort(at, kind="stable")
+    masks, at, hashes = masks[order], at[order], hashes[order]
+    inside = (at - words.bounds[words.owner[at]]).astype(np.int32)
+    seeds = pa.StructArray.from_arrays([pa.array(masks), pa.array(inside), pa.array(hashes.view(np.int64))], names=["mask", "at", "hash"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, words.bounds), pa.int32()), seeds)
+
+
+def seeded(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """``(row, key, words, seeds)`` of the texts that have any seeds: a number of their own, all words' hashes, and the seeds."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
     kind = texts.schema[key].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in slices(batch.column(1)):
-                keys = batch.column(0).slice(begin, end - begin)
-                for words, k, at, hashes in _seeds(batch.column(1).slice(begin, end - begin)):
-                    if shared is not None:
-                        first, second = _filter_slots(hashes)
-                        may = np.flatnonzero(shared.value[first])
-                        may = may[shared.value[second[may]]]
-                        at, hashes = at[may], hashes[may]
-                    if len(at):
-                        owner = words.owner[at]
-                        yield pa.RecordBatch.from_arrays(
-                            [keys.take(pa.array(owner)), pa.array(np.full(len(at), k, np.int32)),
-                             pa.array(at - words.bounds[owner], pa.int64()), pa.array(hashes.view(np.int64))],
-                            names=[key, "mask", "at", "hash"])
-
-    return texts.select(key, "text").mapInArrow(hashed, f"`{key}` {kind}, mask int, at bigint, hash bigint")
+                part = batch.slice(begin, end - begin)
+                words = Words(pc.utf8_lower(part.column(1).cast(pa.large_string())), blanks=_BREAKS)
+                seeds = _seeds(words, shared.value if shared is not None else None)
+                hashes = pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), pa.array(words.hashes.view(np.int64)))
+                out = pa.RecordBatch.from_arrays([part.column(0), hashes, seeds], names=[key, "words", "seeds"])
+                yield out.filter(pc.greater(pc.list_value_length(seeds), 0))
+
+    rows = texts.select(key, "text").mapInArrow(hashed, f"`{key}` {kind}, words array<bigint>, seeds array<struct<mask:int,at:int,hash:bigint>>")
+    # written once, so that a text keeps its number, which tells apart texts with equal or null keys
+    return staged(rows.select(F.monotonically_increasing_id().alias("row"), key, "words", "seeds"), "seeds")
 
 
 def benchmark_filter(index: DataFrame) -> np.ndarray:
@@ -101,12 +108,15 @@ def longest_stretch(agreed: np.ndarray) -> np.ndarray:
 
 
 def _best_stretches(aligned: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, n_words, first_word, last_word)`` of the alignments that are leaks, from their positions ``agreed``."""
+    """``(doc_id, item_id, n_words, first_word, last_word)`` of the alignments that are leaks.
+
+    ``equal`` tells which words agree, from the document's word ``first`` on.
+    """
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            agreed = batch.column(2)
-            ends, positions = agreed.offsets.to_numpy(), agreed.values.to_numpy()
-            best = [longest_stretch(positions[b:e]) for b, e in zip(ends[:-1], ends[1:])]
+            firsts, equal = batch.column(2).to_numpy(), batch.column(3)
+            ends, flags = equal.offsets.to_numpy(), equal.values.to_numpy(zero_copy_only=False)
+            best = [first + longest_stretch(np.flatnonzero(flags[b:e])) for first, b, e in zip(firsts, ends[:-1], ends[1:])]
             kept = [i for i, x in enumerate(best) if len(x) >= MIN_WORDS]
             found = np.array([(len(best[i]), best[i][0], best[i][-1]) for i in kept], np.int64).reshape(-1, 3)
             keys = batch.select([0, 1]).take(pa.array(kept, pa.int32()))
@@ -124,19 +134,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeated document counts once; items too short for ``MIN_WORDS`` can't be found;
     an empty table on either side gives no rows.  Only doc_id, item_id and text are read.
     """
-    index = seed_hashes(benchmark.select("item_id", "text"), "item_id").withColumnRenamed("at", "item_at")
-    hits = seed_hashes(docs.select("doc_id", "text"), "doc_id", benchmark_filter(index))
+    items = seeded(benchmark, "item_id").withColumnRenamed("row", "item")
+    index = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at")
+    found = seeded(docs, "doc_id", benchmark_filter(index)).withColumnRenamed("row", "doc")
     aligned = (
-        hits.join(index, ["hash", "mask"])
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        # an item has few words, so these sets are small however often its passage is copied
-        .agg(F.collect_set(F.struct("item_at", "mask")).alias("hits"))
+        found.select("doc", F.inline("seeds")).join(index, ["hash", "mask"])
+        .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+        .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
+        .join(found.select("doc", "doc_id", "words"), "doc")
     )
-    offsets = F.array(*[F.array(*map(F.lit, _mask_offsets(m))) for m in MASKS])
-    proven = F.array_sort(F.array_distinct(F.flatten(
-        F.transform("hits", lambda h: F.transform(offsets[h.mask], lambda o: F.col("shift") + h.item_at + o)))))
+    # the document may begin or end within the item
+    first = F.greatest("shift", F.lit(0))
+    size = F.size("item_words")
+    equal = F.zip_with(F.slice("words", first + 1, size), F.slice("item_words", first - F.col("shift") + 1, size), lambda a, b: a.eqNullSafe(b))
     return (
-        _best_stretches(aligned.select("doc_id", "item_id", proven.alias("agreed")))
+        _best_stretches(aligned.select("doc_id", "item_id", first.alias("first"), equal.alias("equal")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_words", "first_word", "last_word")).alias("best"))
         .select("doc_id", "item_id", "best.*")

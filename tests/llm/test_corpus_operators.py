@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import chats, decontaminate, near_duplicates, shards, warc
 from rivulet.llm.components import connected_components
@@ -76,6 +77,16 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_words_around_a_hit_count(spark):
+    item = words(15, 910)
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (None, prose(30, 911))], "item_id bigint, text string")
+    changed = [*item[:8], "replaced", *item[9:12], "replaced", *item[13:]]  # only the first eight words are a whole window
+    docs = documents(spark, [" ".join(changed), " ".join(words(5, 912) + changed[:13]), " ".join(item[2:]), prose(30, 911)])
+    docs = docs.unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("bigint")))
+    leaks = {(r.doc_id, r.item_id): tuple(r)[2:] for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert leaks == {(0, 0): (13, 0, 14), (2, 0): (13, 0, 12), (3, None): (30, 0, 29), (None, None): (30, 0, 29)}
+
+
 def test_more_copied_text_hides_no_leak(spark):
     item = words(59, 900)
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id bigint, text string")

@@ -30,6 +30,8 @@ ASSIGNED = ["password", "passwd", "secret", "token", "api_key", "apikey"]
 #: Strings that the models score.
 MIN_CANDIDATE = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_CANDIDATE},}}"
+#: Parts of such a string, which may be a path or an assignment, that are long enough themselves.
+PART = rf"[^/=]{{{MIN_CANDIDATE},}}"
 #: Least log-likelihood ratio in all, and per pair of characters.
 MIN_RATIO = 15.0
 MIN_MEAN_RATIO = 0.5
@@ -115,12 +117,36 @@ def ratio(text: Column, ratios: list[float]) -> Column:
         lambda s: s["sum"])
 
 
+def random_stretches(text: Column, ratios: list[float]) -> Column:
+    """Array of ``(start, end)`` of the stretches of an ASCII string that ordinary words don't pull below ``MIN_MEAN_RATIO``.
+
+    They begin and end at a slash, an equals sign or an end of the string.  Any part between two
+    of these that reaches the mean by itself lies in a stretch, if that is long enough to be scored.
+    """
+    parts = F.transform(F.split(text, "[/=]", -1), lambda p: F.struct(
+        F.length(p).alias("length"), (ratio(p, ratios) - MIN_MEAN_RATIO * F.greatest(F.length(p) - 1, F.lit(0))).alias("surplus")))
+    last = F.struct(F.lit(0).alias("length"), F.lit(float("-inf")).alias("surplus"))  # closes the stretch before it
+
+    def step(state: Column, part: Column) -> Column:
+        stop, total = state.at + part.length, state.total + part.surplus
+        done = F.when(state.end - state.start >= MIN_CANDIDATE, F.concat(state.out, F.array(F.struct(state.start.alias("start"), state.end.alias("end")))))
+        start = F.when(state.total > 0, state.start).otherwise(state.at)
+        return F.struct(
+            (stop + 1).alias("at"), F.when(total < 0, stop + 1).otherwise(start).alias("start"),
+            F.when(total < 0, stop + 1).when(part.surplus >= 0, stop).otherwise(state.end).alias("end"),
+            F.greatest(total, F.lit(0.0)).alias("total"), F.when(total < 0, F.coalesce(done, state.out)).otherwise(state.out).alias("out"))
+
+    zero = F.struct(*[F.lit(0).alias(n) for n in ("at", "start", "end")], F.lit(0.0).alias("total"), _none().alias("out"))
+    return F.aggregate(F.concat(parts, F.array(last)), zero, step, lambda state: state.out)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Per document ``doc_id`` and ``secrets``, an array of ``(start, rank, end, kind)`` in order.
 
     Positions count code points, the end is exclusive, and ``rank`` orders kinds.  Strings that only the
-    models find have the kind ``random``; those that overlap a known kind aren't repeated.  Null and
-    empty texts have no secrets; repeated rows are searched each.
+    models find have the kind ``random``; those that overlap a known kind aren't repeated.  A string that
+    isn't random as a whole, such as a path, is searched for random parts.  Null and empty texts have no
+    secrets; repeated rows are searched each.
     """
     # cheap tests first: most texts have neither a telling word nor a long run of key characters
     small = F.lower("text")
@@ -132,13 +158,28 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     known = marked.select("doc_id", "text", F.concat(*named).alias("known"), candidates.alias("candidates"))
 
 
+    def value(s: Column) -> Column:
+        return F.substring("text", s.start + 1, s.end - s.start)
+
     def looks_random(s: Column) -> Column:
-        length = s.end - s.start
-        least = F.greatest(F.lit(MIN_RATIO), MIN_MEAN_RATIO * (length - 1))
-        value = F.substring("text", s.start + 1, length)
-        return (F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT) & (ratio(value, ratios) >= least)
+        least = F.greatest(F.lit(MIN_RATIO), MIN_MEAN_RATIO * (s.end - s.start - 1))
+        return (F.size(F.array_distinct(F.split(value(s), ""))) >= MIN_DISTINCT) & (ratio(value(s), ratios) >= least)
+
+    def within(s: Column, found: Column) -> Column:
+        return F.transform(found, lambda x: F.struct((s.start + x.start).alias("start"), (s.start + x.end).alias("end")))
+
+    def itself_or(s: Column, smaller: Column) -> Column:
+        return F.when(looks_random(s), F.array(F.struct(s.start.alias("start"), s.end.alias("end")))).otherwise(smaller)
+
+    def random_parts(s: Column) -> Column:
+        return F.filter(within(s, spans(value(s), PART, 0, MIN_CANDIDATE)), looks_random)
+
+    def random_spans(s: Column) -> Column:
+        stretches = within(s, random_stretches(value(s), ratios))
+        return itself_or(s, F.flatten(F.transform(stretches, lambda t: itself_or(t, random_parts(t)))))
 
-    new = F.filter("candidates", lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)) & looks_random(s))
+    unknown = F.filter("candidates", lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)))
+    new = F.flatten(F.transform(unknown, random_spans))
     added = _ranked(new, len(KINDS), "random")
     return known.select("doc_id", F.array_sort(F.concat(F.coalesce("known", F.array()), F.coalesce(added, F.array()))).alias("secrets"))
 

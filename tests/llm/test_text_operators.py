@@ -110,3 +110,20 @@ def test_secrets_by_pattern_and_by_model(spark):
     # a long run of one hex digit has the shape of a known kind; the models add nothing
     assert {i: x for i, x in found.items() if i > 3 and x} == {texts.index("a" * 70_000): [("hex", "a" * 70_000)]}
     assert set(secrets.fit_ratios(secrets.labelled_strings(docs.limit(0)))) == {0.0}
+
+
+def test_path_words_hide_no_secret(spark):
+    # all credentials here are made up for the test
+    r = random.Random(6)
+    path = "com/organisation/repository/archive/"
+    keys = ["".join(r.choices(string.ascii_letters + string.digits, k=32)) for _ in range(60)]
+    split = keys[0][:18] + "/" + keys[1][:18]
+    texts = [f"é {k} {path * 3}{k} end" for k in keys] + [f"{path * 3}{split}/{path * 3}{keys[2]}", path * 9]
+    samples = [("".join(r.choices(string.ascii_letters + string.digits, k=40)), True) for _ in range(200)]
+    ordinary = ["organisation", "repository", "archive", "integrations", "services", "incoming", *words(100, 7)]
+    samples += [(y, False) for x in ordinary for y in (x, x.upper(), x.capitalize())] * 20
+    ratios = secrets.fit_ratios(spark.createDataFrame(samples, "text string, random boolean"))
+    found = {row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.secrets] for row in secrets.find_secrets(documents(spark, texts), ratios).collect()}
+    assert [found[i] for i in range(60)] == [[k, k] for k in keys]
+    assert found[60] == [split, keys[2]]
+    assert found[61] == []

@@ -22,7 +22,9 @@ from rivulet.sources.tables import table_path
 
 #: Positions read (1) and skipped (0).  Any one replaced word in twelve, and most pairs, leave a mask intact.
 MASKS = ["11111111", "1110110111", "11011000111001", "1010011011001011"]
-#: A leak agrees in at least this many words ...
+#: An item shorter than these is hashed whole, by the mask of its length.
+WHOLE = ["1" * n for n in range(1, min(map(len, MASKS)))]
+#: A leak agrees in at least this many words, or in all words of a shorter item ...
 MIN_WORDS = 12
 #: ... which are at least this share of the stretch from the first to the last of them.  Words outside it don't count.
 MIN_SHARE = 0.6
@@ -42,11 +44,15 @@ def _filter_slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [(hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1) for shift in (0, 64 - FILTER_BITS)]
 
 
-def _seeds(words: Words, wanted: np.ndarray | None) -> pa.ListArray:
-    """Each text's windows ``(mask, at, hash)``, or those of them that may be in the filter ``wanted``."""
+def _seeds(words: Words, masks: list[int], wanted: np.ndarray | None) -> pa.ListArray:
+    """Each text's windows ``(mask, at, hash)`` as an item, or those of a document that may be in the filter ``wanted``."""
     parts = []
-    for k, mask in enumerate(MASKS):
+    for k in masks:
+        mask = (MASKS + WHOLE)[k]
         at, hashes = words.windows(_mask_offsets(mask))
+        if wanted is None and k >= len(MASKS):
+            whole = np.diff(words.bounds)[words.owner[at]] == len(mask)
+            at, hashes = at[whole], hashes[whole]
         hashes = mix(hashes + np.uint64(k))
         if wanted is not None:
             first, second = _filter_slots(hashes)
@@ -62,7 +68,7 @@ def _seeds(words: Words, wanted: np.ndarray | None) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, words.bounds), pa.int32()), seeds)
 
 
-def seeded(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
+def seeded(texts: DataFrame, key: str, masks: list[int], wanted: np.ndarray | None = None) -> DataFrame:
     """``(row, key, words, seeds)`` of the texts that have any seeds: a number of their own, all words' hashes, and the seeds."""
     shared = texts.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
     kind = texts.schema[key].dataType.simpleString()
@@ -72,7 +78,7 @@ def seeded(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Data
             for begin, end in slices(batch.column(1)):
                 part = batch.slice(begin, end - begin)
                 words = Words(pc.utf8_lower(part.column(1).cast(pa.large_string())), blanks=_BREAKS)
-                seeds = _seeds(words, shared.value if shared is not None else None)
+                seeds = _seeds(words, masks, shared.value if shared is not None else None)
                 hashes = pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), pa.array(words.hashes.view(np.int64)))
                 out = pa.RecordBatch.from_arrays([part.column(0), hashes, seeds], names=[key, "words", "seeds"])
                 yield out.filter(pc.greater(pc.list_value_length(seeds), 0))
@@ -110,14 +116,14 @@ def longest_stretch(agreed: np.ndarray) -> np.ndarray:
 def _best_stretches(aligned: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_words, first_word, last_word)`` of the alignments that are leaks.
 
-    ``equal`` tells which words agree, from the document's word ``first`` on.
+    ``equal`` tells which words agree, from the document's word ``first`` on; ``size`` is the item's number of words.
     """
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts, equal = batch.column(2).to_numpy(), batch.column(3)
             ends, flags = equal.offsets.to_numpy(), equal.values.to_numpy(zero_copy_only=False)
             best = [first + longest_stretch(np.flatnonzero(flags[b:e])) for first, b, e in zip(firsts, ends[:-1], ends[1:])]
-            kept = [i for i, x in enumerate(best) if len(x) >= MIN_WORDS]
+            kept = [i for i, (x, size) in enumerate(zip(best, batch.column(4).to_pylist())) if len(x) >= min(MIN_WORDS, size)]
             found = np.array([(len(best[i]), best[i][0], best[i][-1]) for i in kept], np.int64).reshape(-1, 3)
             keys = batch.select([0, 1]).take(pa.array(kept, pa.int32()))
             yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, found.T.copy())],
@@ -131,12 +137,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_words, first_word, last_word)``: the longest agreement of each document and item that share a passage.
 
     Words are numbered from 0 in the document.  Null and empty texts share nothing; a
-    repeated document counts once; items too short for ``MIN_WORDS`` can't be found;
+    repeated document counts once; items shorter than ``MIN_WORDS`` must be there whole;
     an empty table on either side gives no rows.  Only doc_id, item_id and text are read.
     """
-    items = seeded(benchmark, "item_id").withColumnRenamed("row", "item")
+    items = seeded(benchmark, "item_id", [*range(len(MASKS + WHOLE))]).withColumnRenamed("row", "item")
     index = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at")
-    found = seeded(docs, "doc_id", benchmark_filter(index)).withColumnRenamed("row", "doc")
+    short = [r.mask for r in index.where(F.col("mask") >= len(MASKS)).select("mask").distinct().collect()]
+    found = seeded(docs, "doc_id", [*range(len(MASKS)), *short], benchmark_filter(index)).withColumnRenamed("row", "doc")
     aligned = (
         found.select("doc", F.inline("seeds")).join(index, ["hash", "mask"])
         .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
@@ -148,7 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = F.size("item_words")
     equal = F.zip_with(F.slice("words", first + 1, size), F.slice("item_words", first - F.col("shift") + 1, size), lambda a, b: a.eqNullSafe(b))
     return (
-        _best_stretches(aligned.select("doc_id", "item_id", first.alias("first"), equal.alias("equal")))
+        _best_stretches(aligned.select("doc_id", "item_id", first.alias("first"), equal.alias("equal"), size.alias("size")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_words", "first_word", "last_word")).alias("best"))
         .select("doc_id", "item_id", "best.*")

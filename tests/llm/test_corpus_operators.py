@@ -87,6 +87,15 @@ def test_words_around_a_hit_count(spark):
     assert leaks == {(0, 0): (13, 0, 14), (2, 0): (13, 0, 12), (3, None): (30, 0, 29), (None, None): (30, 0, 29)}
 
 
+def test_short_items_are_found_whole(spark):
+    items = [words(n, 920 + n) for n in (1, 3, 7, 8, 11)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id bigint, text string")
+    around = ["before"], ["after"]
+    texts = [around[0] + x + around[1] for x in items] + [x[:-1] + around[1] for x in items]
+    leaks = {(r.doc_id, r.item_id): tuple(r)[2:] for r in decontaminate.find_leaks(documents(spark, map(" ".join, texts)), benchmark).collect()}
+    assert leaks == {(i, i): (len(x), 1, len(x)) for i, x in enumerate(items)}
+
+
 def test_more_copied_text_hides_no_leak(spark):
     item = words(59, 900)
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id bigint, text string")

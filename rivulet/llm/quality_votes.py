@@ -1,8 +1,8 @@
 """Score text quality by the labels of the most similar labelled texts.
 
-Texts are compared by how they are written, not by what they say: terms are runs of
-three character classes (small letter, capital, digit, symbol ...), so one model serves
-all languages.  Weighted by rarity over the whole corpus and projected on the main
+Texts are compared by how they are written and by their words: terms are runs of three
+character classes (small letter, capital, digit, symbol ...), which serve all languages,
+and words, hashed to a fixed number of terms.  Weighted by rarity over the whole corpus and projected on the main
 directions of the labelled texts, every document is held against every labelled one,
 block by block, and the nearest vote with their similarity.
 """
@@ -28,7 +28,10 @@ SHARPNESS = 8
 THRESHOLD = 0.7
 
 _CLASSES = 9
-TERMS = _CLASSES**3 + 1
+_STYLES = _CLASSES**3 + 1
+#: Terms that all words share.
+WORD_TERMS = 1024
+TERMS = _STYLES + WORD_TERMS
 
 
 def _class_table() -> np.ndarray:
@@ -45,8 +48,8 @@ def _class_table() -> np.ndarray:
 _TABLE = _class_table()
 
 
-def style_terms(texts: pa.Array) -> np.ndarray:
-    """Share of every term in each text, under a square root; the last term is a word that repeats the one before."""
+def text_terms(texts: pa.Array) -> np.ndarray:
+    """Share of every term in each text, under a square root: character classes, words that repeat the one before, and hashed words."""
     words = Words(texts, lower=False)
     n = len(texts)
     letters = (words.data & 0xC0) != 0x80  # the first byte of each character
@@ -55,9 +58,11 @@ def style_terms(texts: pa.Array) -> np.ndarray:
     owner = np.repeat(np.arange(n), sizes)
     inside = owner[2:] == owner[:-2] if len(owner) > 2 else np.empty(0, bool)
     codes = (kinds[:-2] * _CLASSES + kinds[1:-1]) * _CLASSES + kinds[2:] if len(owner) > 2 else np.empty(0, np.int64)
-    counts = np.bincount((owner[: len(codes)] * TERMS + codes)[inside], minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
+    counts = np.bincount((owner[: len(codes)] * _STYLES + codes)[inside], minlength=n * _STYLES).reshape(n, _STYLES).astype(np.float32)
     h, o = words.hashes, words.owner
     counts[:, -1] = 5 * np.bincount(o[1:][(h[1:] == h[:-1]) & (o[1:] == o[:-1])], minlength=n)
+    said = np.bincount(o * WORD_TERMS + (h % np.uint64(WORD_TERMS)).astype(np.int64), minlength=n * WORD_TERMS).reshape(n, WORD_TERMS)
+    counts = np.concatenate([counts, said.astype(np.float32)], axis=1)
     return np.sqrt(counts / np.maximum(sizes, 1)[:, None])
 
 
@@ -67,7 +72,7 @@ def term_weights(docs: DataFrame) -> np.ndarray:
         found = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
             for begin, end in slices(batch.column(0)):
-                found[:-1] += (style_terms(batch.column(0).slice(begin, end - begin)) > 0).sum(0)
+                found[:-1] += (text_terms(batch.column(0).slice(begin, end - begin)) > 0).sum(0)
             found[-1] += len(batch)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1), pa.int32()), pa.array(found)], names=["term", "n"])
 
@@ -82,7 +87,7 @@ class Voters:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray):
         self.weights, self.labels = weights.astype(np.float32), labels.astype(np.float32)
-        terms = np.concatenate([style_terms(texts.slice(b, e - b)) for b, e in slices(texts)] or [np.zeros((0, TERMS), np.float32)])
+        terms = np.concatenate([text_terms(texts.slice(b, e - b)) for b, e in slices(texts)] or [np.zeros((0, TERMS), np.float32)])
         terms = terms * self.weights
         self.directions = np.linalg.svd(terms, full_matrices=False)[2][:DIRECTIONS].T if len(terms) else np.zeros((TERMS, 1), np.float32)
         self.vectors = self._unit(terms @ self.directions)
@@ -94,7 +99,7 @@ class Voters:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Share of the nearest voters' weight that has label 1; the share of all voters where nothing is near."""
         usual = float(self.labels.mean()) if len(self.labels) else 0.5
-        vectors = self._unit((style_terms(texts) * self.weights) @ self.directions)
+        vectors = self._unit((text_terms(texts) * self.weights) @ self.directions)
         out = np.full(len(texts), usual)
         k = min(NEIGHBOURS, len(self.labels))
         for begin in range(0, len(texts) if k else 0, 512):

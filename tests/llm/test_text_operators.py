@@ -3,6 +3,8 @@ import random
 import re
 import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rivulet.llm import byte_bpe, line_dedup, quality_rules, quality_votes, secrets
@@ -127,3 +129,12 @@ def test_path_words_hide_no_secret(spark):
     assert [found[i] for i in range(60)] == [[k, k] for k in keys]
     assert found[60] == [split, keys[2]]
     assert found[61] == []
+
+
+def test_texts_of_one_style_differ_by_their_words():
+    r = random.Random(8)
+    vocabularies = [["".join(r.choices(string.ascii_lowercase, k=5)) for _ in range(40)] for _ in range(2)]
+    texts = pa.array([" ".join(r.choices(vocabularies[i % 2], k=60)) for i in range(200)])
+    labels = np.arange(200) % 2
+    voters = quality_votes.Voters(texts[:100], labels[:100], np.ones(quality_votes.TERMS))
+    assert ((voters.scores(texts[100:]) > 0.5) == labels[100:]).all()

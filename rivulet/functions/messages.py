@@ -75,20 +75,20 @@ def _only_text(c: Column, t: T.DataType) -> Column:
 
 
 def decode_json_schema(
-    messages: DataFrame, schema: T.StructType, *, value: str = "value", keep_envelope: bool = True
+    messages: DataFrame, schema: T.StructType, *, value: str = "value", keep_envelope: bool = True, also: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Type JSON payloads by a declared record.
+    """Type JSON payloads by a declared record; the columns ``also`` of the messages come first.
 
     Undeclared fields are left out; missing or wrongly typed ones are null (other
     fields of the same message survive).  A payload that is not a JSON object
     gives a row whose payload columns are all null.
     """
-    cols = [F.from_json(payload_text(value), _open_text(schema)).alias("_payload")]
+    cols = [*also, F.from_json(payload_text(value), _open_text(schema)).alias("_payload")]
     if keep_envelope:
         cols.append(attach_envelope(messages))
     out = messages.select(*cols)
     expanded = [_only_text(F.col("_payload")[f.name], f.dataType).alias(f.name) for f in schema.fields]
-    return out.select(*expanded, *([F.col(ENVELOPE)] if keep_envelope else []))
+    return out.select(*also, *expanded, *([F.col(ENVELOPE)] if keep_envelope else []))
 
 
 _VARIANT_FIXES = [
@@ -269,8 +269,8 @@ def _merge_columns(raw: Column, row: Column, st: T.StructType) -> tuple[list[Col
     return first, second, merged[()]
 
 
-def merge_original_document(df: DataFrame, *, keep_original: bool = True, value: str = "value") -> DataFrame:
-    """One JSON document per message whose raw payload is a JSON object.
+def merge_original_document(df: DataFrame, *, keep_original: bool = True, value: str = "value", also: tuple[Column, ...] = ()) -> DataFrame:
+    """One JSON document per message whose raw payload is a JSON object, behind the named columns ``also``.
 
     With ``keep_original`` the processed row (all non-envelope columns) is laid
     over the raw payload from the envelope, so undeclared, dropped or nulled fields
@@ -283,8 +283,8 @@ def merge_original_document(df: DataFrame, *, keep_original: bool = True, value:
     row = F.struct(*[F.col(c) for c in cols])
     kept = df.where(is_json_object(raw))
     if not keep_original:
-        return kept.select(F.coalesce(F.to_json(row), F.lit("{}")).alias("document"))
-    staged = kept.select(row.alias("_row"), raw.alias("_raw"))
+        return kept.select(*also, F.coalesce(F.to_json(row), F.lit("{}")).alias("document"))
+    staged = kept.select(row.alias("_row"), raw.alias("_raw"), F.struct(F.lit(0), *also).alias("_also"))
     originals, overrides, merged = _merge_columns(F.col("_raw"), F.col("_row"), st)
     staged = staged.select("*", *originals).select("*", *overrides)
-    return staged.select(F.to_json(merged).alias("document"))
+    return staged.select(*[F.col(f"_also.{c}") for c in staged.schema["_also"].dataType.names[1:]], F.to_json(merged).alias("document"))

@@ -41,6 +41,7 @@ from rivulet.functions.messages import (
     infer_payload_schema_counted,
     is_json_object,
     merge_original_document,
+    payload_columns,
     payload_text,
     strip_envelope,
 )
@@ -49,12 +50,12 @@ from rivulet.operators import joins as J
 from rivulet.operators import transforms as X
 from rivulet.session import await_queries, checkpoint_root
 from rivulet.sinks.files import write_files
-from rivulet.sinks.search import write_index
+from rivulet.sinks.search import index_folder, write_documents, write_index
 from rivulet.sinks.topics import start_topic_stream, write_topic
 from rivulet.sources import files as S
 from rivulet.sources.search import read_search_index
 from rivulet.sources.topics import read_topic, read_topic_stream
-from rivulet.streaming.changelog import total, write_count
+from rivulet.streaming.changelog import next_batch, total, write_batch, write_count
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +114,8 @@ class JobResult:
         try:
             await_queries(self.streams)
         except StreamingQueryException as e:
-            raise JobError(f"a streaming output failed: {e}") from e
+            failed = [q.name for q in self.streams if q.exception()]
+            raise JobError(f"output {', '.join(failed)}: {e}") from e
         self.metrics |= self.skipped()
 
     def skipped(self) -> dict[str, int]:
@@ -333,10 +335,16 @@ class Job:
                 self.flows[dst] = current
 
     # outputs
-    def _documents(self, df: DataFrame, keep_original: bool) -> DataFrame:
-        if ENVELOPE in df.columns:
-            return merge_original_document(df, keep_original=keep_original)
-        return df.select(F.coalesce(F.to_json(F.struct(*[F.col(c) for c in df.columns])), F.lit("{}")).alias("document"))
+    def _documents(self, df: DataFrame, key: str | None, keep_original: bool | None = None) -> DataFrame:
+        """Rows as ``document`` JSON, behind their ``doc_id`` if there is a key expression.
+
+        A ``keep_original`` that isn't None lays them over their raw payloads or not; None takes the rows as they are.
+        """
+        ids = (F.expr(key).cast("string").alias("doc_id"),) if key else ()
+        if ENVELOPE in df.columns and keep_original is not None:
+            return merge_original_document(df, keep_original=keep_original, also=ids)
+        fields = F.to_json(F.struct(*[F.col(f"`{c}`") for c in payload_columns(df)]))
+        return df.select(*ids, F.coalesce(fields, F.lit("{}")).alias("document"))
 
     def write_outputs(self) -> JobResult:
         result = JobResult(self.flows, observations=self.observations, metrics=self.metrics)
@@ -407,7 +415,11 @@ class Job:
             return
         index = out["index"]
         if not df.isStreaming:
-            write_index(strip_envelope(df), index, conf=self.conf, export_dir=out.get("path"), id_column=out.get("key"))
+            if out.get("key"):
+                number = next_batch(self.spark, index_folder(out["path"], index)) if out.get("path") else 0
+                write_documents(self._documents(df, out["key"]), index, number, conf=self.conf, export_dir=out.get("path"))
+            else:
+                write_index(strip_envelope(df), index, conf=self.conf, export_dir=out.get("path"))
             result.written.append({"output": name, "flow": flow, "index": index})
             return
         keep = out.get("keepOriginal", True)
@@ -419,7 +431,13 @@ class Job:
             if wrapped:
                 raw = payload_text(F.col(f"{ENVELOPE}.value"))
                 batch = batch.observe(seen, F.count_if(~F.coalesce(is_json_object(raw), F.lit(False))).alias("skipped"))
-            write_index(self._documents(batch, keep), index, conf=conf, export_dir=export, id_column=key, json_documents=True)
+            documents = self._documents(batch, key, keep)
+            if key:
+                write_documents(documents, index, batch_id, conf=conf, export_dir=export)
+            elif export:
+                write_batch(documents, batch_id, index_folder(export, index))
+            else:
+                write_index(documents, index, conf=conf, json_documents=True)
             if wrapped:
                 write_count(batch.sparkSession, counts, batch_id, seen.get["skipped"])
 

@@ -271,18 +271,18 @@ def file_state_changes(messages: DataFrame, schema: T.StructType, topic: str = F
     with a null id or version (a version written as text is rejected by the
     declared type) carry no state.
     """
-    m = messages.where(F.col("topic") == topic)
-    ev = F.from_json(payload_text("value"), schema)
-    tomb = F.col("value").isNull()
-    return m.select(
-        F.when(tomb, F.col("key").cast("string")).otherwise(ev["id"]).alias("id"),
-        ev["version"].alias("version"),
-        ev["type"].alias("type"),
-        ev["path"].alias("path"),
-        ev["content"]["hash"].alias("content_hash"),
-        ev["synced"].alias("synced"),
-        F.col("offset"),
-        tomb.alias("tombstone"),
+    needed = T.StructType([f for f in schema.fields if f.name in (*FILE_STATE_COLUMNS, "content")])
+    m = messages.where(F.col("topic") == topic).select(
+        F.when(F.col("value").isNull(), F.col("key").cast("string")).alias("removed"), F.col("value").isNull().alias("tombstone"), "offset", "value")
+    return decode_json_schema(m, needed, keep_envelope=False, also=("removed", "tombstone", "offset")).select(
+        F.when(F.col("tombstone"), F.col("removed")).otherwise(F.col("id")).alias("id"),
+        "version",
+        "type",
+        "path",
+        F.col("content.hash").alias("content_hash"),
+        "synced",
+        "offset",
+        "tombstone",
     ).where(F.col("id").isNotNull() & (F.col("tombstone") | F.col("version").isNotNull()))
 
 
@@ -316,26 +316,9 @@ def latest_file_state(messages: DataFrame, schema: T.StructType, topic: str = FI
     return file_state_changes(messages, schema, topic).groupBy("id").agg(*file_state_aggregates())
 
 
-def merge_file_state(previous: DataFrame, changes: DataFrame) -> DataFrame:
-    """Fold new state changes into a previous per-id state (idempotent, order-free)."""
-    as_changes = previous.select(
-        "id",
-        F.col("latest.version").alias("version"),
-        F.col("latest.type").alias("type"),
-        F.col("latest.path").alias("path"),
-        F.col("latest.content_hash").alias("content_hash"),
-        F.col("latest.synced").alias("synced"),
-        F.col("latest.offset").alias("offset"),
-        F.lit(False).alias("tombstone"),
-    ).where(F.col("offset").isNotNull())
-    tombs = previous.where(F.col("tombstone_offset").isNotNull()).select(
-        "id",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("version", "bigint"), ("type", "string"), ("path", "string"), ("content_hash", "string"), ("synced", "bigint")]],
-        F.col("tombstone_offset").alias("offset"),
-        F.lit(True).alias("tombstone"),
-    )
-    return as_changes.unionByName(tombs).unionByName(changes).groupBy("id").agg(*file_state_aggregates())
+def merge_file_state(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Two per-id states as one (idempotent, order-free)."""
+    return previous.unionByName(new).groupBy("id").agg(*[F.max(c).alias(c) for c in ("latest", "tombstone_offset")])
 
 
 FILE_LATEST_STATE_SQL = """

@@ -90,6 +90,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if files.getFileStatus(at).isDirectory() else "file"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder of any file system that Spark reads; none if it doesn't exist."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(at)) if files.exists(at) else []
+
+
 def await_queries(queries) -> None:
     """Block until all streaming queries stop; the first that fails raises, even while others run."""
     running = list(queries)

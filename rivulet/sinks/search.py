@@ -2,12 +2,19 @@
 
 Live indexes go through the ``es`` connector.  With ``export_dir`` documents
 land as JSON Lines under ``<export_dir>/<index>/`` (null fields left out, as in
-an indexed document).  ``id_column`` makes writes idempotent upserts.
+an indexed document).
+
+:func:`write_documents` keeps one document per id instead: later batches replace or
+remove earlier documents, and writing a batch again changes nothing.  Exported, such an
+index is a changelog folder, read back by :func:`read_documents`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.streaming import changelog
 
 CONNECTOR_PREFIXES = ("es.",)
 
@@ -26,7 +33,6 @@ def write_index(
     *,
     conf: dict | None = None,
     export_dir: str | None = None,
-    id_column: str | None = None,
     json_documents: bool = False,
 ) -> None:
     """Append one document per row (``json_documents``: rows are a ``document`` JSON column)."""
@@ -38,9 +44,33 @@ def write_index(
             df.write.mode("append").json(path)
         return
     w = df.write.format("es").options(**connector_options(conf)).mode("append")
-    if id_column:
-        w = w.option("es.mapping.id", id_column).option("es.write.operation", "upsert")
     if json_documents:
         w = w.option("es.input.json", "true")
         df = df.select("document")
     w.save(index)
+
+
+def write_documents(changes: DataFrame, index: str, batch_id: int, *, conf: dict | None = None,
+                    export_dir: str | None = None) -> None:
+    """Put each ``document`` (JSON object text) under its ``doc_id``; a null document removes the id's document.
+
+    Rows without a doc_id are left out.  A live index also keeps the id in the document, as field ``doc_id``.
+    """
+    changes = changes.select(F.col("doc_id").cast("string").alias("doc_id"), "document").where("doc_id is not null")
+    if export_dir:
+        path = index_folder(export_dir, index)
+        changelog.changelog_writer(path, ["doc_id"])(changes, batch_id)
+        return
+    ident = F.regexp_replace(F.to_json(F.struct("doc_id")), r"\}$", "")
+    fields = F.regexp_replace("document", r"^\s*\{\s*", "")
+    body = F.concat(ident, F.when(fields.startswith("}"), "").otherwise(","), fields).alias("document")
+    to = {**connector_options(conf), "es.mapping.id": "doc_id"}
+    changes.where("document is not null").select(body).write.format("es").options(**to).option("es.input.json", "true").option(
+        "es.write.operation", "index").mode("append").save(index)
+    changes.where("document is null").select("doc_id").write.format("es").options(**to).option(
+        "es.write.operation", "delete").mode("append").save(index)
+
+
+def read_documents(spark: SparkSession, index: str, export_dir: str) -> DataFrame:
+    """``(doc_id, document)`` of an exported index that :func:`write_documents` keeps."""
+    return changelog.latest(spark, index_folder(export_dir, index), ["doc_id"], ["document"]).where("document is not null")

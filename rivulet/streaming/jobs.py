@@ -20,6 +20,7 @@ from rivulet.operators.sessions import sessionize
 from rivulet.plans import topics as TP
 from rivulet.plans.job import run_job
 from rivulet.session import await_queries, path_kind, run_dir
+from rivulet.sinks.search import index_folder, read_documents
 from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.topics import read_topic_stream
 from rivulet.streaming import changelog
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 PAGE_VIEWS_TOPIC = "page-views"
 AVAILABLE_NOW = {"availableNow": True}
+HOURLY_KEYS = ["site", "window_start", "partition", "stretch"]
 
 
 def wait(*queries) -> None:
@@ -121,14 +123,14 @@ def hourly_views(events: DataFrame) -> DataFrame:
 
 def current_hourly_views(spark: SparkSession, path: str) -> DataFrame:
     """Views per site and hour, as of the latest batch of :func:`start_hourly_views`."""
-    counts = changelog.latest(spark, path, ["site", "window_start", "partition", "stretch"], ["window_end", "views"])
+    counts = changelog.latest(spark, path, HOURLY_KEYS, ["window_end", "views"])
     return counts.groupBy("site", "window_start", "window_end").agg(F.sum("views").alias("views"))
 
 
 def start_hourly_views(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str, trigger=None):
     agg = hourly_views(page_view_events(stream, schema))
     return (
-        agg.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output))
+        agg.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output, HOURLY_KEYS))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("hourly-views").start()
     )
 
@@ -283,7 +285,7 @@ def start_file_latest_state(stream: DataFrame, schema: T.StructType, output: str
     """
     state = TP.file_state_changes(stream, schema).groupBy("id").agg(*TP.file_state_aggregates())
     return (
-        state.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output))
+        state.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output, ["id"]))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("file-state").start()
     )
 
@@ -315,8 +317,6 @@ def files_to_index_spec(schema: str, *, source_export: str | None = None, index_
 
 def run_stream_files_to_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index document-sync events laid over their raw payload; returns the documents."""
-    from rivulet.sinks.search import index_folder
-
     reg = TP.registry(spark, tables_dir)
     out = run_dir(spark, "files-index")
     spec = files_to_index_spec(reg.topics[TP.FILES_TOPIC], source_export=table_path(tables_dir, "topic_messages"),
@@ -324,7 +324,51 @@ def run_stream_files_to_index_job(spark: SparkSession, tables_dir: str) -> DataF
     res = run_job(spark, spec, registry=reg, checkpoint_dir=out + "/_checkpoints")
     res.await_streams()
     log.warning("streaming file index: %s", {k: v for k, v in res.metrics.items() if "skipped" in k})
-    return spark.read.text(index_folder(out, "files/doc")).select(F.col("value").alias("document"))
+    return spark.read.parquet(index_folder(out, "files/doc")).select("document")
+
+
+PUBLISHED_VIEWS = "page-views-enriched"
+VIEWS_INDEX = "views/doc"
+
+
+def publish_views_spec(schema: str, *, source_export: str | None = None, output: str | None = None, trigger: str | None = "availableNow") -> dict:
+    """Page views with their address, to an index under the id of their message and to a topic."""
+    to = {"path": output} if output else {}
+    return {
+        "conf": {"trigger": trigger} if trigger else {},
+        "in": [{"nom": "views", "type": "KAFKA_STREAM", "topic": PAGE_VIEWS_TOPIC, "schema": schema,
+                **({"path": source_export} if source_export else {})}],
+        "operations": [
+            {"input_source": "views", "processors": ["append page.site page.url url"]},
+            # a message that holds no JSON object has no view to pass on; the index output counts those
+            {"input_source": "views", "output_source": "published", "processors": [
+                r"SQL views SELECT * FROM views WHERE try_parse_json(string(kafka.value)) IS NOT NULL"
+                r" AND string(kafka.value) RLIKE '^\\s*\\{'"]},
+        ],
+        "out": [
+            {"nom": "views-index", "type": "ELASTICSEARCH", "index": VIEWS_INDEX, "from": ["views"],
+             "key": "concat(kafka.partition, '-', kafka.offset)", **to},
+            {"nom": PUBLISHED_VIEWS, "type": "KAFKA_STREAM", "topic": PUBLISHED_VIEWS, "from": ["published"], **to},
+        ],
+    }
+
+
+def indexed_views(spark: SparkSession, schema: T.StructType, output: str) -> DataFrame:
+    """``(doc_id, url, document)``: the indexed views with the address worked out for each."""
+    documents = read_documents(spark, VIEWS_INDEX, output)
+    view = decode_json_schema(documents.select("doc_id", "document", F.col("document").alias("value")), schema, also=("doc_id", "document"), keep_envelope=False)
+    return view.select("doc_id", F.concat("page.site", "page.url").alias("url"), "document")
+
+
+def run_stream_views_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index and publish the page-view topic; returns the indexed documents."""
+    reg = TP.registry(spark, tables_dir)
+    out = run_dir(spark, "publish-views")
+    spec = publish_views_spec(reg.topics[PAGE_VIEWS_TOPIC], source_export=table_path(tables_dir, "topic_messages"), output=out)
+    res = run_job(spark, spec, registry=reg, checkpoint_dir=out + "/_checkpoints")
+    res.await_streams()
+    log.warning("published views: %s", {k: v for k, v in res.metrics.items() if "skipped" in k})
+    return indexed_views(spark, reg.for_topic(PAGE_VIEWS_TOPIC), out)
 
 
 # --- landing folder ------------------------------------------------------------------------

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from rivulet.operators import transforms as X
 from rivulet.plans import jobs as JB
 from rivulet.plans import landing as L
+from rivulet.functions.messages import MESSAGE_SCHEMA
+from rivulet.plans import topics as TP
 from rivulet.plans.job import JobError, run_job
 from rivulet.session import run_dir
+from rivulet.sinks.search import index_folder
+from rivulet.streaming import changelog
 from tests.oracle import assert_same, duck
 
 
@@ -86,21 +90,41 @@ def test_file_topic_to_index_columns_and_rows(spark, tables):
 
 
 def test_file_index_upsert_matches_latest_state_and_is_idempotent(spark, tables):
-    from rivulet.plans import topics as TP
     assert_same(JB.run_file_index_upsert(spark, tables), tables, TP.FILE_LATEST_STATE_SQL)
     reg = TP.registry(spark, tables)
     msgs = spark.read.parquet(f"{tables}/topic_messages.parquet")
-    index = run_dir(spark, "upsert-test") + "/state"
+    index = run_dir(spark, "upsert-test")
     schema = reg.for_topic("files-sync")
     late_half = msgs.where(F.col("offset") % 3 == 0)
-    first = JB.file_index_upsert(spark, msgs.subtract(late_half), schema, index).collect()
-    second = JB.file_index_upsert(spark, late_half, schema, index).collect()
-    third = JB.file_index_upsert(spark, msgs, schema, index).collect()
+    def upsert(messages):
+        JB.file_index_upsert(spark, messages, schema, index)
+        return JB.indexed_files(spark, index).collect()
+
+    first, second = upsert(msgs.subtract(late_half)), upsert(late_half)
+    batches = changelog.next_batch(spark, index_folder(index, JB.FILES_INDEX))
+    third = upsert(msgs)
+    assert changelog.next_batch(spark, index_folder(index, JB.FILES_INDEX)) == batches == 2
     whole = TP.live_files(TP.latest_file_state(msgs, schema)).collect()
     assert sorted(second) == sorted(whole) == sorted(third)
     assert first != []
 
 
+def test_deleted_files_leave_the_index_and_late_versions_dont_return(spark, tables):
+    schema = TP.registry(spark, tables).for_topic("files-sync")
+    index = run_dir(spark, "deletes")
+
+    def send(*events):  # made-up file events: (offset, key, payload)
+        rows = [(k.encode(), None if v is None else v.encode(), "files-sync", 0, o, None, 0) for o, k, v in events]
+        JB.file_index_upsert(spark, spark.createDataFrame(rows, MESSAGE_SCHEMA), schema, index)
+        return {r.id: (r.version, r.path) for r in JB.indexed_files(spark, index).collect()}
+
+    assert send((1, "a", '{"id": "a", "version": 2, "type": "create", "path": "/x"}'), (2, "b", '{"id": "b", "version": 1, "type": "create"}'),
+                (3, "c", '{"id": 7, "version": 1, "type": "create"}')) == {"a": (2, "/x"), "b": (1, None)}
+    assert send((4, "a", '{"id": "a", "version": 3, "type": "delete"}'), (5, "b", None)) == {}
+    assert send((6, "a", '{"id": "a", "version": 1, "type": "update"}')) == {}
+    assert send((7, "b", '{"id": "b", "version": 2, "type": "create"}'), (8, "a", '{"id": "a", "version": 4, "type": "create"}')) == {"a": (4, None), "b": (2, None)}
+
+
 def test_custom_step_profiles_every_flow(spark, tables):
     rows = JB.run_custom_step(spark, tables).collect()
     flows = {r.flow for r in rows}

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import clickstream as C
 from rivulet.plans import topics as TP
+from rivulet.functions.messages import MESSAGE_SCHEMA
+from rivulet.plans.job import run_job
 from rivulet.session import run_dir
 from rivulet.sources.topics import read_topic_stream
 from rivulet.streaming import changelog
@@ -274,3 +276,54 @@ def test_topic_folder_and_file_stream_alike_and_a_missing_one_raises(spark, tabl
         assert spark.read.parquet(f"{root}/out{k}").count() == want
     with pytest.raises(FileNotFoundError):
         read_topic_stream(spark, "probe", export_path=f"{root}/none.parquet")
+
+
+def test_published_views_have_one_document_each_also_when_batches_repeat(spark, tables):
+    reg = TP.registry(spark, tables)
+    root = run_dir(spark, "publish")
+    messages = spark.read.parquet(f"{tables}/topic_messages.parquet").where("topic = 'page-views'")
+    odd = spark.createDataFrame([(b"k", v, "page-views", 99, o, None, 0) for o, v in enumerate(
+        [b'{"page": {"site": "s", "url": 5}, "url": "own", "new": [1]}', b'{"page": {"site": "s", "url": "/u"}}', b"[1]", None])], MESSAGE_SCHEMA)  # made up for the test
+    messages.unionByName(odd).write.parquet(f"{root}/topic")
+    spec = SJ.publish_views_spec("page_view", source_export=f"{root}/topic", output=root)
+
+    def publish(checkpoints):
+        res = run_job(spark, spec, registry=reg, checkpoint_dir=f"{root}/{checkpoints}")
+        res.await_streams()
+        return res.metrics["views-index.views.skipped.skipped"]
+
+    skipped = publish("ck")
+    docs = {r.doc_id: r for r in SJ.indexed_views(spark, reg.for_topic("page-views"), root).collect()}
+    good = {}
+    for r in messages.unionByName(odd).collect():
+        try:
+            payload = json.loads(r.value)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(payload, dict):
+            good[f"{r.partition}-{r.offset}"] = payload
+    assert docs.keys() == good.keys() and skipped >= 2
+    for k, payload in good.items():
+        page = payload.get("page") or {}
+        url = page["site"] + page["url"] if isinstance(page.get("site"), str) and isinstance(page.get("url"), str) else None
+        assert docs[k].url == url
+        assert json.loads(docs[k].document) == (payload | {"url": url} if url else payload)
+    sent = spark.read.parquet(f"{root}/{SJ.PUBLISHED_VIEWS}")
+    n = sent.count()
+    assert n == messages.unionByName(odd).where("try_parse_json(string(value)) is not null and string(value) like '{%'").count()
+    assert publish("ck") == skipped and sent.count() == n  # nothing new
+    publish("other")  # the same batches once more
+    assert SJ.indexed_views(spark, reg.for_topic("page-views"), root).count() == len(docs)
+
+
+def test_folded_changelog_reads_like_the_whole_one(spark):
+    path = run_dir(spark, "fold") + "/log"
+    write = changelog.changelog_writer(path, ["k"], fold_every=3)
+    for batch in range(8):
+        df = spark.createDataFrame([(k, f"{k}{batch}") for k in range(batch % 4, 4)], "k int, v string")
+        write(df, batch)
+        write(df, batch)  # a replayed batch
+    assert len(changelog._snapshots(spark, path)) == 2
+    want = {k: f"{k}{max(b for b in range(8) if b % 4 <= k)}" for k in range(4)}
+    assert {r.k: r.v for r in changelog.latest(spark, path, ["k"]).collect()} == want
+    assert changelog.rows(spark, path).where("batch_id < 6").groupBy("k").count().where("count > 1").isEmpty()

@@ -39,8 +39,8 @@ def test_file_state_merge_is_idempotent_and_order_free(spark, tables):
     m = spark.read.parquet(f"{tables}/topic_messages.parquet")
     first, second = m.where(F.col("offset") % 2 == 0), m.where(F.col("offset") % 2 == 1)
     s1 = TP.latest_file_state(second, schema)
-    s2 = TP.merge_file_state(s1, TP.file_state_changes(first, schema))
-    s3 = TP.merge_file_state(s2, TP.file_state_changes(m, schema))
+    s2 = TP.merge_file_state(s1, TP.latest_file_state(first, schema))
+    s3 = TP.merge_file_state(s2, TP.latest_file_state(m, schema))
     whole = TP.live_files(TP.latest_file_state(m, schema)).collect()
     assert sorted(TP.live_files(s2).collect()) == sorted(whole)
     assert sorted(TP.live_files(s3).collect()) == sorted(whole)

@@ -9,6 +9,7 @@ threshold and splits skewed partitions of a sort-merge join at run time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rivulet.functions.columns import col_path
 
@@ -44,3 +45,18 @@ def lookup_join(df: DataFrame, hits: DataFrame, left_key: str, right_key: str |
     if right_key is None or right_key == left_key:
         return join_same_key(df, hits, left_key)
     return join_two_keys(df, hits, left_key, right_key)
+
+
+#: Rows of one key from which it counts as frequent.
+FREQUENT = 1_000_000
+
+
+def join_frequent(rows: DataFrame, lookup: DataFrame, key: str, count: str, how: str = "inner", frequent: int = FREQUENT) -> DataFrame:
+    """Join with a lookup of one row per key when a few keys may hold most of the rows.
+
+    ``count`` is the lookup's number of rows per key.  There can't be many frequent keys,
+    so these are broadcast and their rows stay where they are; only other rows are shuffled.
+    """
+    often = F.broadcast(lookup.where(F.col(count) >= frequent))
+    rest = rows.join(often.select(key), key, "left_anti").join(lookup.where(F.col(count) < frequent), key, how)
+    return rows.join(often, key).unionByName(rest)

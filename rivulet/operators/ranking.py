@@ -60,7 +60,7 @@ def frequency_index(values: DataFrame, column: str, index_col: str | None = None
 
 
 def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Dictionaries of several columns at once: ``(column, value, index)``.
+    """Dictionaries of several columns at once: ``(column, value, index, rows)``, rows being how many have the value.
 
     Each column's text values are numbered from 0, most frequent first, ties by
     ascending text.  All columns share one sort (ordered by column name first) and
@@ -78,7 +78,7 @@ def frequency_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     starts = ranked.groupBy("column").agg(F.min("_g").alias("_start"))
     # one row per column: a size bound known before the join
     return ranked.join(F.broadcast(starts), "column").select(
-        "column", "value", (F.col("_g") - F.col("_start")).cast("double").alias("index")
+        "column", "value", (F.col("_g") - F.col("_start")).cast("double").alias("index"), F.col("_n").alias("rows")
     )
 
 

@@ -7,6 +7,7 @@ The stages are separate table operations so each can be checked alone:
 * :func:`train_test_split`: deterministic, exact held-out fraction;
 * :func:`collaborative_filtering`: ALS fitted on the training side, scoring the
   held-out side (NaN for sessions or pages unseen in training);
+* :func:`tune_recommender`: choice of settings, and a saved model for later scoring;
 * :func:`drop_unscored`, :func:`prediction_rmse`, :func:`prediction_residuals`,
   :func:`rmse_coverage`: evaluation.
 
@@ -16,20 +17,24 @@ aggregations, so no label dictionary or rating matrix passes through the driver.
 
 from __future__ import annotations
 
+import itertools
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.storagelevel import StorageLevel
-
+from rivulet.operators.joins import join_frequent
 from rivulet.operators.ranking import frequency_indexes, hash_split
+from rivulet.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 USER, ITEM, RATING = "session_id", "url", "rating"
+#: Sessions or pages that a model can tell apart.
+MAX_IDS = 2**31 - 1
 PREDICTION_COLUMNS = [
     "session_id", "url", "rating", "url_indexed", "session_id_indexed", "rating_indexed", "prediction",
     "url_unindexed", "session_id_unindexed", "rating_unindexed",
@@ -74,13 +79,13 @@ FROM page_views WHERE session.session_id IS NOT NULL GROUP BY 1, 2
 
 
 def label_dictionaries(ratings: DataFrame, columns=(ITEM, USER, RATING)) -> dict[str, DataFrame]:
-    """One ``(label, <col>_indexed)`` dictionary per column; labels are the column's text.
+    """One ``(label, <col>_indexed, rows)`` dictionary per column; labels are the column's text.
 
     All dictionaries come from one shared sort (see ``frequency_indexes``).
     """
     both = frequency_indexes(ratings, list(columns))
     return {
-        c: both.where(F.col("column") == c).select(F.col("value").alias(c), F.col("index").alias(f"{c}_indexed"))
+        c: both.where(F.col("column") == c).select(F.col("value").alias(c), F.col("index").alias(f"{c}_indexed"), "rows")
         for c in columns
     }
 
@@ -91,21 +96,32 @@ def index_labels(ratings: DataFrame, dictionaries: dict[str, DataFrame] | None =
     out = ratings
     for c, d in dictionaries.items():
         key = f"_{c}_text"
-        out = (
-            out.withColumn(key, F.col(c).cast("string"))
-            .join(d.withColumnRenamed(c, key), key, "left")
-            .drop(key)
-        )
+        # one page may have a tenth of all pairs, and most ratings are 1
+        out = join_frequent(out.withColumn(key, F.col(c).cast("string")), d.withColumnRenamed(c, key), key, "rows", "left").drop(key, "rows")
     return out.select(*ratings.columns, *[f"{c}_indexed" for c in dictionaries])
 
 
 def _dense_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     d = frequency_indexes(ratings, [USER, ITEM])
-    users = d.where(F.col("column") == USER).select(F.col("value").alias(USER), F.col("index").alias("uid"))
-    items = d.where(F.col("column") == ITEM).select(F.col("value").alias(ITEM), F.col("index").alias("iid"))
+    users = d.where(F.col("column") == USER).select(F.col("value").alias(USER), F.col("index").alias("uid"), "rows")
+    items = d.where(F.col("column") == ITEM).select(F.col("value").alias(ITEM), F.col("index").alias("iid"), "rows")
+    _check_ids(users, USER)
+    _check_ids(items, ITEM)
     return users, items
 
 
+def _check_ids(dictionary: DataFrame, column: str) -> None:
+    """ALS numbers both sides with 32 bits."""
+    if (n := dictionary.count()) > MAX_IDS:
+        raise ValueError(f"{n} different values of {column}; the model takes {MAX_IDS} at most")
+
+
+def _with_ids(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """``(uid, iid, rating)``; a popular page's ratings stay where they are."""
+    numbered = join_frequent(join_frequent(ratings, users.select(USER, "uid", "rows"), USER, "rows").drop("rows"), items.select(ITEM, "iid", "rows"), ITEM, "rows")
+    return numbered.select(F.col("uid").cast("int").alias("uid"), F.col("iid").cast("int").alias("iid"), RATING)
+
+
 INDEX_LABELS_SQL = """
 WITH r AS (SELECT session.session_id AS session_id, page.site || page.url AS url, count(*) AS rating
            FROM page_views WHERE session.session_id IS NOT NULL GROUP BY 1, 2),
@@ -211,12 +227,6 @@ class Recommendation:
 
     predictions: DataFrame
     model: ALSModel
-    cached: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached ratings once the predictions have been written."""
-        if self.cached is not None:
-            self.cached.unpersist()
 
     def rmse(self) -> float | None:
         return prediction_rmse(self.predictions).first()["rmse"]
@@ -235,9 +245,12 @@ def collaborative_filtering(
     not rated.  Returns held-out rows with indexes, prediction (NaN for unseen
     sessions or pages) and restored labels.
     """
-    # reused by the dictionaries, the split and training: computed once
-    ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    # reused by the dictionaries, the split, training and scoring: computed once
+    checkpoint_root(ratings.sparkSession)
+    ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()).checkpoint()
     dictionaries = label_dictionaries(ratings)
+    for column in (USER, ITEM):
+        _check_ids(dictionaries[column], column)
     indexed = index_labels(train_test_split(ratings, test_fraction), dictionaries)
     train = indexed.where(F.col("side") == "train").drop("side")
     test = indexed.where(F.col("side") == "test").drop("side")
@@ -258,7 +271,7 @@ def collaborative_filtering(
         F.col(USER).alias("session_id_unindexed"),
         F.col(RATING).cast("string").alias("rating_unindexed"),
     )
-    return Recommendation(out, model, ratings)
+    return Recommendation(out, model)
 
 
 def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams(),
@@ -273,12 +286,8 @@ def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsP
     """
     ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     users, items = _dense_ids(ratings)
-    r = (
-        ratings.join(users, USER)
-        .join(items, ITEM)
-        .select(F.col("uid").cast("int").alias("uid"), F.col("iid").cast("int").alias("iid"), RATING)
-    )
-    r = r.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(ratings.sparkSession)
+    r = _with_ids(ratings, users, items).checkpoint()
     model = _als(params, "uid", "iid", r.sparkSession.sparkContext.defaultParallelism).fit(r)
     visited = r.groupBy("uid").agg(F.count(F.lit(1)).alias("_v"))
     tiered = visited.withColumn("_tier", F.ceil(F.log(float(tier_base), F.col("_v")) - F.lit(1e-9)).cast("int"))
@@ -305,3 +314,56 @@ def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsP
         .join(items.select(F.col("iid").cast("int").alias("iid"), ITEM), "iid")
         .select(USER, F.col("rank").cast("int").alias("rank"), ITEM, F.col("score").cast("float").alias("score"))
     )
+
+
+# --- choice of settings ---------------------------------------------------------
+
+@dataclass
+class SavedRecommender:
+    """A model on disk with the numbers of its sessions and pages."""
+
+    folder: str
+
+    def save(self, model: ALSModel, users: DataFrame, items: DataFrame) -> None:
+        users.select(USER, "uid").write.parquet(f"{self.folder}/{USER}")
+        items.select(ITEM, "iid").write.parquet(f"{self.folder}/{ITEM}")
+        model.write().save(f"{self.folder}/model")
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows of sessions and pages; pairs of unknown ones are left out."""
+        spark = pairs.sparkSession
+        users, items = (spark.read.parquet(f"{self.folder}/{c}") for c in (USER, ITEM))
+        known = pairs.join(users.withColumn("uid", F.col("uid").cast("int")), USER).join(items.withColumn("iid", F.col("iid").cast("int")), ITEM)
+        return ALSModel.load(f"{self.folder}/model").transform(known).drop("uid", "iid")
+
+
+def tune_recommender(ratings: DataFrame, folder: str, ranks: list[int], reg_params: list[float], test_fraction: float = 0.2) -> DataFrame:
+    """Compare settings by their error on one held-out set of pairs, and save the best model, fitted on all pairs, in ``folder``.
+
+    Returns one row per combination: ``rank, regularization, scored_pairs, rmse, chosen``.
+    Pairs whose session or page is in no training pair can't be scored and don't count.
+    """
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull()).checkpoint()
+    users, items = _dense_ids(ratings)
+    numbered = _with_ids(ratings, users, items).checkpoint()
+    split = hash_split(numbered, ["uid", "iid"], test_fraction).checkpoint()
+    train = split.where("side = 'train'")
+    test = split.where("side = 'test'").join(train.select("uid").distinct(), "uid", "left_semi").join(train.select("iid").distinct(), "iid", "left_semi").checkpoint()
+    pairs, cores = test.count(), spark.sparkContext.defaultParallelism
+
+    def settings(rank: int, reg: float) -> AlsParams:
+        return AlsParams(rank=rank, reg_param=reg)
+
+    found = []
+    for rank, reg in itertools.product(sorted(ranks), sorted(reg_params)):
+        error = None
+        if pairs:
+            error = prediction_rmse(_als(settings(rank, reg), "uid", "iid", cores).fit(train).transform(test)).first()["rmse"]
+        found.append((rank, reg, error))
+    best = min(found, key=lambda x: (math.inf if x[2] is None else x[2], x[0], x[1]))
+    if not numbered.isEmpty():
+        SavedRecommender(folder).save(_als(settings(*best[:2]), "uid", "iid", cores).fit(numbered), users, items)
+    return spark.createDataFrame([(rank, float(reg), pairs, error, (rank, reg) == best[:2]) for rank, reg, error in found],
+                                 "rank int, regularization double, scored_pairs bigint, rmse double, chosen boolean")

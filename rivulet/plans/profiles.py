@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.components import connected_components
+from rivulet.session import checkpoint_root
 from rivulet.sources.tables import read_table
 
 PROFILE_COLUMNS = ["visitor_id", "email", "display_name", "segment", "interests", "country", "signup_date", "newsletter"]
@@ -216,3 +218,41 @@ def run_order_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ORDER_BY_COLUMN_SQL = "SELECT * FROM visitor_profiles ORDER BY signup_date NULLS FIRST"
+
+
+# --- one row per person -----------------------------------------------------------
+
+def visitor_master(visitor_profiles: DataFrame, account_links: DataFrame, page_views: DataFrame) -> DataFrame:
+    """One row per person: visitor ids that share an email, directly or through other ids, belong to one.
+
+    Ids, emails, segments and plans are trimmed and lower-cased; empty text counts as
+    null.  Columns: ``person_id`` (the smallest id), ``visitor_ids``, ``emails``,
+    ``segments``, ``plans`` (distinct, ascending), ``accounts`` and ``views`` (counts).
+    Rows are reduced to distinct values per visitor before ids are grouped, so a busy
+    visitor or a widespread email adds no weight.
+    """
+    def clean(column: str) -> Column:
+        text = F.lower(F.trim(F.col(column)))
+        return F.when(text != "", text)
+
+    def facts(df: DataFrame, visitor: str, views: Column, **values: Column) -> DataFrame:
+        cells = [F.struct(F.lit("visitor_ids").alias("kind"), clean(visitor).alias("value"), views.cast("bigint").alias("views"))]
+        cells += [F.struct(F.lit(k).alias("kind"), v.alias("value"), F.lit(0).cast("bigint").alias("views")) for k, v in values.items()]
+        return df.select(clean(visitor).alias("visitor_id"), F.inline(F.array(*cells))).where("visitor_id is not null and value is not null")
+
+    checkpoint_root(page_views.sparkSession)
+    none = F.lit(0)
+    known = (
+        facts(visitor_profiles, "visitor_id", none, emails=clean("email"), segments=clean("segment"))
+        .unionByName(facts(account_links, "visitor_id", none, plans=clean("plan"), accounts=F.col("account_ref")))
+        .unionByName(facts(page_views, "visit.visitor_id", F.lit(1), emails=clean("visit.email")))
+        .groupBy("visitor_id", "kind", "value").agg(F.sum("views").alias("views")).checkpoint()
+    )
+    # marks keep ids and emails apart and put ids first, so that an id names each group
+    shared = known.where("kind = 'emails'").select(F.concat(F.lit("1"), "visitor_id").alias("a"), F.concat(F.lit("2"), "value").alias("b"))
+    person = connected_components(shared).where("node like '1%'").select(
+        F.expr("substring(node, 2)").alias("visitor_id"), F.expr("substring(component, 2)").alias("person_id"))
+    per_value = known.join(person, "visitor_id", "left").groupBy(
+        F.coalesce("person_id", "visitor_id").alias("person_id"), "kind", "value").agg(F.sum("views").alias("views"))
+    lists = [F.array_sort(F.collect_list(F.when(F.col("kind") == k, F.col("value")))).alias(k) for k in ("visitor_ids", "emails", "segments", "plans")]
+    return per_value.groupBy("person_id").agg(*lists, F.count_if(F.col("kind") == "accounts").alias("accounts"), F.sum("views").alias("views"))

@@ -86,7 +86,6 @@ def clickstream_recommendation_job(
     ratings = R.interaction_counts(page_views, ordered=False)
     rec = R.collaborative_filtering(ratings, params)
     rec.predictions.write.mode("errorifexists").parquet(output)
-    rec.release()
     scored = spark.read.parquet(output)
     rmse = R.prediction_rmse(scored).first()["rmse"]
     cov = R.rmse_coverage(R.prediction_residuals(scored)).first()
@@ -106,6 +105,12 @@ def run_clickstream_recommendation_job(spark: SparkSession, tables_dir: str) ->
     return clickstream_recommendation_job(spark, read_table(spark, tables_dir, "page_views"), out)
 
 
+def run_recommender_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare nine settings of the recommender and keep the best model."""
+    folder = run_dir(spark, "recommender")
+    return R.tune_recommender(_ratings(spark, tables_dir), folder, ranks=[5, 10, 20], reg_params=[0.01, 0.1, 1.0])
+
+
 def run_collaborative_filtering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recommender step alone: scored held-out pairs with indexes and labels."""
     return R.collaborative_filtering(_ratings(spark, tables_dir)).predictions

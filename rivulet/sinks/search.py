@@ -71,6 +71,28 @@ def write_documents(changes: DataFrame, index: str, batch_id: int, *, conf: dict
         "es.write.operation", "delete").mode("append").save(index)
 
 
+def update_documents(changes: DataFrame, index: str, *, conf: dict | None = None, export_dir: str | None = None) -> None:
+    """Set fields of existing documents: every column but ``doc_id`` is a field, and other fields stay as they are.
+
+    A null value removes its field.  Ids without a document are passed over, and documents
+    that hold the values already aren't written again.
+    """
+    fields = [c for c in changes.columns if c != "doc_id"]
+    if not export_dir:
+        changes.write.format("es").options(**connector_options(conf)).option("es.mapping.id", "doc_id").option("es.mapping.exclude", "doc_id").option(
+            "es.spark.dataframe.write.null", "true").option("es.write.operation", "update").mode("append").save(index)
+        return
+    spark = changes.sparkSession
+    new = changes.select("doc_id", F.from_json(F.to_json(F.struct(*fields)), "map<string,variant>").alias("_new"))
+    old = F.map_filter(F.from_json("document", "map<string,variant>"), lambda k, _: ~k.isin(fields))
+    merged = read_documents(spark, index, export_dir).join(new, "doc_id").select(
+        "doc_id", "document", F.to_json(F.map_concat(old, F.coalesce("_new", F.create_map().cast("map<string,variant>")))).alias("merged"))
+    path = index_folder(export_dir, index)
+    changed = merged.where("merged != document").select("doc_id", F.col("merged").alias("document")).checkpoint()
+    if not changed.isEmpty():
+        write_documents(changed, index, changelog.next_batch(spark, path), export_dir=export_dir)
+
+
 def read_documents(spark: SparkSession, index: str, export_dir: str) -> DataFrame:
     """``(doc_id, document)`` of an exported index that :func:`write_documents` keeps."""
     return changelog.latest(spark, index_folder(export_dir, index), ["doc_id"], ["document"]).where("document is not null")

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import recommend as R
+from rivulet.operators.joins import join_frequent
 from rivulet.operators.ranking import dense_index, frequency_index, hash_split
 from rivulet.plans import recommender as RP
+from rivulet.session import run_dir
 from tests.oracle import assert_same, duck
 
 
@@ -106,3 +108,32 @@ def test_restore_labels_maps_indexes_back_to_text(spark, tables):
     rows = run_restore_labels(spark, tables).collect()
     assert rows and all(r.session_id_unindexed == r.session_id for r in rows)
     assert len({r.session_id_indexed for r in rows}) == len({r.session_id for r in rows})
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.createDataFrame([("a", i) for i in range(9)] + [("b", 1), ("c", 2), (None, 3)], "k string, v int")
+    lookup = spark.createDataFrame([("a", 9, "A"), ("b", 1, "B"), ("z", 0, "Z")], "k string, n bigint, label string")
+    for frequent in (1, 5, 100):
+        for how in ("inner", "left"):
+            got = join_frequent(rows, lookup, "k", "n", how, frequent)
+            assert sorted(map(repr, got.select("k", "v", "n", "label").collect())) == sorted(map(repr, rows.join(lookup, "k", how).select("k", "v", "n", "label").collect()))
+
+
+def test_too_many_sessions_for_a_model_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(R, "MAX_IDS", 1)
+    ratings = spark.createDataFrame([("a", "x", 1), ("b", "x", 1)], "session_id string, url string, rating bigint")
+    with pytest.raises(ValueError, match="session_id"):
+        R.collaborative_filtering(ratings)
+
+
+def test_best_settings_are_kept_and_score_later_pairs(spark, data_root):
+    ratings = RP._ratings(spark, f"{data_root}/sf0.001").checkpoint()
+    folder = run_dir(spark) + "/tuned"
+    rows = R.tune_recommender(ratings, folder, [2, 3], [0.1, 1.0]).collect()
+    assert [(r.rank, r.regularization) for r in rows] == [(2, 0.1), (2, 1.0), (3, 0.1), (3, 1.0)]
+    assert len({r.scored_pairs for r in rows}) == 1 and 0 < rows[0].scored_pairs <= 0.21 * ratings.count()
+    best = min(rows, key=lambda r: (r.rmse, r.rank, r.regularization))
+    assert [r.chosen for r in rows] == [r is best for r in rows]
+    known = ratings.where("url is not null").limit(20)
+    scored = R.SavedRecommender(folder).score(known.unionByName(spark.createDataFrame([("new", "page", 1)], known.schema))).collect()
+    assert len(scored) == known.count() and all(math.isfinite(r.prediction) for r in scored)

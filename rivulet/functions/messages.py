@@ -91,13 +91,8 @@ def decode_json_schema(
     return out.select(*also, *expanded, *([F.col(ENVELOPE)] if keep_envelope else []))
 
 
-_VARIANT_FIXES = [
-    (re.compile(r"\bOBJECT<"), "STRUCT<"),
-    (re.compile(r"\bVARIANT\b"), "STRING"),
-    (re.compile(r"\bVOID\b"), "STRING"),
-    (re.compile(r"\bDECIMAL\((\d+),\s*0\)"), lambda m: "BIGINT" if int(m.group(1)) <= 18 else m.group(0)),
-    (re.compile(r"\bDECIMAL\(\d+,\s*[1-9]\d*\)"), "DOUBLE"),
-]
+# a quoted field name, or one of the types that a variant's schema names differently
+_SCHEMA_WORD = re.compile(r"`(?:[^`]|``)*`(?=:)|[^\s<>,:`]+(?=:)|OBJECT(?=<)|\bVARIANT\b|\bVOID\b|\bDECIMAL\((\d+),\s*(\d+)\)")
 
 
 def json_reader_type(variant_schema: str) -> str:
@@ -105,12 +100,17 @@ def json_reader_type(variant_schema: str) -> str:
 
     Objects become structs (fields in name order), integers ``bigint``, other
     numbers ``double``, fields seen with conflicting types ``string`` (the JSON
-    text of the value), and fields only ever null ``string``.
+    text of the value), and fields only ever null ``string``.  Field names stay.
     """
-    ddl = variant_schema
-    for pattern, repl in _VARIANT_FIXES:
-        ddl = pattern.sub(repl, ddl)
-    return ddl
+    def reader_type(found: re.Match) -> str:
+        word, digits, decimals = found[0], found[1], found[2]
+        if found.string[found.end():found.end() + 1] == ":":
+            return word
+        if digits:
+            return "DOUBLE" if int(decimals) else "BIGINT" if int(digits) <= 18 else word
+        return {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}[word]
+
+    return _SCHEMA_WORD.sub(reader_type, variant_schema)
 
 
 def infer_payload_schema_counted(messages: DataFrame, *, value: str = "value") -> tuple[str, int]:

@@ -55,3 +55,17 @@ def sessionize(
         F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("window_end"),
         "views",
     )
+
+
+def merge_runs(runs: DataFrame, key: str) -> DataFrame:
+    """Join runs of the form :func:`sessionize` gives that are less than the gap apart, or overlap.
+
+    Runs of one call of ``sessionize`` are at least a gap apart, so a key has few of them
+    however many events it has.
+    """
+    in_order = Window.partitionBy(key).orderBy("window_start", "window_end")
+    before = F.max("window_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (before.isNull() | (F.col("window_start") >= before)).cast("int")
+    numbered = runs.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_run").agg(
+        F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"), F.sum("views").alias("views")).drop("_run")

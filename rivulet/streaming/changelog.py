@@ -82,21 +82,19 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return max(numbers, default=-1) + 1
 
 
-def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str] | None = None) -> DataFrame:
-    """Current value per key: the row of the greatest batch."""
+def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str] | None = None, before: int | None = None) -> DataFrame:
+    """Current value per key: the row of the greatest batch, or of the greatest one under ``before``.
+
+    A batch that works with earlier results reads them as of before itself, so that its replay finds the same.
+    """
     log = rows(spark, path)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     cols = columns or [c for c in log.columns if c not in keys and c != BATCH]
     row = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("_row")
     return log.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_groups(spark: SparkSession, path: str, group: str) -> DataFrame:
-    """Rows of the greatest batch per ``group``, when each batch rewrites whole groups."""
-    log = spark.read.parquet(path)
-    last = log.groupBy(group).agg(F.max(BATCH).alias(BATCH))
-    return log.join(last, [group, BATCH], "left_semi").drop(BATCH)
-
-
 def write_count(spark: SparkSession, path: str, batch_id: int, n: int) -> None:
     """Record one number for a micro-batch (replacing a replayed one)."""
     write_batch(spark.createDataFrame([(n,)], "n bigint").coalesce(1), batch_id, path)

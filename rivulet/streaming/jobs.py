@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rivulet.functions.messages import decode_json_schema, payload_text
 from rivulet.functions.timeparse import view_instant
-from rivulet.operators.sessions import sessionize
+from rivulet.operators.sessions import merge_runs, sessionize
 from rivulet.plans import topics as TP
 from rivulet.plans.job import run_job
 from rivulet.session import await_queries, path_kind, run_dir
@@ -24,12 +24,14 @@ from rivulet.sinks.search import index_folder, read_documents
 from rivulet.sources.tables import read_table, table_path
 from rivulet.sources.topics import read_topic_stream
 from rivulet.streaming import changelog
+from rivulet.streaming.offsets import unseen
 
 log = logging.getLogger(__name__)
 
 PAGE_VIEWS_TOPIC = "page-views"
 AVAILABLE_NOW = {"availableNow": True}
-HOURLY_KEYS = ["site", "window_start", "partition", "stretch"]
+HOURLY_KEYS = ["site", "window_start"]
+SESSION_KEYS = ["visitor_id", "window_start"]
 
 
 def wait(*queries) -> None:
@@ -104,33 +106,30 @@ def page_view_events(stream: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def hourly_views(events: DataFrame) -> DataFrame:
-    """Views per site, hourly event-time window and stretch of one partition's offsets.
+def add_hourly_views(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Add a micro-batch of events to the views per site and hourly event-time window.
 
-    No view is dropped for lateness and no redelivered message counts twice, however
-    late it comes: each row of state keeps a bitmap of the offsets it has counted,
-    4 KB for a stretch of 32,768 offsets.  :func:`current_hourly_views` sums the stretches.
+    No view is dropped for lateness, and no redelivered message counts twice, however late it comes.
     """
-    offset = F.col("offset") + 1
-    return (
-        events.where(F.col("event_time").isNotNull() & F.col("site").isNotNull())
-        .groupBy("site", F.window("event_time", "1 hour").alias("w"), "partition", F.bitmap_bucket_number(offset).alias("stretch"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("seen"))
-        .select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "partition", "stretch",
-                F.bitmap_count("seen").alias("views"))
-    )
+    events = unseen(batch.where("event_time is not null and site is not null"), batch_id, f"{output}/seen")
+    counts = events.groupBy("site", F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views")).select(
+        "site", F.col("w.start").alias("window_start"), "views")
+    if path_kind(batch.sparkSession, f"{output}/counts"):
+        earlier = changelog.latest(batch.sparkSession, f"{output}/counts", HOURLY_KEYS, ["views"], before=batch_id)
+        counts = counts.unionByName(earlier.join(counts.select(*HOURLY_KEYS), HOURLY_KEYS, "left_semi")).groupBy(*HOURLY_KEYS).agg(F.sum("views").alias("views"))
+    changelog.changelog_writer(f"{output}/counts", HOURLY_KEYS)(counts, batch_id)
 
 
-def current_hourly_views(spark: SparkSession, path: str) -> DataFrame:
+def current_hourly_views(spark: SparkSession, output: str) -> DataFrame:
     """Views per site and hour, as of the latest batch of :func:`start_hourly_views`."""
-    counts = changelog.latest(spark, path, HOURLY_KEYS, ["window_end", "views"])
-    return counts.groupBy("site", "window_start", "window_end").agg(F.sum("views").alias("views"))
+    return changelog.latest(spark, f"{output}/counts", HOURLY_KEYS, ["views"]).select(
+        "site", "window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"), "views")
 
 
 def start_hourly_views(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str, trigger=None):
-    agg = hourly_views(page_view_events(stream, schema))
+    events = page_view_events(stream, schema).select("site", "event_time", "partition", "offset")
     return (
-        agg.writeStream.outputMode("update").foreachBatch(changelog.changelog_writer(output, HOURLY_KEYS))
+        events.writeStream.foreachBatch(lambda batch, batch_id: add_hourly_views(batch, batch_id, output))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("hourly-views").start()
     )
 
@@ -139,100 +138,47 @@ def run_hourly_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = TP.registry(spark, tables_dir)
     out = run_dir(spark, "hourly-views")
     src = read_topic_stream(spark, PAGE_VIEWS_TOPIC, export_path=table_path(tables_dir, "topic_messages"))
-    wait(start_hourly_views(src, reg.for_topic(PAGE_VIEWS_TOPIC), out + "/changelog", out + "/_checkpoint"))
-    return current_hourly_views(spark, out + "/changelog")
-
-
-def _bounded_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, views_path: str, sessions_path: str,
-                      gap_seconds: int) -> None:
-    """Re-sessionize only the stretch of each touched visitor's history a batch can change.
-
-    Sessions of a visitor are disjoint and at least a gap apart, so new views at
-    [first, last] can only change sessions that end after first - gap and start
-    before last + gap.  Per visitor that gives one time range; the views in it are
-    re-sessionized, and sessions outside it are carried over unchanged.  The
-    history is stored by visitor bucket (pruned at run time by the join) and
-    sorted by event time within files, so the overall time range skips row groups
-    through Parquet statistics.  A replayed
-    batch is harmless: views are deduplicated by message key, and the batch's own
-    earlier rows are ignored when reading prior sessions.
+    wait(start_hourly_views(src, reg.for_topic(PAGE_VIEWS_TOPIC), out, out + "/_checkpoint"))
+    return current_hourly_views(spark, out)
+
+
+def add_sessions(batch: DataFrame, batch_id: int, output: str, gap_seconds: int) -> None:
+    """Merge a micro-batch of views into the sessions of their visitors.
+
+    Only sessions are kept, no views.  New views form runs of their own, and these are
+    merged with the stored sessions of the same visitors.  What changed is written: new
+    and longer sessions, and those without views that became part of another one.
     """
-    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    views = batch.withColumn(changelog.BATCH, F.lit(batch_id).cast("bigint")).persist()
-    try:
-        views.sortWithinPartitions("bucket", "event_time").write.mode("append").partitionBy("bucket").parquet(views_path)
-        new = views.groupBy("bucket", "visitor_id").agg(F.min("event_time").alias("nmin"),
-                                                        F.max("event_time").alias("nmax"))
-        stored = None
-        if path_kind(spark, sessions_path):
-            stored = spark.read.parquet(sessions_path).where(F.col(changelog.BATCH) < batch_id)
-        if stored is not None:
-            stored = stored.join(new.select("bucket", "visitor_id"), ["bucket", "visitor_id"], "left_semi")
-            last = stored.groupBy("visitor_id").agg(F.max(changelog.BATCH).alias(changelog.BATCH))
-            prior = stored.join(last, ["visitor_id", changelog.BATCH], "left_semi").drop(changelog.BATCH).distinct()
-            prior = prior.join(new, ["bucket", "visitor_id"]).withColumn(
-                "_hit", (F.col("window_end") > F.col("nmin")) & (F.col("window_start") < F.col("nmax") + gap))
-            span = prior.where("_hit").groupBy("bucket", "visitor_id").agg(
-                F.min("window_start").alias("amin"), F.max("window_end").alias("amax"))
-            kept = prior.where(~F.col("_hit")).select("bucket", "visitor_id", "window_start", "window_end", "views")
-        else:
-            span, kept = None, None
-        rng = new if span is None else new.join(span, ["bucket", "visitor_id"], "left")
-        lo = F.least("nmin", "amin") if span is not None else F.col("nmin")
-        hi = F.greatest("nmax", F.col("amax") - gap) if span is not None else F.col("nmax")
-        rng = rng.select("bucket", "visitor_id", lo.alias("lo"), hi.alias("hi"))
-        span_all = rng.agg(F.min("lo").alias("a"), F.max("hi").alias("b")).first()
-        region = (
-            spark.read.parquet(views_path)
-            .where(F.col("event_time").between(span_all["a"], span_all["b"]))
-            .join(rng, ["bucket", "visitor_id"])
-            .where(F.col("event_time").between(F.col("lo"), F.col("hi")))
-            .dropDuplicates(["partition", "offset"])
-        )
-        fresh = sessionize(region, "visitor_id", "event_time", gap_seconds).join(
-            rng.select("bucket", "visitor_id"), "visitor_id")
-        out = fresh.select("bucket", "visitor_id", "window_start", "window_end", "views")
-        if kept is not None:
-            out = out.unionByName(kept)
-        out.withColumn(changelog.BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-            "bucket").parquet(sessions_path)
-    finally:
-        views.unpersist()
+    spark, log = batch.sparkSession, f"{output}/sessions"
+    runs = sessionize(unseen(batch, batch_id, f"{output}/seen"), "visitor_id", "event_time", gap_seconds)
+    if path_kind(spark, log):
+        runs = runs.checkpoint()
+        stored = changelog.latest(spark, log, SESSION_KEYS, ["window_end", "views"], before=batch_id).where("views > 0").join(
+            runs.select("visitor_id").distinct(), "visitor_id", "left_semi").checkpoint()
+        merged = merge_runs(runs.unionByName(stored), "visitor_id").checkpoint()
+        absorbed = stored.join(merged, SESSION_KEYS, "left_anti").withColumn("views", F.lit(0).cast("bigint"))
+        runs = merged.join(stored, stored.columns, "left_anti").unionByName(absorbed)
+    changelog.changelog_writer(log, SESSION_KEYS)(runs, batch_id)
 
 
 def start_session_windows(stream: DataFrame, schema: T.StructType, output: str, checkpoint: str,
-                          gap_seconds: int = 1800, trigger=None,
-                          buckets: int = 16):
+                          gap_seconds: int = 1800, trigger=None):
     """Visitor sessions (runs with gaps under ``gap_seconds``), exact under late data.
 
-    Each micro-batch appends its views to a history stored by visitor bucket,
-    re-sessionizes only the time range of each touched visitor that its views
-    can change, and appends those visitors' whole session lists under its batch
-    id.  A late view can thus merge or split sessions that earlier batches already
-    reported, which Spark's append-only session windows cannot do without dropping
-    it, and per-batch work follows the touched stretch of history, not its length.
+    A late view can extend or join sessions that earlier batches already reported, which
+    Spark's append-only session windows cannot do without dropping it.
     """
-    spark = stream.sparkSession
-    views_path, sessions_path = f"{output}/views", f"{output}/sessions"
-    bucket = F.pmod(F.xxhash64("visitor_id"), F.lit(buckets)).cast("int")
-    events = page_view_events(stream, schema).where(
-        F.col("event_time").isNotNull() & F.col("visitor_id").isNotNull()
-    ).select("visitor_id", "event_time", "partition", "offset", bucket.alias("bucket"),
-             )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _bounded_sessions(spark, batch, batch_id, views_path, sessions_path, gap_seconds)
-
+    events = page_view_events(stream, schema).where("event_time is not null and visitor_id is not null").select(
+        "visitor_id", "event_time", "partition", "offset")
     return (
-        events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW)).queryName("session-windows").start()
+        events.writeStream.foreachBatch(lambda batch, batch_id: add_sessions(batch, batch_id, output, gap_seconds))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName("session-windows").start()
     )
 
 
 def current_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """Each visitor's sessions as of its latest batch."""
-    return changelog.latest_groups(spark, f"{output}/sessions", "visitor_id").select(
-        "visitor_id", "window_start", "window_end", "views").distinct()
+    """Each visitor's sessions as of the latest batch."""
+    return changelog.latest(spark, f"{output}/sessions", SESSION_KEYS, ["window_end", "views"]).where("views > 0")
 
 
 def run_session_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
+import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import transforms as X
 from rivulet.plans import jobs as JB
 from rivulet.plans import landing as L
-from rivulet.functions.messages import MESSAGE_SCHEMA
+from rivulet.functions.messages import MESSAGE_SCHEMA, decode_json_inferred
 from rivulet.plans import topics as TP
 from rivulet.plans.job import JobError, run_job
 from rivulet.session import run_dir
@@ -210,3 +212,56 @@ def test_field_census_follows_each_lines_own_structure(spark):
          ("f5", '{"d": {"d": {"d": {"d": 1}}}}')], "file_name string, value string")
     got = {r.path: (r.lines, r.first_file, r.last_file) for r in L.inferred_field_census(lines).collect()}
     assert got == {"a.x": (2, "f1", "f2"), "a": (1, "f3", "f3"), "o'\"k": (1, "f4", "f4"), "d.d.d.d": (1, "f5", "f5")}
+
+
+def _landed_view(value):
+    """The columns of one landed line, or None if it is no JSON object."""
+    try:
+        doc = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+
+    def text(*path):
+        at = doc
+        for p in path:
+            at = at.get(p) if isinstance(at, dict) else None
+        return at if isinstance(at, str) else None
+
+    def both(a, b):
+        return None if a is None or b is None else a + b
+
+    date = re.fullmatch(r"(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d(?::?\d\d)?)?", (text("page", "date") or "").strip(" "))
+    try:
+        at = dt.datetime.fromisoformat(f"{date[1]}T{date[2]}{date[3] or 'Z'}").astimezone(dt.timezone.utc) if date else None
+    except ValueError:
+        at = None
+    lists = [None if text("page", c) is None else text("page", c).split("|") for c in ("product", "product_category", "language")]
+    return (text("session", "session_id"), text("visit", "visitor_id"), both(text("page", "site"), text("page", "url")),
+            both(text("session", "referrer", "domain"), text("session", "referrer", "page")),
+            at and (at + dt.timedelta(hours=1)).replace(tzinfo=None), *lists, value)
+
+
+def test_landed_files_load_once_and_bad_lines_are_kept_aside(spark, tables):
+    # made-up lines: fields that hold no text, white space around an object, and things that aren't objects
+    odd = [' {"page": {"site": 1, "url": "/x", "language": "a|"}, "session": "s"}\r', '{"page": {"date": "2026-04-02T10:00:00+02:00", "product": ""}}', "[1]", "", "7", '{"a": ']
+    lines = spark.read.parquet(f"{tables}/landing_lines.parquet").select("file_name", "line_no", "value")
+    lines = lines.unionByName(spark.createDataFrame([("odd.json", i, v) for i, v in enumerate(odd)], lines.schema)).cache()
+    warehouse = run_dir(spark, "warehouse-test")
+    L.load_landed_files(lines.where("file_name <= 'event-2026-03-20'"), warehouse)
+    for _ in range(2):
+        L.load_landed_files(lines.where("file_name > 'event-2026-03-18'"), warehouse)
+    rows = {(r.file_name, r.line_no): _landed_view(r.value) for r in lines.collect()}
+    views = spark.read.parquet(f"{warehouse}/page_views")
+    got = views.select("file_name", "line_no", "session_id", "visitor_id", "url", "referrer_url", "page_time", "product_list", "product_category_list", "language_list", "value").collect()
+    assert {(r.file_name, r.line_no): tuple(r)[2:] for r in got} == {k: v for k, v in rows.items() if v}
+    rejected = [(r.file_name, r.line_no) for r in spark.read.parquet(f"{warehouse}/rejected").collect()]
+    assert len(got) + len(rejected) == len(rows) and set(rejected) == {k for k, v in rows.items() if not v}
+
+
+def test_inferred_fields_may_be_named_like_types(spark):
+    rows = [('{"VOID": 1, "VARIANT": {"OBJECT": null, "DECIMAL(3,0)": 5, "a b:VOID": [1.5]}, "m": 1}',), ('{"m": "t"}',)]
+    df = decode_json_inferred(spark.createDataFrame(rows, "value string"))
+    assert dict(df.dtypes) == {"VARIANT": "struct<DECIMAL(3,0):bigint,OBJECT:string,a b:VOID:array<double>>", "VOID": "bigint", "m": "string"}
+    assert tuple(df.where("VOID is not null").first()) == ((5, None, [1.5]), 1, "1")

@@ -4,6 +4,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators.sessions import sessionize
 from rivulet.plans import clickstream as C
 from rivulet.plans import topics as TP
 from rivulet.functions.messages import MESSAGE_SCHEMA
@@ -54,7 +55,6 @@ def test_session_windows_match_sql(spark, tables):
 
 
 def test_sessionize_exact_gap_starts_new_run_and_blocks_do_not_matter(spark):
-    from rivulet.operators.sessions import sessionize
     rows = [("a", "2026-03-01 10:00:00"), ("a", "2026-03-01 10:29:59"), ("a", "2026-03-01 10:59:59"),
             ("a", "2026-03-01 23:50:00"), ("a", "2026-03-02 00:10:00"), ("b", "2026-03-01 10:00:00"),
             ("b", "2026-03-01 10:00:00")]
@@ -218,30 +218,26 @@ def test_stream_safe_steps_match_batch(spark, tables):
 
 
 def test_late_views_merge_sessions_reported_by_earlier_batches(spark):
-    from rivulet.operators.sessions import sessionize
     root = run_dir(spark, "bounded")
-    views, sessions = f"{root}/views", f"{root}/sessions"
 
     def batch(rows):
         df = spark.createDataFrame(rows, "visitor_id string, t string, partition int, offset bigint")
-        df = df.withColumn("event_time", F.to_timestamp("t")).drop("t")
-        return df.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(4)).cast("int"))
+        return df.withColumn("event_time", F.to_timestamp("t")).drop("t")
 
-    # made-up views for the test, in three micro-batches
+    # made-up views for the test, in micro-batches; the last one delivers earlier messages again
     drops = [
         [("a", "2026-03-01 10:00:00", 0, 1), ("a", "2026-03-01 11:00:00", 0, 2), ("b", "2026-03-02 09:00:00", 0, 3)],
         [("a", "2026-03-01 10:29:00", 0, 4), ("a", "2026-03-01 23:59:00", 0, 5), ("c", "2026-03-01 08:00:00", 0, 6)],
-        [("a", "2026-03-01 10:45:00", 0, 7), ("a", "2026-03-02 00:20:00", 0, 8)],
+        [("a", "2026-03-01 10:45:00", 0, 7), ("a", "2026-03-02 00:20:00", 0, 40_000), ("a", "2026-03-01 09:45:00", 1, 7)],
+        [("a", "2026-03-01 10:00:00", 0, 1), ("b", "2026-03-02 08:40:00", 0, 0), ("a", "2026-03-02 00:20:00", 0, 40_000)],
     ]
-    for i, rows in enumerate(drops):
-        SJ._bounded_sessions(spark, batch(rows), i, views, sessions, 1800)
-    SJ._bounded_sessions(spark, batch(drops[2]), 2, views, sessions, 1800)  # a replayed batch
-    got = sorted((r.visitor_id, str(r.window_start), r.views) for r in SJ.current_sessions(spark, root).collect())
-    every = batch([r for d in drops for r in d])
-    want = sorted((r.visitor_id, str(r.window_start), r.views)
-                  for r in sessionize(every, "visitor_id", "event_time", 1800).collect())
+    for i in (0, 1, 2, 2, 3, 3):  # replays included
+        SJ.add_sessions(batch(drops[i]), i, root, 1800)
+    got = sorted((r.visitor_id, str(r.window_start), str(r.window_end), r.views) for r in SJ.current_sessions(spark, root).collect())
+    every = batch(list({r[2:]: r for d in drops for r in d}.values()))
+    want = sorted((r.visitor_id, str(r.window_start), str(r.window_end), r.views) for r in sessionize(every, "visitor_id", "event_time", 1800).collect())
     assert got == want
-    assert ("a", "2026-03-01 10:00:00", 4) in got and ("a", "2026-03-01 23:59:00", 2) in got
+    assert ("a", "2026-03-01 09:45:00", "2026-03-01 11:30:00", 5) in got and len(got) == 4
 
 
 def test_failure_of_one_stream_is_raised_while_another_runs(spark, tables):

@@ -20,14 +20,17 @@ from rivulet.llm.staging import staged
 from rivulet.llm.words import Words, mix, slices
 from rivulet.sources.tables import table_path
 
-#: Positions read (1) and skipped (0).  Any one replaced word in twelve, and most pairs, leave a mask intact.
-MASKS = ["11111111", "1110110111", "11011000111001", "1010011011001011"]
-#: An item shorter than these is hashed whole, by the mask of its length.
-WHOLE = ["1" * n for n in range(1, min(map(len, MASKS)))]
+#: Positions read (1) and skipped (0), chosen so that over nine in ten passages that are leaks by the rule below
+#: leave a mask intact, wherever their words are replaced.
+MASKS = ["110111", "101001011", "10110011", "1010111"]
 #: A leak agrees in at least this many words, or in all words of a shorter item ...
 MIN_WORDS = 12
 #: ... which are at least this share of the stretch from the first to the last of them.  Words outside it don't count.
 MIN_SHARE = 0.6
+#: A shorter item is hashed whole, by the mask of its length.
+WHOLE = ["1" * n for n in range(1, MIN_WORDS)]
+#: Such an item is a common phrase and no leak if more documents hold it than this share of all, and than this number.
+COMMON_SHARE, COMMON = 0.01, 10
 #: log2 of the size in bits of the filter sent to every task, whatever the benchmark's size.
 FILTER_BITS = 24
 
@@ -50,9 +53,10 @@ def _seeds(words: Words, masks: list[int], wanted: np.ndarray | None) -> pa.List
     for k in masks:
         mask = (MASKS + WHOLE)[k]
         at, hashes = words.windows(_mask_offsets(mask))
-        if wanted is None and k >= len(MASKS):
-            whole = np.diff(words.bounds)[words.owner[at]] == len(mask)
-            at, hashes = at[whole], hashes[whole]
+        if wanted is None:  # an item
+            size = np.diff(words.bounds)[words.owner[at]]
+            fits = size == len(mask) if k >= len(MASKS) else size >= MIN_WORDS
+            at, hashes = at[fits], hashes[fits]
         hashes = mix(hashes + np.uint64(k))
         if wanted is not None:
             first, second = _filter_slots(hashes)
@@ -88,6 +92,24 @@ def seeded(texts: DataFrame, key: str, masks: list[int], wanted: np.ndarray | No
     return staged(rows.select(F.monotonically_increasing_id().alias("row"), key, "words", "seeds"), "seeds")
 
 
+def common_phrases(docs: DataFrame, masks: list[int], wanted: np.ndarray) -> DataFrame:
+    """``(mask, hash)`` of the short items that so many documents hold whole that they are no leaks."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in slices(batch.column(0)):
+                words = Words(pc.utf8_lower(batch.column(0).slice(begin, end - begin).cast(pa.large_string())), blanks=_BREAKS)
+                found = _seeds(words, masks, shared.value)
+                owner = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+                seeds = found.values
+                once = np.unique(np.stack([owner, seeds.field("mask").to_numpy(), seeds.field("hash").to_numpy()]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(once[1].astype(np.int32)), pa.array(once[2].copy())], names=["mask", "hash"])
+
+    most = max(COMMON, COMMON_SHARE * docs.count())
+    return docs.select("text").mapInArrow(count, "mask int, hash bigint").groupBy("mask", "hash").count().where(F.col("count") > most).drop("count")
+
+
 def benchmark_filter(index: DataFrame) -> np.ndarray:
     """A filter of fixed size over the benchmark's hashes; what it lets through by chance, the join drops."""
     def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +159,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, n_words, first_word, last_word)``: the longest agreement of each document and item that share a passage.
 
     Words are numbered from 0 in the document.  Null and empty texts share nothing; a
-    repeated document counts once; items shorter than ``MIN_WORDS`` must be there whole;
-    an empty table on either side gives no rows.  Only doc_id, item_id and text are read.
+    repeated document counts once; items shorter than ``MIN_WORDS`` must be there whole,
+    and common phrases among them are no leaks; an empty table on either side gives no rows.  Only doc_id, item_id and text are read.
     """
     items = seeded(benchmark, "item_id", [*range(len(MASKS + WHOLE))]).withColumnRenamed("row", "item")
     index = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at")
     short = [r.mask for r in index.where(F.col("mask") >= len(MASKS)).select("mask").distinct().collect()]
+    if short:
+        index = staged(index.join(common_phrases(docs, short, benchmark_filter(index.where(F.col("mask") >= len(MASKS)))), ["mask", "hash"], "left_anti"), "index")
     found = seeded(docs, "doc_id", [*range(len(MASKS)), *short], benchmark_filter(index)).withColumnRenamed("row", "doc")
     aligned = (
         found.select("doc", F.inline("seeds")).join(index, ["hash", "mask"])
@@ -163,8 +187,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns.  Rows with a null doc_id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without any benchmark passage, with all their columns.
+
+    Each text is judged by itself, whatever its doc_id, and null texts stay.
+    """
+    leaks = find_leaks(docs.select(F.md5("text").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["leaked"], "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

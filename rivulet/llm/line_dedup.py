@@ -68,17 +68,16 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
     n_dropped are replaced.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    drops = shared_lines(docs.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("drop").alias("_drop"))
-    joined = docs.select(columns).join(
-        drops, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    # the row travels as one column, so no name in it can clash
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")).join(
+        shared_lines(docs.select("doc_id", "text")), (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version")), "left")
     # the one-element array binds the split text to a variable, so that it is split once
-    rest = F.transform(F.array(_lines("text")), lambda lines: _remaining(lines, F.col("_drop")))[0]
+    rest = F.transform(F.array(_lines(F.col("row.text"))), lambda lines: _remaining(lines, F.col("drop")))[0]
     return joined.select(
-        *[F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(rest).alias("text") if c == "text"
-          else F.col(f"`{c}`") for c in columns],
-        F.size(_lines("text")).cast("bigint").alias("n_lines"),
-        F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")).cast("bigint").alias("n_dropped"),
+        *[F.when(F.col("drop").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(rest).alias("text") if c == "text"
+          else F.col("row").getField(c).alias(c) for c in columns],
+        F.size(_lines(F.col("row.text"))).cast("bigint").alias("n_lines"),
+        F.when(F.col("drop").isNull(), 0).otherwise(F.size("drop")).cast("bigint").alias("n_dropped"),
     )
 
 

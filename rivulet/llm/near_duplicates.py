@@ -204,12 +204,12 @@ def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
 
     Repeated rows count as copies.  Rows without a doc_id stay.
     """
-    extra = group_near_duplicates(docs, size, percent).where("component_id != doc_id").select("doc_id", F.col("version").alias("_version")).distinct()
+    extra = group_near_duplicates(docs, size, percent).where("component_id != doc_id").select("doc_id", "version").distinct()
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     return (
-        docs.withColumns({"_version": F.xxhash64("text"), "_alone": alone})
-        .join(extra, ["doc_id", "_version"], "left_anti")
-        .dropDuplicates(["doc_id", "_version", "_alone"]).select(docs.columns)
+        docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"), alone.alias("alone"))
+        .join(extra, ["doc_id", "version"], "left_anti")
+        .dropDuplicates(["doc_id", "version", "alone"]).select("row.*")
     )
 
 

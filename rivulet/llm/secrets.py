@@ -37,7 +37,7 @@ MIN_RATIO = 15.0
 MIN_MEAN_RATIO = 0.5
 #: Fewer different characters make a ruler or padding, which is as rare among words as a secret is.
 MIN_DISTINCT = 8
-#: Documents whose strings train the models: those with the smallest hashes of their ids.
+#: Documents that the models learn ordinary strings from, and as many with secrets for the random ones: those with the smallest hashes.
 FIT_DOCS = 1000
 ORDINARY = r"[A-Za-z_-]{8,}"
 ALPHABET = 66
@@ -78,12 +78,17 @@ def _of_kind(secrets: str, kind: str) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """``(text, random)`` from a bounded sample of documents."""
-    sample = docs.select("text", F.xxhash64("doc_id", "text").alias("h")).orderBy("h").limit(FIT_DOCS)
+    """``(text, random)`` from bounded samples of documents.  Only hashes are sorted, never texts."""
+    h = F.xxhash64("doc_id", "text")
+
+    def sample(rows: DataFrame) -> DataFrame:
+        last = rows.select(h.alias("h")).distinct().orderBy("h").limit(FIT_DOCS).agg(F.max("h")).first()[0]
+        return rows.where(h <= F.lit(last)).select("text").distinct()
+
+    telling = reduce(or_, [F.col("text").rlike(p) for p, _, _ in KINDS.values()])
     secrets = [_long_enough(F.regexp_extract_all("text", F.lit(p), F.lit(g)), n) for p, g, n in KINDS.values()]
-    both = F.array(F.struct(F.flatten(F.array(*secrets)).alias("texts"), F.lit(True).alias("random")),
-                   F.struct(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)).alias("texts"), F.lit(False).alias("random")))
-    return sample.select(F.inline(both)).select(F.explode("texts").alias("text"), "random")
+    random = sample(docs.where(telling)).select(F.explode(F.flatten(F.array(*secrets))).alias("text"), F.lit(True).alias("random"))
+    return random.unionByName(sample(docs).select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("text"), F.lit(False).alias("random")))
 
 
 def fit_ratios(strings: DataFrame) -> list[float]:
@@ -144,9 +149,9 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Per document ``doc_id`` and ``secrets``, an array of ``(start, rank, end, kind)`` in order.
 
     Positions count code points, the end is exclusive, and ``rank`` orders kinds.  Strings that only the
-    models find have the kind ``random``; those that overlap a known kind aren't repeated.  A string that
+    models find have the kind ``random``; of a string that overlaps known ones, the rest is scored.  A string that
     isn't random as a whole, such as a path, is searched for random parts.  Null and empty texts have no
-    secrets; repeated rows are searched each.
+    secrets; repeated rows are searched each; an empty table gives no rows; other columns are ignored.
     """
     # cheap tests first: most texts have neither a telling word nor a long run of key characters
     small = F.lower("text")
@@ -157,7 +162,6 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     candidates = F.when(F.col("long"), spans("text", CANDIDATE, 0, MIN_CANDIDATE)).otherwise(_none())
     known = marked.select("doc_id", "text", F.concat(*named).alias("known"), candidates.alias("candidates"))
 
-
     def value(s: Column) -> Column:
         return F.substring("text", s.start + 1, s.end - s.start)
 
@@ -178,7 +182,23 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         stretches = within(s, random_stretches(value(s), ratios))
         return itself_or(s, F.flatten(F.transform(stretches, lambda t: itself_or(t, random_parts(t)))))
 
-    unknown = F.filter("candidates", lambda s: ~F.exists("known", lambda k: (k.start < s.end) & (s.start < k.end)))
+    def without_known(s: Column) -> Column:
+        """The pieces of a string between known secrets, without the separators that joined them."""
+        inside = F.array_sort(F.transform(F.filter("known", lambda k: (k.start < s.end) & (s.start < k.end)),
+                                          lambda k: F.struct(k.start.alias("start"), k.end.alias("end"))))
+
+        def cut(state: Column, k: Column) -> Column:
+            gap = F.substring("text", state.at + 1, k.start - state.at)
+            start = state.at + F.length(gap) - F.length(F.ltrim(gap, F.lit("/=")))
+            end = k.start - F.length(gap) + F.length(F.rtrim(gap, F.lit("/=")))
+            piece = F.when(end - start >= MIN_CANDIDATE, F.array(F.struct(start.alias("start"), end.alias("end"))))
+            return F.struct(F.greatest(state.at, k.end).alias("at"), F.concat(state.out, F.coalesce(piece, _none())).alias("out"))
+
+        after = F.array(F.struct(s.end.alias("start"), s.end.alias("end")))
+        pieces = F.aggregate(F.concat(inside, after), F.struct(s.start.alias("at"), _none().alias("out")), cut, lambda state: state.out)
+        return F.when(F.size(inside) > 0, pieces).otherwise(F.array(s))
+
+    unknown = F.flatten(F.transform("candidates", without_known))
     new = F.flatten(F.transform(unknown, random_spans))
     added = _ranked(new, len(KINDS), "random")
     return known.select("doc_id", F.array_sort(F.concat(F.coalesce("known", F.array()), F.coalesce(added, F.array()))).alias("secrets"))

@@ -96,6 +96,42 @@ def test_short_items_are_found_whole(spark):
     assert leaks == {(i, i): (len(x), 1, len(x)) for i, x in enumerate(items)}
 
 
+def test_common_phrases_are_no_leaks(spark):
+    items = ["the", "thank you for reading", " ".join(words(5, 930))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = [f"{prose(9, i)} the {'thank you for reading' if i % 2 else ''} {items[2] if i < 3 else ''}" for i in range(40)]
+    docs = documents(spark, texts)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(i, 2) for i in range(3)}
+    assert decontaminate.drop_leaks(docs, benchmark).count() == 37
+
+
+def test_nine_in_ten_passages_are_found_however_many_words_are_replaced(spark):
+    r = random.Random(9)
+    cases = {}
+    for size, replaced in ((14, 2), (15, 3), (16, 4), (20, 8), (25, 7), (40, 16)):
+        while sum(k[0] == size for k in cases) < 40:
+            gone = set(r.sample(range(size), replaced))
+            if len(decontaminate.longest_stretch(np.array([i for i in range(size) if i not in gone]))) >= decontaminate.MIN_WORDS:
+                cases[size, len(cases)] = gone
+    items = {n: [f"w{n}x{i}" for i in range(size)] for size, n in cases}
+    texts = {n: " ".join(["before", *["other" if i in gone else x for i, x in enumerate(items[n])], "after"]) for (_, n), gone in cases.items()}
+    benchmark = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id bigint, text string")
+    found = {r.doc_id for r in decontaminate.find_leaks(documents(spark, texts.values()), benchmark).collect()}
+    for size in {k[0] for k in cases}:
+        ours = [n for s, n in cases if s == size]
+        assert len(found.intersection(ours)) >= 0.9 * len(ours), size
+
+
+def test_texts_that_leak_go_whatever_their_ids(spark):
+    item = prose(30, 940)
+    benchmark = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    docs = documents(spark, [item, prose(30, 941), None])
+    same_id = docs.where("doc_id = 1").withColumn("text", F.lit(item))
+    no_id = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    out = decontaminate.drop_leaks(docs.unionByName(same_id).unionByName(no_id), benchmark).collect()
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in out))) == sorted(map(repr, [(1, prose(30, 941)), (2, None), (None, prose(30, 941)), (None, None)]))
+
+
 def test_more_copied_text_hides_no_leak(spark):
     item = words(59, 900)
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id bigint, text string")

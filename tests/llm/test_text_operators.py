@@ -138,9 +138,9 @@ def test_secrets_beside_known_ones_are_found(spark):
     known = ["AKIA" + "ABCD1234" * 2, "0123456789abcdef" * 2]
     texts = [f"é {shape}" for k in keys for shape in (f"{known[0]}/{k}", f"{known[1]}/{k}", f"{k}/token=abcdef12", k)]
     rest = [f"const {x}{i} = values of {x}" for i, x in enumerate(words(300, 12))]
-    docs = documents(spark, [f"secret: '{''.join(r.choices(string.ascii_letters + string.digits, k=40))}'" for _ in range(1000)] + rest)
+    docs = documents(spark, [f"secret: '{''.join(r.choices(string.ascii_letters + string.digits, k=40))}'" for _ in range(300)] + rest)
     ratios = secrets.fit_ratios(secrets.labelled_strings(docs).unionByName(
-        spark.createDataFrame([(w * 3, False) for i in range(30) for w in words(100, i)], "text string, random boolean")))
+        spark.createDataFrame([(y, False) for i in range(30) for w in words(100, i) for y in (w * 3, w.upper() * 3, w.capitalize() * 2)], "text string, random boolean")))
     found = {row.doc_id: [(s.kind, texts[row.doc_id][s.start : s.end]) for s in row.secrets] for row in secrets.find_secrets(documents(spark, texts), ratios).collect()}
     for shape in range(4):
         assert sum(("random", k) in found[4 * i + shape] for i, k in enumerate(keys)) >= 95, shape

@@ -6,6 +6,8 @@ peers: a minimum-covariance-determinant estimate (the mean and covariance of the
 half of a group's texts that lies most densely) describes what is usual for a
 language and source, and texts too far from it by Mahalanobis distance go.  The
 estimate ignores up to half of a group being junk, which a plain mean would not.
+Estimates of small groups lean on those of their language, and these on that of all
+texts, by weights that change smoothly with the number of texts.
 """
 
 from __future__ import annotations
@@ -36,9 +38,13 @@ FLOORS = [0.06, 0.06, 0.06, 0.06, 0.06]
 PRIOR_WORDS = 40
 #: Squared distance beyond which a text is an outlier; a normal sample of five features passes it once in 10**9.
 CUTOFF = 50.0
-#: Fewer peers than this say little; texts of such a group are held against their language, then against all.
-MIN_GROUP = 50
+#: A group of so many texts weighs as much in its estimate as the wider group does; larger ones weigh more.
+PRIOR_PEERS = 50
+#: Standard deviation of each feature before any text is seen, with the weight of as many texts.
+PRIOR_SPREAD = 0.2
 STEPS = 6
+#: Quartiles of all features at which the search for the densest half starts.
+STARTS = [0, 1, 2]
 #: Covariance of a normal sample of five features over that of its densest half.
 CONSISTENCY = 2.5
 #: Distance classes per power of e: how finely the densest half is cut out.
@@ -136,54 +142,93 @@ def _distance(x: str, fit: str) -> Column:
     return reduce(Column.__add__, terms)
 
 
+def _matrices(covariances: pa.Array) -> np.ndarray:
+    size = len(FLOORS)
+    return covariances.flatten().to_numpy().reshape(-1, size, size) + np.diag(np.square(FLOORS))
+
+
 @F.arrow_udf(ArrayType(DoubleType()))
 def _inverse(covariances: pa.Array) -> pa.Array:
-    size = len(FLOORS)
-    matrices = covariances.flatten().to_numpy().reshape(-1, size, size) + np.diag(np.square(FLOORS))
-    return pa.array(list(np.linalg.inv(matrices).reshape(-1, size * size)), pa.list_(pa.float64()))
+    return pa.array(list(np.linalg.inv(_matrices(covariances)).reshape(-1, len(FLOORS) ** 2)), pa.list_(pa.float64()))
 
 
-def fit_peers(statistics: DataFrame) -> DataFrame:
-    """``(peer, fit)``: mean and inverse covariance of the densest half of every group of enough texts.
+@F.arrow_udf(DoubleType())
+def _log_determinant(covariances: pa.Array) -> pa.Array:
+    return pa.array(np.linalg.slogdet(_matrices(covariances))[1], pa.float64())
+
+
+def densest_halves(statistics: DataFrame) -> DataFrame:
+    """``(peer, level, wider, n, mean, covariance)`` of the densest half of every group's texts.
 
-    Each step ranks a group's texts by distance from the last estimate and estimates
-    anew from the nearer half.  Rows are summed by group and distance class before
-    any shuffle, so a group of any size costs a task few rows; each step's small
-    result is written to the shared folder, which also cuts its lineage.
+    The search starts from three quartiles.  Each step ranks a group's texts by distance
+    from the last estimate and estimates anew from the nearer half; of the three results
+    the one with the smallest determinant stays.  Rows are summed by group and distance
+    class before any shuffle, so a group of any size costs a task few rows; each step's
+    small result is written to the shared folder, which also cuts its lineage.
     """
     size = range(len(FLOORS))
     points = (
         statistics.where(~base_failed())
-        .select(F.explode("peers").alias("peer"), F.array(*features()).alias("x"))
+        .select(F.posexplode("peers").alias("level", "peer"), "peers", F.array(*features()).alias("x"))
+        .select("peer", "level", F.get("peers", F.col("level") + 1).alias("wider"), "x")
     )
     xs = [F.col("x")[i] for i in size]
-    quartiles = points.groupBy("peer").agg(
+    quartiles = points.groupBy("peer", "level", "wider").agg(
         F.count(F.lit(1)).alias("n"), *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, x in enumerate(xs)]
-    ).where(F.col("n") >= MIN_GROUP)
+    ).withColumn("start", F.explode(F.array(*map(F.lit, STARTS))))
+    group = ["peer", "level", "wider", "n"]
     spread = [((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35) for i in size]
-    start = F.array(*[spread[i] * spread[i] if i == j else F.lit(0.0) for i in size for j in size])
-    fits = quartiles.select("peer", "n", F.array(*[F.col(f"q{i}")[1] for i in size]).alias("mean"), start.alias("covariance"))
+    covariance = F.array(*[spread[i] * spread[i] if i == j else F.lit(0.0) for i in size for j in size])
+    fits = quartiles.select(*group, "start", F.array(*[F.col(f"q{i}")[F.col("start")] for i in size]).alias("mean"), covariance.alias("covariance"))
 
     pairs = [(i, j) for i in size for j in size if i <= j]
     sums = [f"s{i}" for i in size] + [f"s{i}_{j}" for i, j in pairs]
     products = [*xs, *[xs[i] * xs[j] for i, j in pairs]]
-    for step in range(STEPS + 1):
-        last = staged(fits.select("peer", "n", F.struct("mean", _inverse("covariance").alias("inverse")).alias("fit")), f"peers-{step}")
-        if step == STEPS:
-            return last.select("peer", "fit")
+    for step in range(STEPS):
+        last = staged(fits.select(*group, "start", F.struct("mean", _inverse("covariance").alias("inverse")).alias("fit")), f"peers-{step}")
         near = F.floor(F.lit(FINENESS) * F.log(_distance("x", "fit") + F.lit(1e-3)))
-        classes = points.join(last, "peer").groupBy("peer", "n", near.alias("near")).agg(
+        classes = points.select("peer", "x").join(last, "peer").groupBy(*group, "start", near.alias("near")).agg(
             F.count(F.lit(1)).alias("rows"), *[F.sum(p).alias(s) for p, s in zip(products, sums)])
-        before = F.sum("rows").over(Window.partitionBy("peer").orderBy("near")) - F.col("rows")
-        half = classes.withColumn("before", before).where(F.col("before") * 2 < F.col("n")).groupBy("peer", "n").agg(
+        before = F.sum("rows").over(Window.partitionBy("peer", "start").orderBy("near")) - F.col("rows")
+        half = classes.withColumn("before", before).where(F.col("before") * 2 < F.col("n")).groupBy(*group, "start").agg(
             F.sum("rows").alias("rows"), *[F.sum(s).alias(s) for s in sums])
         mean = [F.col(f"s{i}") / F.col("rows") for i in size]
         covariance = [(F.col(f"s{min(i, j)}_{max(i, j)}") / F.col("rows") - mean[i] * mean[j]) * CONSISTENCY for i in size for j in size]
-        fits = half.select("peer", "n", F.array(*mean).alias("mean"), F.array(*covariance).alias("covariance"))
+        fits = half.select(*group, "start", F.array(*mean).alias("mean"), F.array(*covariance).alias("covariance"))
+    found = fits.withColumn("volume", _log_determinant("covariance"))
+    best = F.min(F.struct("volume", "start", "mean", "covariance")).alias("best")
+    return staged(found.groupBy(*group).agg(best).select(*group, "best.mean", "best.covariance"), "halves")
+
+
+def fit_peers(statistics: DataFrame) -> DataFrame:
+    """``(peer, fit)``: mean and inverse covariance of what is usual in every group.
+
+    Each group's estimate is blended with the one of the next wider group, by their numbers
+    of texts; the widest is blended with ``PRIOR_SPREAD`` around its own mean.
+    """
+    size = range(len(FLOORS))
+    halves = densest_halves(statistics)
+    prior = F.array(*[F.lit(PRIOR_SPREAD**2 if i == j else 0.0) for i in size for j in size])
+    levels: list[DataFrame] = []
+    for level in (2, 1, 0):
+        own = halves.where(F.col("level") == level)
+        if levels:
+            own = own.join(levels[-1].select(F.col("peer").alias("wider"), F.col("mean").alias("mean_"), F.col("covariance").alias("covariance_")), "wider")
+        else:
+            own = own.withColumns({"mean_": F.col("mean"), "covariance_": prior})
+        share = F.col("n") / (F.col("n") + PRIOR_PEERS)
+        off = [F.col("mean")[i] - F.col("mean_")[i] for i in size]
+        mean = [F.col("mean_")[i] + share * off[i] for i in size]
+        covariance = [
+            share * F.col("covariance")[i * len(size) + j] + (1 - share) * (F.col("covariance_")[i * len(size) + j] + share * off[i] * off[j])
+            for i in size for j in size]
+        levels.append(own.select("peer", F.array(*mean).alias("mean"), F.array(*covariance).alias("covariance")))
+    every = reduce(DataFrame.union, levels)
+    return staged(every.select("peer", F.struct("mean", _inverse("covariance").alias("inverse")).alias("fit")), "peers")
 
 
 def judge(statistics: DataFrame, fits: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``distance`` (null where all texts are too few to compare) and ``kept``."""
+    """Add ``base_failed``, ``distance`` (null where no text passes the fixed checks) and ``kept``."""
     out = statistics
     for level in range(3):
         out = out.join(fits.select(F.col("peer").alias(f"peer{level}"), F.col("fit").alias(f"fit{level}")),

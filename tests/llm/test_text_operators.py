@@ -76,11 +76,63 @@ def test_outliers_are_judged_among_their_peers(spark):
     kept = quality_rules.keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(150))
-    # too few texts to compare: only the fixed checks count
+    # five texts say too little about what is usual
     assert quality_rules.keep_good_documents(documents(spark, junk[:5] + ["few words"])).count() == 5
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def plain_distances(rows):
+    """Squared distances by exact halves of each group, all on one machine."""
+    q = quality_rules
+    n = np.array([r.n_words + q.PRIOR_WORDS for r in rows], float)
+    x = np.column_stack([np.log((np.array([r.word_chars for r in rows]) + 5 * q.PRIOR_WORDS) / n),
+                         *[np.sqrt(np.array([r[c] for r in rows]) / n) for c in ("n_symbols", "n_echoes", "n_upper", "n_marks")]])
+    floors = np.diag(np.square(q.FLOORS))
+
+    def distance(points, mean, covariance):
+        off = points - mean
+        return np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance + floors), off)
+
+    def estimate(points):
+        found = []
+        low, middle, high = np.quantile(points, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+        for mean in (low, middle, high):
+            covariance = np.diag(np.square((high - low) / 1.35))
+            for _ in range(q.STEPS):
+                half = points[np.argsort(distance(points, mean, covariance))[: (len(points) + 1) // 2]]
+                mean, covariance = half.mean(axis=0), np.cov(half.T, bias=True) * q.CONSISTENCY
+            found.append((np.linalg.slogdet(covariance + floors)[1], mean, covariance))
+        return min(found, key=lambda f: f[0])[1:]
+
+    usable = np.array([not r.base_failed for r in rows])
+    out = np.zeros(len(rows))
+    for source in {r.source for r in rows}:
+        own = np.array([r.source == source for r in rows])
+        wide_mean, wide = None, np.eye(5) * q.PRIOR_SPREAD**2
+        # all texts have one language, so the two wider groups are the same
+        for group in (usable, usable, usable & own):
+            mean, covariance = estimate(x[group])
+            share = group.sum() / (group.sum() + q.PRIOR_PEERS)
+            off = mean - (mean if wide_mean is None else wide_mean)
+            wide_mean, wide = mean - (1 - share) * off, share * covariance + (1 - share) * (wide + share * np.outer(off, off))
+        out[own] = distance(x[own], wide_mean, wide)
+    return out
+
+
+def test_outliers_equal_those_of_a_plain_version(spark):
+    r = random.Random(5)
+    rows = []
+    for source, size in {"a": 1, "b": 4, "c": 30, "d": 49, "e": 51, "f": 150}.items():
+        for i in range(size):
+            marked = r.random() < 0.2
+            rows.append((len(rows), " ".join(w + "*#$%"[k % 4] * 3 if marked else w for k, w in enumerate(words(r.randint(20, 120), len(rows)))), "en", source))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    rated = quality_rules.rate_documents(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    want = plain_distances(rated)
+    assert 20 < sum(want > quality_rules.CUTOFF) < 100
+    assert [r.kept for r in rated] == [bool(d <= quality_rules.CUTOFF and not r.base_failed) for r, d in zip(rated, want)]
+
+
 def test_votes_tell_held_out_texts_apart(spark):
     texts = [prose(40, i) if i % 3 else prose(40, i).upper().replace(" ", "!! ") for i in range(300)]
     docs = documents(spark, texts + ODD_TEXTS)

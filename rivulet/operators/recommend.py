@@ -23,9 +23,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.inner_products import largest_products
 from rivulet.operators.joins import join_frequent
 from rivulet.operators.ranking import frequency_indexes, hash_split
 from rivulet.session import checkpoint_root
@@ -274,46 +275,31 @@ def collaborative_filtering(
     return Recommendation(out, model)
 
 
-def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams(),
-                       tier_base: int = 8) -> DataFrame:
-    """Top ``k`` unvisited pages per session by the model's predicted rating.
+def recommend_top_urls(ratings: DataFrame, k: int = 10, params: AlsParams = AlsParams()) -> DataFrame:
+    """Top ``k`` unvisited pages per session by the model's predicted rating, ties by the pages' popularity.
 
-    Exact exclusion of visited pages needs ``k + visited`` candidates per session.
-    Sessions are grouped in tiers of visited count (powers of ``tier_base``), and
-    each tier asks ALS's blocked top-N scoring for ``k + tier bound`` candidates, so
-    the per-session candidate buffer grows with that session's own history (at most
-    ``tier_base`` times it) instead of with the heaviest session, in few passes.
+    The prediction is an inner product, so most pages are ruled out by bounds and never
+    scored.  A session carries the numbers of the pages that it visited.
     """
+    spark = ratings.sparkSession
     ratings = ratings.where(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     users, items = _dense_ids(ratings)
-    checkpoint_root(ratings.sparkSession)
+    checkpoint_root(spark)
     r = _with_ids(ratings, users, items).checkpoint()
-    model = _als(params, "uid", "iid", r.sparkSession.sparkContext.defaultParallelism).fit(r)
-    visited = r.groupBy("uid").agg(F.count(F.lit(1)).alias("_v"))
-    tiered = visited.withColumn("_tier", F.ceil(F.log(float(tier_base), F.col("_v")) - F.lit(1e-9)).cast("int"))
-    tiers = [row["_tier"] for row in tiered.select("_tier").distinct().collect()]
-    n_items = items.count()
-    parts = []
-    for t in sorted(tiers):
-        want = min(n_items, k + tier_base ** max(t, 0))
-        subset = tiered.where(F.col("_tier") == t).select("uid")
-        parts.append(model.recommendForUserSubset(subset, want))
-    if not parts:
-        return r.sparkSession.createDataFrame([], f"{USER} string, rank int, {ITEM} string, score float")
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    cand = recs.select("uid", F.explode("recommendations").alias("rec")).select(
-        "uid", F.col("rec.iid").alias("iid"), F.col("rec.rating").alias("score")
-    )
-    unvisited = cand.join(r.select("uid", "iid"), ["uid", "iid"], "left_anti").where(~F.isnan("score"))
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), F.col("iid").asc())
-    top = unvisited.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (
-        top.join(users.select(F.col("uid").cast("int").alias("uid"), USER), "uid")
-        .join(items.select(F.col("iid").cast("int").alias("iid"), ITEM), "iid")
-        .select(USER, F.col("rank").cast("int").alias("rank"), ITEM, F.col("score").cast("float").alias("score"))
+    if r.isEmpty():
+        return spark.createDataFrame([], f"{USER} string, rank int, {ITEM} string, score float")
+    model = _als(params, "uid", "iid", spark.sparkContext.defaultParallelism).fit(r)
+    visited = r.groupBy("uid").agg(F.collect_list("iid").alias("skip"))
+    sessions = (
+        users.select(F.col("uid").cast("int").alias("uid"), F.col(USER).alias("key")).join(visited, "uid")
+        .join(model.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("vector")), "uid")
     )
+    best = largest_products(sessions, model.itemFactors.select("id", F.col("features").alias("vector")), k)
+    top = best.select(F.col("key").alias(USER), F.posexplode(F.arrays_zip("ids", "scores")).alias("at", "page")).select(
+        USER, (F.col("at") + 1).alias("rank"), F.col("page.ids").alias("iid"), F.col("page.scores").cast("float").alias("score")).checkpoint()
+    # a few pages are recommended to most sessions
+    names = top.groupBy("iid").agg(F.count(F.lit(1)).alias("times")).join(items.select(F.col("iid").cast("bigint").alias("iid"), ITEM), "iid")
+    return join_frequent(top, names, "iid", "times").select(USER, "rank", ITEM, "score")
 
 
 # --- choice of settings ---------------------------------------------------------

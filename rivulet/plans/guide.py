@@ -11,19 +11,29 @@ from rivulet.sinks.search import read_documents, update_documents, write_documen
 from rivulet.sources.tables import read_table
 
 GUIDE_INDEX = "guide/doc"
+#: Pages of one session that are paired in one row; longer sessions are split.
+STRETCH = 500
 
 
-def shared_sessions(page_views: DataFrame) -> DataFrame:
+def shared_sessions(page_views: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """``(page, other, sessions)``: how many sessions viewed both of two different pages.
 
     Each session counts every page once, so its pairs depend on how many pages there are
     and not on its views.  Pairs are counted where they arise, before the shuffle, so a
-    popular page is never gathered in one task.
+    popular page is never gathered in one task.  A session of very many pages, such as a
+    crawler's, is cut into stretches of pages, and other tasks pair one stretch with another.
     """
     seen = page_views.select(F.col("session.session_id").alias("session_id"), page_url().alias("page")).where(
         "session_id is not null and page is not null").distinct()
-    pages = seen.groupBy("session_id").agg(F.collect_list("page").alias("pages")).where(F.size("pages") > 1)
-    pairs = pages.select(F.explode("pages").alias("page"), "pages").select("page", F.explode("pages").alias("other")).where("page != other")
+    sessions = seen.groupBy("session_id").agg(F.collect_list("page").alias("pages")).where(F.size("pages") > 1)
+    short = sessions.where(F.size("pages") <= stretch).select(F.col("pages").alias("left"), F.col("pages").alias("right"))
+    starts = F.sequence(F.lit(1), F.size("pages"), F.lit(stretch))
+    long = (
+        sessions.where(F.size("pages") > stretch).select("session_id", "pages", F.explode(starts).alias("i")).select("*", F.explode(starts).alias("j"))
+        .select("session_id", "i", "j", F.slice("pages", F.col("i"), stretch).alias("left"), F.slice("pages", F.col("j"), stretch).alias("right"))
+        .repartition("session_id", "i", "j").select("left", "right")
+    )
+    pairs = short.unionByName(long).select(F.explode("left").alias("page"), "right").select("page", F.explode("right").alias("other")).where("page != other")
     return pairs.groupBy("page", "other").agg(F.count(F.lit(1)).alias("sessions"))
 
 

@@ -103,6 +103,11 @@ def test_recommend_top_urls_excludes_visited(spark, data_root):
         assert all(a.score >= b.score for a, b in zip(got, got[1:]))
 
 
+def test_nothing_is_recommended_without_ratings(spark):
+    none = spark.createDataFrame([("a", None, 1)], "session_id string, url string, rating bigint")
+    assert R.recommend_top_urls(none).collect() == []
+
+
 def test_restore_labels_maps_indexes_back_to_text(spark, tables):
     from rivulet.plans.operator_queries import run_restore_labels
     rows = run_restore_labels(spark, tables).collect()

@@ -15,7 +15,8 @@ import json
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Avro primitive type names and their Spark types.
@@ -83,29 +84,29 @@ def parse_avsc(text: str) -> dict[str, T.StructType]:
     return {k: v for k, v in named.items() if isinstance(v, T.StructType)}
 
 
-def variant_path(parts: tuple[str, ...]) -> str | None:
-    """A variant/JSON path for field name parts, e.g. ``$['meta']['date']``; None
-    when a name holds both quote marks, which no path segment can express."""
-    segs = []
-    for p in parts:
-        if "'" not in p:
-            segs.append(f"['{p}']")
-        elif '"' not in p:
-            segs.append(f'["{p}"]')
+def json_field(doc: Column, names: tuple[str, ...]) -> Column:
+    """The value at a path of field names in parsed JSON; null where it is absent."""
+    steps = []
+    for name in names:
+        quote = next((q for q in "'\"" if q not in name), None)
+        if quote is None:
+            # no path can hold such a name, but a map's key can
+            doc = F.try_variant_get(F.variant_get(doc, "$" + "".join(steps), "variant"), "$", "map<string,variant>")[name]
+            steps = []
         else:
-            return None
-    return "$" + "".join(segs)
+            steps.append(f"[{quote}{name}{quote}]")
+    return F.variant_get(doc, "$" + "".join(steps), "variant") if steps else doc
 
 
-def long_paths(st: T.StructType, prefix: tuple[str, ...] = ()) -> list[str]:
-    """JSON paths of every ``long`` field, at any depth of nested records."""
+def long_fields(st: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
+    """Names on the way to every ``long`` field, at any depth of nested records."""
     out = []
     for f in st.fields:
-        parts = prefix + (f.name,)
-        if isinstance(f.dataType, T.LongType) and variant_path(parts):
-            out.append(variant_path(parts))
+        names = prefix + (f.name,)
+        if isinstance(f.dataType, T.LongType):
+            out.append(names)
         elif isinstance(f.dataType, T.StructType):
-            out.extend(long_paths(f.dataType, parts))
+            out.extend(long_fields(f.dataType, names))
     return out
 
 

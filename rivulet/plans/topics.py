@@ -18,7 +18,7 @@ from rivulet.functions.messages import (
     merge_original_document,
     payload_text,
 )
-from rivulet.functions.records import SchemaRegistry, long_paths, variant_path
+from rivulet.functions.records import SchemaRegistry, json_field, long_fields
 from rivulet.session import run_dir
 from rivulet.sources.tables import read_table
 
@@ -119,20 +119,12 @@ FROM l GROUP BY 1, 2
 
 # --- validation against declared records ----------------------------------------
 
-def _reject_reason(text: Column, schema: T.StructType) -> Column:
-    j = F.try_parse_json(text)
-    mismatches = [
-        ~F.schema_of_variant(F.variant_get(j, p, "variant")).isin("BIGINT", "VOID")
-        & F.variant_get(j, p, "variant").isNotNull()
-        for p in long_paths(schema)
-    ]
-    missing = [
-        F.variant_get(j, variant_path((f.name,)), "variant").isNull()
-        | F.is_variant_null(F.variant_get(j, variant_path((f.name,)), "variant"))
-        for f in schema.fields
-        if variant_path((f.name,))
-    ]
-    reason = F.when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_json"))
+def _reject_reason(text: Column, doc: Column, schema: T.StructType) -> Column:
+    longs = [json_field(doc, names) for names in long_fields(schema)]
+    mismatches = [~F.schema_of_variant(v).isin("BIGINT", "VOID") & v.isNotNull() for v in longs]
+    fields = [json_field(doc, (f.name,)) for f in schema.fields]
+    missing = [v.isNull() | F.is_variant_null(v) for v in fields]
+    reason = F.when(~F.coalesce(doc.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False)), F.lit("not_json"))
     if mismatches:
         reason = reason.when(_any(mismatches), F.lit("type_mismatch"))
     if missing:
@@ -147,61 +139,38 @@ def _any(conds: list[Column]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def reject_reason(reg: SchemaRegistry) -> Column:
-    """Null when a message is accepted, else the first check it fails.
+def with_reject_reason(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
+    """Add ``reason``: null when a message is accepted, else the first check it fails.
 
     Tombstones (null values) pass; topics with no declared record are not checked.
-    One expression serves every topic: the check is a CASE on topic.
+    A payload is parsed once, into a column that all checks read.
     """
-    text = payload_text("value")
+    declared = sorted(reg.topics.items())
+    text = F.when(F.col("topic").isin([topic for topic, _ in declared]), payload_text("value"))
+    parsed = messages.withColumn("_text", text).withColumn("_doc", F.try_parse_json("_text"))
     reason = F.lit(None).cast("string")
-    for topic, name in sorted(reg.topics.items()):
-        reason = F.when(F.col("topic") == topic, _reject_reason(text, reg.record(name))).otherwise(reason)
-    return F.when(F.col("value").isNotNull(), reason)
-
-
-def validate_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
-    """Each distinct message with ``reason`` (null when accepted)."""
-    return dedupe_redelivered_messages(messages).withColumn("reason", reject_reason(reg))
-
-
-def quarantine_bad_messages(messages: DataFrame, reg: SchemaRegistry) -> DataFrame:
-    """Rejected messages with one reason each.
-
-    Copies of a message are identical, so each copy gets the same reason: checks
-    run before the shuffle, which carries keys and reasons, never payloads.  The
-    filter comes after deduplication so the checks are evaluated once per row, in
-    the projection, rather than copied into a filter predicate as well.
-    """
-    return (
-        messages.select(*MESSAGE_KEY, reject_reason(reg).alias("reason"))
-        .dropDuplicates(MESSAGE_KEY)
-        .where(F.col("reason").isNotNull())
-    )
+    for topic, name in declared:
+        reason = F.when(F.col("topic") == topic, _reject_reason(F.col("_text"), F.col("_doc"), reg.record(name))).otherwise(reason)
+    return parsed.select(*messages.columns, F.when(F.col("value").isNotNull(), reason).alias("reason"))
 
 
-def quarantine_messages(messages: DataFrame, reg: SchemaRegistry, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted messages on unchanged, and rejected ones (one row per message,
-    with its reason) to a quarantine table.
+def quarantine_messages(messages: DataFrame, reg: SchemaRegistry, folder: str) -> DataFrame:
+    """Write accepted messages on unchanged, and rejected ones apart from them.
 
-    Each message is checked once: the checked rows are cached for the two writes.
-    Accepted messages are written by the scan tasks themselves (no shuffle);
-    only rejected ones are deduplicated.
+    Every message is checked and written once, by the task that reads it, into
+    ``verdict=accepted`` or a folder for the reason.  Returns the rejected ones, one row per
+    message with its ``reason``; redelivered copies are identical and so have the same.
     """
-    checked = messages.withColumn("reason", reject_reason(reg)).persist()
-    try:
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(accepted_path)
-        (checked.where(F.col("reason").isNotNull()).dropDuplicates(MESSAGE_KEY)
-         .write.mode("errorifexists").parquet(quarantine_path))
-    finally:
-        checked.unpersist()
+    verdict = F.coalesce("reason", F.lit("accepted"))
+    with_reject_reason(messages, reg).withColumn("verdict", verdict).drop("reason").write.mode("errorifexists").partitionBy("verdict").parquet(folder)
+    written = messages.sparkSession.read.schema(T.StructType([*messages.schema, T.StructField("verdict", T.StringType())])).parquet(folder)
+    return written.where("verdict != 'accepted'").withColumnRenamed("verdict", "reason").dropDuplicates(MESSAGE_KEY)
 
 
 def run_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the topic's rejected messages; returns the quarantine table's keys and reasons."""
-    out = run_dir(spark, "quarantine")
-    quarantine_messages(_messages(spark, tables_dir), registry(spark, tables_dir), f"{out}/accepted", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_KEY, "reason")
+    """Quarantine the topic's rejected messages; returns their keys and reasons."""
+    folder = run_dir(spark, "quarantine") + "/messages"
+    return quarantine_messages(_messages(spark, tables_dir), registry(spark, tables_dir), folder).select(*MESSAGE_KEY, "reason")
 
 
 # --- document-sync events ---------------------------------------------------------

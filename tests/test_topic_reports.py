@@ -1,9 +1,11 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rivulet.functions.records import long_paths
+from rivulet.functions.records import SchemaRegistry, long_fields
 from rivulet.plans import topics as TP
+from rivulet.session import run_dir
 from tests.oracle import assert_same, duck
 
 
@@ -56,9 +58,9 @@ def _reason(value, schema):
         return "not_json"
     if not isinstance(doc, dict):
         return "not_json"
-    for path in long_paths(schema):
+    for names in long_fields(schema):
         cur = doc
-        for part in path[3:-2].split("']['"):
+        for part in names:
             cur = cur.get(part) if isinstance(cur, dict) else None
         if cur is not None and (isinstance(cur, bool) or not isinstance(cur, int)):
             return "type_mismatch"
@@ -136,13 +138,29 @@ def test_file_version_history_matches_sql_for_any_block_size(spark, tables):
 
 
 def test_quarantine_passes_accepted_messages_on_unchanged(spark, tables):
-    from rivulet.session import run_dir
     reg = TP.registry(spark, tables)
     m = spark.read.parquet(f"{tables}/topic_messages.parquet")
     out = run_dir(spark, "quarantine-test")
-    TP.quarantine_messages(m, reg, f"{out}/a", f"{out}/q")
-    accepted = spark.read.parquet(f"{out}/a")
-    rejected = spark.read.parquet(f"{out}/q")
+    rejected = TP.quarantine_messages(m, reg, f"{out}/q")
+    accepted = spark.read.parquet(f"{out}/q/verdict=accepted")
     assert accepted.columns == m.columns
     keys = rejected.select("topic", "partition", "offset")
     assert accepted.count() + m.join(keys, ["topic", "partition", "offset"], "left_semi").count() == m.count()
+
+
+def test_fields_of_any_name_are_checked(spark):
+    both = "it's \"n\""
+    nested = T.StructType([T.StructField(both, T.LongType())])
+    reg = SchemaRegistry({"r": T.StructType([T.StructField(both, nested), T.StructField("o'k", T.LongType())])}, {"t": "r"})
+    payloads = {"[1]": "not_json", "{": "not_json", None: None}
+    for inner, other, reason in [(1, 2, None), ("1", 2, "type_mismatch"), (None, 2, None), (1, 2.5, "type_mismatch"), (1, None, "missing_field")]:
+        payloads[json.dumps({both: {both: inner}, "o'k": other})] = reason
+    payloads[json.dumps({"o'k": 1})] = "missing_field"
+    rows = spark.createDataFrame([("t", p) for p in payloads] + [("undeclared", "{")], "topic string, text string").select("topic", "text", F.encode("text", "utf-8").alias("value"))
+    got = {(r.topic, r.text): r.reason for r in TP.with_reject_reason(rows, reg).collect()}
+    assert got == {("t", p): reason for p, reason in payloads.items()} | {("undeclared", "{"): None}
+
+
+def test_an_empty_topic_has_no_rejects(spark, tables):
+    none = spark.read.parquet(f"{tables}/topic_messages.parquet").where("false")
+    assert TP.quarantine_messages(none, TP.registry(spark, tables), run_dir(spark) + "/none").count() == 0

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.messages import payload_text
 from rivulet.functions.timeparse import view_instant
+from rivulet.operators.joins import join_frequent
 from rivulet.plans.clickstream import duck_view_instant
 from rivulet.session import checkpoint_root, path_kind, run_dir
 from rivulet.sources.tables import read_table
 from rivulet.streaming import changelog
 
 VIEWS_TOPIC = "page-views"
+#: Refusing visitors up to which every task can hold all their ids.
+FEW = 500_000
 
 
 def _field(document: Column, path: str, kind: str) -> Column:
@@ -60,12 +63,27 @@ def update_refusals(lines: DataFrame, refusals_dir: str) -> DataFrame:
     return statements.where("refused").select("visitor_id", F.col("at").alias("refused_at"))
 
 
+def _others(owned: DataFrame, ids: DataFrame, few: bool) -> DataFrame:
+    """The rows of visitors outside ``ids`` and those of nobody.
+
+    Rows are wide, and those of nobody or of one busy visitor can be most of a store, so
+    they stay where they are.  Only with many ids are the other visitors' rows shuffled.
+    """
+    if few:
+        return owned.join(F.broadcast(ids), "visitor_id", "left_anti")
+    named = owned.where("visitor_id is not null")
+    visitors = named.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("rows")).join(ids.withColumn("refused", F.lit(True)), "visitor_id", "left")
+    kept = join_frequent(named, visitors, "visitor_id", "rows").where("refused is null")
+    return owned.where("visitor_id is null").unionByName(kept.select(owned.columns))
+
+
 def _purge(rows: DataFrame, visitor: Column, refusals: DataFrame, target: str) -> DataFrame:
     """Write the rows of all other visitors to ``target``; returns the removed rows, with ``visitor_id``."""
     owned = rows.select(F.struct("*").alias("row"), visitor.alias("visitor_id"))
     ids = refusals.select("visitor_id")
-    owned.join(ids, "visitor_id", "left_anti").select("row.*").write.parquet(target)
-    return owned.join(ids, "visitor_id", "left_semi")
+    few = ids.count() <= FEW
+    _others(owned, ids, few).select("row.*").write.parquet(target)
+    return owned.join(F.broadcast(ids) if few else ids, "visitor_id", "left_semi")
 
 
 def purge_withdrawn_consent(page_views: DataFrame, messages: DataFrame, lines: DataFrame, refusals_dir: str, target: str) -> DataFrame:

@@ -1,5 +1,8 @@
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from rivulet.plans import consent
 from rivulet.session import run_dir
 from tests.oracle import assert_same
@@ -37,3 +40,23 @@ def test_later_runs_remove_late_views(spark):
     # consent given again later counts, also once its line is gone
     assert purge(3, [line("a", "2026-04-01T00:00Z", True)])[0] == {}
     assert purge(4, [line("a", "2026-01-01T00:00Z")])[0] == {}
+
+
+@pytest.mark.parametrize("few", [consent.FEW, 0])
+def test_rows_of_nobody_are_not_gathered_in_one_task(spark, few, monkeypatch):
+    monkeypatch.setattr(consent, "FEW", few)
+    out = run_dir(spark)
+    views = spark.createDataFrame([(("a",), 1), (("b",), 2), (("b",), 2), (None, 3)], "visit struct<visitor_id:string>, n int")
+    messages = spark.range(0, 4000, 1, 4).select(
+        F.lit("other").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(b"x").alias("value"))
+    lines = spark.createDataFrame([("f", 1, line("a", "2026-03-02T10:00Z", False)), ("f", 2, line("b", "2026-03-02T10:00Z", True))], LINES)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        report = consent.purge_withdrawn_consent(views, messages, lines, f"{out}/refusals", f"{out}/purged").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(r.visitor_id, r.logged_views, r.topic_views, r.landed_views) for r in report] == [("a", 1, 0, 1)]
+    files = spark.read.parquet(f"{out}/purged/topic_messages").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [1000] * 4
+    assert sorted(r.n for r in spark.read.parquet(f"{out}/purged/page_views").collect()) == [2, 2, 3]

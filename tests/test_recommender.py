@@ -142,3 +142,17 @@ def test_best_settings_are_kept_and_score_later_pairs(spark, data_root):
     known = ratings.where("url is not null").limit(20)
     scored = R.SavedRecommender(folder).score(known.unionByName(spark.createDataFrame([("new", "page", 1)], known.schema))).collect()
     assert len(scored) == known.count() and all(math.isfinite(r.prediction) for r in scored)
+
+
+def test_pages_are_in_few_blocks_and_the_model_is_the_same(spark, monkeypatch):
+    ratings = spark.range(600).select((F.col("id") % 97).cast("int").alias("uid"), (F.col("id") * 7 % 31).cast("int").alias("iid"), (F.col("id") % 3 + 1).alias("rating"))
+
+    def fit():
+        als = R._als(R.AlsParams(rank=3, blocks=12), "uid", "iid")
+        scored = als.fit(ratings).transform(ratings.select("uid", "iid").distinct()).collect()
+        return als.getNumUserBlocks(), als.getNumItemBlocks(), {(r.uid, r.iid): r.prediction for r in scored}
+
+    sessions, pages, got = fit()
+    assert (sessions, pages) == (12, 2)
+    monkeypatch.setattr(R, "SESSION_BLOCKS_PER_PAGE_BLOCK", 1)
+    assert fit()[:2] == (12, 12) and got == pytest.approx(fit()[2], rel=1e-3)

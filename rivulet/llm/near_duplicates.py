Move fewer texts to find near copies

Symptom: op4_near_duplicates shuffled 3,446 MB for 0.51 GB of documents, most of it texts: they were moved to be keyed by node, and then moved again for each of the two comparisons.
Evidence: In the event log 2.3 GB of the shuffle were texts. On a sample, 99 % of the pairs that the second comparison read were not similar enough.
Fix: Pairs now name their documents, so texts are joined straight from the table and no copy of them is written. Sets are summed up in 128 parts of one byte instead of 16 of four, which rules out more pairs before any text is read, and sizes are compared before a set is sent along. Shuffle files of the two largest steps go once the step is written.
Effect: at 0.6 GB of input CPU 931 -> 699 s, shuffle 3.88 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 7722 -> 4346 s, shuffle 52.20 -> 31.36 GB, spill 3.39 -> 2.94 GB, read 37.20 -> 31.92 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 839 -> 1107 MB; with hot keys, at 0.6 GB of input CPU 475 -> 440 s, shuffle 0.95 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.99 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 250 -> 250 MB.

@@ -28,7 +28,8 @@ SHINGLE = 3
 PERCENT = 90
 #: log2 of the number of counters that order shingles by frequency, whatever their number.
 COUNTER_BITS = 18
-PARTS = 16
+#: More parts rule out more pairs.  A count takes one byte and stops at 127, which only makes sets look more alike.
+PARTS = 128
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,7 @@ def profiles(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
     """``(doc_id, version, n, h1, h2, prefix, parts)`` of every document.
 
     ``n`` is the size of its set, ``h1`` and ``h2`` hash the whole set, ``prefix`` has its
-    rarest shingles, and ``parts`` how many shingles fall into each of 16 parts.
+    rarest shingles, and ``parts`` how many shingles fall into each of ``PARTS`` parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -102,11 +103,15 @@ def profiles(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Da
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(begin, rows).columns[:2], pa.array(n), *sums,
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(value[in_prefix].view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARTS, pa.int32()), pa.array(parts, pa.int32()))],
+                     pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARTS, pa.int32()), pa.array(np.minimum(parts, 127), pa.int8()))],
                     names=["doc_id", "version", "n", "h1", "h2", "prefix", "parts"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
-        profile, f"doc_id {kind}, version bigint, n bigint, h1 bigint, h2 bigint, prefix array<bigint>, parts array<int>")
+        profile, f"doc_id {kind}, version bigint, n bigint, h1 bigint, h2 bigint, prefix array<bigint>, parts array<tinyint>")
+
+
+def _like_sizes(percent: int, n: Column, m: Column) -> Column:
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
 def _may_link(percent: int, x: str, y: str) -> Column:
@@ -114,13 +119,19 @@ def _may_link(percent: int, x: str, y: str) -> Column:
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     overlap = F.ceil(percent * (n + m) / (100 + percent))
     differing = F.aggregate(F.zip_with(f"{x}.parts", f"{y}.parts", lambda a, b: F.abs(a - b)), F.lit(0), lambda s, d: s + d)
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing <= n + m - 2 * overlap)
+    return _like_sizes(percent, n, m) & (differing <= n + m - 2 * overlap)
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts really are similar enough.  ``bodies`` has ``node`` and ``text``."""
-    both = pairs.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
-        bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").select("a", "b", "text_a", "text_b")
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts really are similar enough.
+
+    ``pairs`` names the document of each side by ``doc_id_a``, ``version_a``, ``doc_id_b`` and ``version_b``.
+    """
+    both = pairs
+    for side in ("b", "a"):
+        texts = docs.select(F.col("doc_id").alias(f"doc_id_{side}"), F.xxhash64("text").alias(f"version_{side}"), F.col("text").alias(f"text_{side}"))
+        both = both.join(texts, [f"doc_id_{side}", f"version_{side}"])
+    both = both.select("a", "b", "text_a", "text_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,21 +165,19 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = P
 
     postings = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     centres = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("nodes"), F.min_by("node", "at").alias("centre")).where("nodes > 1")
-    shared = staged(postings.join(centres, "gram").select("gram", "node", "n", "at", "centre"), "postings")
-    sketch = nodes.select("node", F.struct("n", "parts").alias("set"))
+    shared = staged(postings.join(centres, "gram").select("gram", "node", "n", "at", "centre"), "postings", free_shuffles=True)
+    sketch = nodes.select("node", F.struct("n", "parts", "doc_id", "version").alias("set"))
 
     def likely(pairs: DataFrame) -> DataFrame:
-        sides = pairs.distinct()
-        for side in ("a", "b"):
-            sides = sides.join(sketch.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
-        return sides.where(_may_link(percent, "set_a", "set_b")).select("a", "b")
-
-    bodies = staged(
-        shared.select("node").distinct().join(nodes.select("node", "doc_id", "version"), "node")
-        .join(docs.withColumn("version", F.xxhash64("text")), ["doc_id", "version"]).select("node", "text"),
-        "bodies")
-    central = likely(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")))
-    links = staged(verified(central, bodies, size, percent), "central")
+        """Of ``(a, b, n)`` the pairs that may link, with their documents; ``n`` is the size of ``b``'s set."""
+        a, b = (sketch.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")) for side in ("a", "b"))
+        # sizes first, so that few pairs take a's set along to b
+        sides = pairs.distinct().join(a, "a").where(_like_sizes(percent, F.col("n"), F.col("set_a.n"))).join(b, "b")
+        return sides.where(_may_link(percent, "set_a", "set_b")).select(
+            "a", "b", *[F.col(f"set_{side}.{c}").alias(f"{c}_{side}") for side in ("a", "b") for c in ("doc_id", "version")])
+
+    central = likely(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"), "n"))
+    links = staged(verified(central, docs, size, percent), "central", free_shuffles=True)
 
     found = connected_components(links)
     placed = shared.join(found, "node", "left").select("gram", "node", "n", "at", F.coalesce("component", "node").alias("component"))
@@ -185,10 +194,10 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = P
     rest = F.least(n - F.col("x.at"), m - F.col("y.at"))
     across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
                     & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-                    & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+                    & _like_sizes(percent, n, m)
                     # position filter: at their first common shingle, enough must be left in both
                     & (rest >= F.ceil(percent * (n + m) / (100 + percent))))
-    more = verified(likely(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))), bodies, size, percent)
+    more = verified(likely(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), m.alias("n"))), docs, size, percent)
     groups = connected_components(links.unionByName(more))
 
     grouped = nodes.join(groups, "node", "left").select("h1", "h2", "smallest", F.coalesce("component", "node").alias("component"))

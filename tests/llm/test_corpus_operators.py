@@ -54,6 +54,30 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_only_texts_of_likely_copies_are_compared(spark, monkeypatch):
+    texts = []
+    for group in range(12):
+        base = prose(200, 40 + group).split()
+        almost = [f"changed{i}" if i % 40 == 7 else w for i, w in enumerate(base)]  # 86 % of the shingles of both are shared
+        texts += [" ".join(base), " ".join(almost), " ".join([*base, "more"])]
+    compared, kept = [], []
+    verified, staged = near_duplicates.verified, near_duplicates.staged
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(near_duplicates, "staged", lambda df, name, **how: kept.append(df.columns) or staged(df, name, **how))
+    groups = near_duplicates.group_near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: i - 2 if i % 3 == 2 else i for i in range(36)}
+    assert sum(compared) == 12
+    assert not [columns for columns in kept if "text" in columns]
+
+
+def test_rows_without_an_id_are_alone_and_repeated_rows_together(spark):
+    a, b = prose(60, 1), prose(60, 2)
+    rows = [(5, a), (5, a), (5, b), (7, b + " more"), (None, a), (None, None), (8, None), (8, None), (9, "")]
+    out = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in out.collect()) == {
+        (5, 58, 5): 3, (7, 59, 5): 1, (None, 58, None): 1, (None, 0, None): 1, (8, 0, 8): 2, (9, 0, 9): 1}
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(0, i) for i in range(1, 50)] + [(7, 7), (201, 200), (200, 201)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

@@ -27,6 +27,28 @@ def test_report_matches_reference_sql(spark, tables, run, sql):
     assert_same(run(spark, tables), tables, sql)
 
 
+def test_referrer_funnel_counts_resent_rows_once_by_short_digests(spark):
+    schema = ("page struct<date: string, type_of_page: string, title: string, site: string>, "
+              "session struct<session_id: string, referrer: struct<domain: string, page: string>>")
+
+    def view(sid, minute, kind, domain="a.example", title=None, site=None):
+        return (f"2024-05-01T10:{minute:02}:00Z", kind, title, site), (sid, (domain, None) if domain else None)
+
+    rows = [
+        view("s", 1, "home"), view("s", 1, "home"), view("s", 1, "home"),
+        view("s", 2, None, None, title="x"), view("s", 2, None, None, site="x"),  # alike but for the field that is null
+        view("s", 3, "end"), view("s", 3, "end"),
+        view(None, 4, "home"), view(None, 5, "home"), view("alone", 6, "home"), view("alone", 6, "home"),
+        (("no time", "home", None, None), ("s", None)), ((None, "home", None, None), ("s", None)),
+        ((view("s", 2, None, None, title="x")[0]), ("s", (None, None))),  # a null record equals one of nulls
+    ]
+    got = C.referrer_funnel(spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in got.collect()} == {("a.example", "home", None, 1), (None, None, None, 1), (None, None, "end", 1)}
+    assert C.referrer_funnel(spark.createDataFrame([], schema)).count() == 0
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "xxhash64(" in plan  # long digests would make up most of the shuffle
+
+
 @pytest.mark.parametrize(
     "run,sql,col",
     [
